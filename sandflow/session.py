@@ -77,3 +77,34 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``sandflow`` importable in the Python workers of this application.
+
+    Executor-side Python (Arrow batch functions) refers to this package by name. On a
+    cluster the package is shipped at submit time (``--py-files sandflow.zip`` or an
+    installed wheel). A local session has no submit step, so the package is zipped once
+    per application and distributed with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED or not sc.master.startswith("local"):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="sandflow-pyfiles-")
+    archive = os.path.join(folder, "sandflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, names in os.walk(package):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
