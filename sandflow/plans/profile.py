@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sandflow.operators import lookups, profiling, reporting
+from sandflow.operators import lookups, profiling, reporting, sketches
 from sandflow.operators.dedup import dedup_flows as _dedup
 from sandflow.plans import inputs
 from sandflow.session import run_dir
@@ -135,3 +135,15 @@ def remote_labels(spark: SparkSession, tables: str) -> DataFrame:
     return lookups.with_remote_label(flows, inputs.table(spark, tables, "host_aliases")).select(
         "family", "sample", "seq", "label"
     )
+
+
+def approx_family_cardinalities(spark: SparkSession, tables: str) -> DataFrame:
+    return sketches.approx_family_cardinalities(inputs.flows(spark, tables))
+
+
+def flow_duration_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    return sketches.flow_duration_quantiles(inputs.flows(spark, tables))
+
+
+def approx_top_destinations(spark: SparkSession, tables: str) -> DataFrame:
+    return sketches.approx_top_destinations(inputs.flows(spark, tables))
