@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sandflow.operators import graphs, reporting
+from sandflow.operators import components, graphs, reporting
 from sandflow.operators.dedup import dedup_flows
 from sandflow.plans import inputs
+from sandflow.plans.clean import cleaned_flows
 from sandflow.schema import SAMPLE_KEY
 from sandflow.session import run_dir
 
@@ -127,3 +128,8 @@ def describe_dataset(spark: SparkSession, tables: str) -> DataFrame:
     report.write.parquet(f"{out}/family_table")
     write_sample_views(flows, _aliases(spark, tables), out)
     return spark.read.parquet(f"{out}/family_table")
+
+
+def shared_infrastructure_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Clusters of cleaned samples connected through shared remote addresses or looked-up names."""
+    return components.shared_infrastructure_components(cleaned_flows(spark, tables))
