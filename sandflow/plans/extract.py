@@ -10,6 +10,7 @@ from sandflow.operators import metering
 from sandflow.plans import inputs
 from sandflow.schema import FLOW_COLUMNS, METERED_FLOW_COLUMNS
 from sandflow.session import run_dir, ship_package
+from sandflow.sources import captures as _captures
 from sandflow.sources import flow_tree
 from sandflow.sources.captures import capture_catalog as _catalog
 
@@ -107,3 +108,16 @@ def header_column_names(spark: SparkSession, tables: str) -> DataFrame:
 
 
 __all__ = ["FLOW_COLUMNS"]
+
+
+def read_capture_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Decode every capture below ``root`` into the packet table, with a malformed-frame report.
+
+    The decoded rows are written once (``decoded/``); the packet table and the per-capture
+    report (``malformed_frames/``) are both read from that copy.
+    """
+    out = run_dir(spark, "read_packets")
+    _captures.decode_captures(spark, root).write.parquet(f"{out}/decoded")
+    decoded = spark.read.parquet(f"{out}/decoded")
+    _captures.malformed_frames(decoded).write.parquet(f"{out}/malformed_frames")
+    return _captures.read_packets(decoded)
