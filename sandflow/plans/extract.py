@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sandflow.functions.dns import decode_question
-from sandflow.operators import metering
+from sandflow.operators import lookups, metering
 from sandflow.plans import inputs
 from sandflow.schema import FLOW_COLUMNS, METERED_FLOW_COLUMNS
 from sandflow.session import run_dir, ship_package
@@ -121,3 +121,23 @@ def read_capture_corpus(spark: SparkSession, root: str) -> DataFrame:
     decoded = spark.read.parquet(f"{out}/decoded")
     _captures.malformed_frames(decoded).write.parquet(f"{out}/malformed_frames")
     return _captures.read_packets(decoded)
+
+
+def resume_extraction(spark: SparkSession, tables: str, root: str) -> DataFrame:
+    """Meter every catalogued capture that has no completion marker below ``root``.
+
+    Captures already marked complete are skipped and left as they are; captures with
+    partial output are metered again and their output replaced. Returns the flows of
+    every completed capture, which after a finished run equal those of one uninterrupted
+    extraction.
+    """
+    from sandflow.sources import capture_outputs
+
+    catalog = _catalog(inputs.table(spark, tables, "capture_files")).select("family", "sample")
+    done = capture_outputs.completed_captures(spark, root).select("family", "sample")
+    pending = catalog.join(lookups.bounded_broadcast(done), ["family", "sample"], "left_anti")
+    packets = inputs.packets(spark, tables).join(lookups.bounded_broadcast(pending), ["family", "sample"],
+                                                 "left_semi")
+    flows = metering.flow_records(metering.meter_packets(packets))
+    capture_outputs.write_capture_outputs(flows, pending, root).write.format("noop").mode("overwrite").save()
+    return capture_outputs.stored_flows(spark, root)
