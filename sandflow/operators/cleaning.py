@@ -101,10 +101,10 @@ def split_shared_ptr(flows: DataFrame, min_families: int = 2, compat: bool = Fal
     """All flows, names normalized, plus ``removed`` for PTR lookups of a shared name."""
     norm = flows.withColumn("dns_name", normalize_ptr_name("dns_name", compat))
     shared = shared_ptr_names(norm, min_families, normalized=True)
-    return _mark_shared(norm, shared).withColumnRenamed("_shared", "removed").select(*flows.columns, "removed")
+    return mark_shared(norm, shared).withColumnRenamed("_shared", "removed").select(*flows.columns, "removed")
 
 
-def _mark_shared(norm: DataFrame, shared: DataFrame) -> DataFrame:
+def mark_shared(norm: DataFrame, shared: DataFrame) -> DataFrame:
     key = F.when(F.col("dns_qtype") == PTR_QTYPE, F.col("dns_name"))
     lookup = bounded_broadcast(shared.select(F.col("dns_name").alias("_ptr"))).withColumn("_hit", F.lit(True))
     marked = norm.withColumn("_ptr", _null_safe_key(key)).join(lookup, "_ptr", "left")
@@ -144,16 +144,19 @@ class CleanResult:
         return CleanResult(fates, self.removable, self.shared_ptr, self.columns)
 
 
-def clean_flows(flows: DataFrame, ips: DataFrame, ranking: DataFrame, keep_patterns: list[str],
-                compat: bool = False, min_families: int = 2) -> CleanResult:
+def clean_flows(flows: DataFrame, ips: DataFrame, ranking: DataFrame | None, keep_patterns: list[str],
+                compat: bool = False, min_families: int = 2, removable: DataFrame | None = None) -> CleanResult:
     """Mark every flow with the first filter that removes it, or ``kept``.
 
     Names of rows that reach the third filter are normalized; rows removed earlier
-    keep their name as stored.
+    keep their name as stored. ``removable`` may hold the effective domain list computed
+    once beforehand (a stream reuses it for every batch); otherwise it is derived from
+    ``ranking`` and ``keep_patterns``.
     """
     columns = list(flows.columns)
     listed = bounded_broadcast(listed_addresses(ips))
-    removable = removable_domains(ranking, keep_patterns)
+    if removable is None:
+        removable = removable_domains(ranking, keep_patterns)
 
     marked = (
         flows.join(listed.select(F.col("ip").alias("src_ip"), F.lit(True).alias("_ls")), "src_ip", "left")
@@ -172,7 +175,7 @@ def clean_flows(flows: DataFrame, ips: DataFrame, ranking: DataFrame, keep_patte
     survivors = marked.where(F.col("_stage").isNull())
     shared = shared_ptr_names(survivors, min_families, normalized=True)
     fates = (
-        _mark_shared(marked, shared)
+        mark_shared(marked, shared)
         .withColumn(
             "fate",
             F.coalesce(
