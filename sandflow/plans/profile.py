@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sandflow.operators import lookups, profiling, reporting, sketches
+from sandflow.operators import classify, lookups, profiling, reporting, sketches
 from sandflow.operators.dedup import dedup_flows as _dedup
 from sandflow.plans import inputs
 from sandflow.session import run_dir
@@ -147,3 +147,8 @@ def flow_duration_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_top_destinations(spark: SparkSession, tables: str) -> DataFrame:
     return sketches.approx_top_destinations(inputs.flows(spark, tables))
+
+
+def sample_family_classifier(spark: SparkSession, tables: str) -> DataFrame:
+    """Predict each sample's family from its flow features; held-out samples measure the model."""
+    return classify.train_and_predict(classify.sample_features(inputs.flows(spark, tables)))
