@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.ml.functions import vector_to_array
@@ -73,11 +73,12 @@ def with_split(features: DataFrame, held_out: float = HELD_OUT_SHARE) -> DataFra
     return features.withColumn("split", F.when(bucket < held_out, F.lit("held_out")).otherwise(F.lit("train")))
 
 
-def train_and_predict(features: DataFrame, reg: float = 0.01, iterations: int = 50) -> DataFrame:
+def train_and_predict(features: DataFrame, reg: float = 0.001, iterations: int = 50) -> DataFrame:
     """Fit on the training samples and predict every sample: ``family, sample, split, predicted, confidence``.
 
     A multinomial logistic regression over the scaled numeric features and the hashed
-    indicator tokens.
+    indicator tokens; the token vector is scaled to unit length, so a sample with many
+    indicators does not outweigh its numeric profile.
     """
     split = with_split(features.withColumn("tokens", F.coalesce("tokens", F.array().cast("array<string>"))))
     split = reliable_checkpoint(split)
@@ -85,11 +86,12 @@ def train_and_predict(features: DataFrame, reg: float = 0.01, iterations: int =
     indexer = StringIndexer(inputCol="family", outputCol="label", handleInvalid="keep")
     numeric = VectorAssembler(inputCols=columns, outputCol="_numeric", handleInvalid="keep")
     scaler = StandardScaler(inputCol="_numeric", outputCol="_scaled", withMean=False, withStd=True)
-    hashed = HashingTF(inputCol="tokens", outputCol="_tokens", numFeatures=HASHED_FEATURES, binary=True)
+    hashed = HashingTF(inputCol="tokens", outputCol="_hashed", numFeatures=HASHED_FEATURES, binary=True)
+    unit = Normalizer(inputCol="_hashed", outputCol="_tokens", p=2.0)
     assembler = VectorAssembler(inputCols=["_scaled", "_tokens"], outputCol="features")
     model_stage = LogisticRegression(labelCol="label", featuresCol="features", regParam=reg, maxIter=iterations,
-                                     family="multinomial")
-    stages = [indexer, numeric, scaler, hashed, assembler, model_stage]
+                                     family="multinomial", standardization=False)
+    stages = [indexer, numeric, scaler, hashed, unit, assembler, model_stage]
     model = Pipeline(stages=stages).fit(split.where(F.col("split") == "train"))
     labels = model.stages[0].labels
     back = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
