@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import pytest
 
-from sandflow.plans import clean, describe, extract, profile
+from sandflow.plans import clean, describe, extract, profile, store
 from tests.oracle import SQL_DIR, compare
 
-JOB_MODULES = [clean, profile, describe, extract]
+JOB_MODULES = [clean, profile, describe, extract, store]
 
 
 def jobs_with_sql() -> list[tuple[str, object]]:
