@@ -30,19 +30,24 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints; set for local sessions that lack one."""
+    """The shared folder for checkpoints.
+
+    Taken from ``spark.checkpoint.dir``, else from the folder set on the context with
+    ``setCheckpointDir``; only a local session with neither gets a fresh folder of its own.
+    """
     sc = spark.sparkContext
     root = _conf(spark, "spark.checkpoint.dir")
     if root:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    root = tempfile.mkdtemp(prefix="sandflow-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="sandflow-checkpoints-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def output_root(spark: SparkSession) -> str:

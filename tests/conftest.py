@@ -29,9 +29,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="sandflow-test-checkpoints-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sandflow-test-checkpoints-"))
     yield session
     session.stop()
 
