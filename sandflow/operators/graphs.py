@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from sandflow.functions.keys import node_key
 from sandflow.operators.lookups import alias_hosts, alias_table, with_remote_label
-from sandflow.operators.ordering import next_in_order, previous_in_order, with_position
+from sandflow.operators.ordering import hot_groups, next_in_order, previous_in_order, with_position
 from sandflow.schema import SAMPLE_KEY
+from sandflow.session import hot_group_rows
 
 K = SAMPLE_KEY
 
@@ -45,9 +46,10 @@ def order_flows(dedup: DataFrame, threshold: int | None = None) -> DataFrame:
     """
     base = with_node_key(dedup.select(*K, "seq", "src_ip", "dst_ip", "src_port", "dst_port", "protocol",
                                       "time_first", "time_last"))
-    base = with_position(base, K, ["seq"], "file_pos", threshold)
-    base = with_position(base, K, ["time_first", "seq"], "start_rank", threshold)
-    return with_position(base, K, [F.col("time_last").asc_nulls_last(), F.col("start_rank")], "end_rank", threshold)
+    hot = hot_groups(base, K, hot_group_rows(base.sparkSession) if threshold is None else threshold)
+    base = with_position(base, K, ["seq"], "file_pos", hot=hot)
+    base = with_position(base, K, ["time_first", "seq"], "start_rank", hot=hot)
+    return with_position(base, K, [F.col("time_last").asc_nulls_last(), F.col("start_rank")], "end_rank", hot=hot)
 
 
 def host_graph(dedup: DataFrame, aliases: DataFrame) -> Graph:

@@ -33,16 +33,19 @@ def hot_groups(df: DataFrame, keys: list[str], threshold: int) -> list:
 
 
 def with_position(df: DataFrame, keys: list[str], order: list[Column | str], name: str,
-                  threshold: int | None = None) -> DataFrame:
+                  threshold: int | None = None, hot: list | None = None) -> DataFrame:
     """Add ``name``: the 0-based position of each row in its group under ``order``.
 
     ``order`` must be a total order within a group (end it with a unique column), so
-    positions do not depend on partitioning.
+    positions do not depend on partitioning. ``hot`` may pass the result of
+    ``hot_groups`` when several positions are added over the same groups; any superset
+    of the hot groups gives the same positions.
     """
     spark = df.sparkSession
-    threshold = hot_group_rows(spark) if threshold is None else threshold
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    hot = hot_groups(df, keys, threshold)
+    if hot is None:
+        threshold = hot_group_rows(spark) if threshold is None else threshold
+        hot = hot_groups(df, keys, threshold)
     window = Window.partitionBy(*keys).orderBy(*order_cols)
     if not hot:
         return df.withColumn(name, (F.row_number().over(window) - 1).cast("long"))
