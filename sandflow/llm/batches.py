@@ -12,6 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 #: Bytes that separate words: space and the control characters from tab to carriage return.
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
@@ -38,8 +40,9 @@ def seeds(n: int, salt: int = 0) -> np.ndarray:
     return mix(np.arange(1 + salt * 1_000_003, 1 + salt * 1_000_003 + n, dtype=np.uint64) * _STEP) | np.uint64(1)
 
 
-_BYTE_VALUES = seeds(256)
-_BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
+_EXACT = seeds(256)
+_FOLDED = _EXACT.copy()
+_FOLDED[65:91] = _FOLDED[97:123]
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -52,6 +55,12 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+def extended(df: DataFrame, fields: str) -> T.StructType:
+    """The schema of ``df`` with more fields, given as ``name type, ...``; fields of the same name are left out."""
+    more = T.StructType.fromDDL(fields)
+    return T.StructType([*(f for f in df.schema if f.name not in more.names), *more])
+
+
 def sliced(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of ``column``; one long row may exceed it."""
     for batch in batches:
@@ -94,11 +103,11 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes; A-Z count as a-z."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """A 64-bit hash of each span of bytes; with ``fold``, A-Z count as a-z."""
     up, down = _powers_to(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
+    np.cumsum((_FOLDED if fold else _EXACT)[data] * up[:len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 

@@ -6,9 +6,9 @@ Runs of signature values (bands) are bucket keys: two documents whose sets have
 share a bucket with a probability above 0.99999.
 
 Inside a bucket no list of all pairs is made. First every document is compared with one centre of its
-bucket only, which is enough for a group of copies of any size. Only documents that this leaves outside
-the largest component of their bucket are then compared with the other components there. Every link is
-confirmed on the full shingle sets. Documents with equal sets are one node from the start.
+bucket only, which is enough for most groups of copies, whatever their size. Only documents that this leaves
+outside the largest component of their bucket are then compared with the other components there, block by
+block. Every link is confirmed on the full shingle sets. Documents with equal sets are one node from the start.
 
 Defined results: null, empty and blank texts have no shingles and are linked with nothing. Rows without a
 ``doc_id`` take no part and get a null component. Rows that repeat a ``doc_id`` are one document.
@@ -26,6 +26,7 @@ from sandflow.operators.components import connected_components
 from sandflow.session import reliable_checkpoint, ship_package
 
 BANDS, BAND_VALUES = 42, 6
+BLOCK = 200  # shingle sets of each side that one task compares at a time
 
 
 def _distinct(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,15 +75,21 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
         sign, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
-def confirmed_links(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Those of the ``(src, dst)`` pairs whose full sets have at least ``percent`` % of their union in common."""
-    nodes = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
+def shingle_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
+    """``(node, members)``: the sorted shingle hashes of the documents in ``nodes``, packed as 64-bit numbers."""
 
     def whole(batches):
         for batch in sliced(batches, "text"):
             values, rows = _distinct(batch["text"], shingle_words)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([values[a:b].tobytes() for a, b in zip(rows[:-1], rows[1:])], pa.binary())], names=["node", "members"])
+                [batch["node"], pa.array([values[a:b].tobytes() for a, b in zip(rows[:-1], rows[1:])], pa.binary())], names=["node", "members"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string").alias("text"))
+    return reliable_checkpoint(texts.join(nodes, "node").mapInArrow(whole, "node long, members binary"))
+
+
+def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the ``(src, dst)`` pairs whose full sets have at least ``percent`` % of their union in common."""
 
     def compare(batches):
         for batch in batches:
@@ -93,25 +100,46 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, shingle_words: int, perce
                 keep.append(100 * both >= percent * (len(x) + len(y) - both) and both > 0)
             yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = reliable_checkpoint(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-                               .join(nodes, "doc_id").mapInArrow(whole, "node long, members binary"))
     return (pairs.join(sets.select(F.col("node").alias("src"), F.col("members").alias("a")), "src")
             .join(sets.select(F.col("node").alias("dst"), F.col("members").alias("b")), "dst")
             .select("src", "dst", "a", "b").mapInArrow(compare, "src long, dst long").distinct())
 
 
-def _left_over(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of a bucket in different components, one of them outside the bucket's largest component."""
+def left_over_links(buckets: DataFrame, components: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links between components that share a bucket, one end outside the bucket's largest component.
+
+    Both sides are dealt into blocks. A task holds one block of each and returns confirmed links only, so
+    neither rows nor memory grow with the square of a bucket.
+    """
     members = buckets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    members = members.join(main, "bucket")
-    a, b = (members.select("bucket", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "size")), "main") for x in "ab")
-    return (a.where(F.col("component_a") != F.col("main")).drop("main").join(b, "bucket")
-            .where((F.col("component_a") != F.col("component_b"))
-                   & ((F.col("component_b") == F.col("main")) | (F.col("node_a") < F.col("node_b")))
-                   & (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * 80))
-            .select(F.least("node_a", "node_b").alias("src"), F.greatest("node_a", "node_b").alias("dst")).distinct())
+    parts = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    main = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.count(F.lit(1)).alias("parts"))
+    main = reliable_checkpoint(main.where("parts > 1").select(
+        "bucket", F.col("main.component").alias("main"), F.ceil(F.col("all") / BLOCK).alias("columns"),
+        F.ceil((F.col("all") - F.col("main.n")) / BLOCK).alias("lines")))
+    members = reliable_checkpoint(members.join(main, "bucket"))
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    outside = members.where("component != main").withColumns({"line": own("lines"), "outside": F.lit(True)}).withColumn("column", every("columns"))
+    inside = members.withColumns({"column": own("columns"), "outside": F.lit(False)}).withColumn("line", every("lines"))
+    sets = shingle_sets(docs, members.select("node").distinct(), shingle_words)
+    dealt = outside.unionByName(inside).select("node", "component", "bucket", "line", "column", "outside").join(sets, "node")
+
+    def compare(block: pa.Table) -> pa.Table:
+        nodes, components, outside = (block[c].to_numpy() for c in ("node", "component", "outside"))
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block["members"]]
+        others = np.flatnonzero(~outside)
+        sizes = np.array([len(sets[i]) for i in others])
+        starts, shingles = np.concatenate([[0], np.cumsum(sizes)])[:-1].astype(int), np.concatenate([sets[i] for i in others] or [np.zeros(0, np.uint64)])
+        found = []
+        for i in np.flatnonzero(outside) if len(others) else ():
+            place = np.minimum(np.searchsorted(sets[i], shingles), len(sets[i]) - 1)
+            both = np.add.reduceat((sets[i][place] == shingles).astype(np.int64), starts)
+            near = (100 * both >= percent * (sizes + len(sets[i]) - both)) & (components[others] != components[i])
+            found += [(min(nodes[i], x), max(nodes[i], x)) for x in nodes[others[near]]]
+        return pa.table({"src": pa.array([a for a, _ in found], pa.int64()), "dst": pa.array([b for _, b in found], pa.int64())})
+
+    return dealt.groupBy("bucket", "line", "column").applyInArrow(compare, "src long, dst long").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -126,15 +154,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     full = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     classes = reliable_checkpoint(full.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node")))
     firsts = full.join(classes, ["set_a", "set_b"]).where(F.col("doc_id") == F.col("node"))
-    buckets = firsts.select("node", F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket"))
-    shared = reliable_checkpoint(buckets.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last"))
-    buckets = reliable_checkpoint(buckets.join(shared, "bucket").select("bucket", "node", "size", "centre").distinct())
-    stars = reliable_checkpoint(buckets.where("node != centre").select(F.col("centre").alias("src"), F.col("node").alias("dst")).distinct())
-    links = reliable_checkpoint(confirmed_links(stars, docs, shingle_words, percent))
-    nodes = lambda found: found.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    buckets = firsts.select("node", F.explode("bands").alias("bucket")).distinct()
+    shared = reliable_checkpoint(buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    buckets = reliable_checkpoint(buckets.join(shared, "bucket"))
+    # The text that others were copied from meets most of them: it makes the best centre.
+    weights = buckets.groupBy("node").agg(F.sum("n").alias("weight"))
+    centres = buckets.join(weights, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("centre"))
+    stars = reliable_checkpoint(buckets.join(reliable_checkpoint(centres), "bucket").where("node != centre")
+                                .select(F.least("node", "centre").alias("src"), F.greatest("node", "centre").alias("dst")).distinct())
+    nodes = lambda links: links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    links = reliable_checkpoint(confirmed_links(stars, shingle_sets(docs, nodes(stars), shingle_words), percent))
     components = connected_components(nodes(links), links)
-    rest = reliable_checkpoint(_left_over(buckets.drop("centre"), components).join(stars, ["src", "dst"], "left_anti"))
-    more = reliable_checkpoint(confirmed_links(rest, docs, shingle_words, percent))
+    more = reliable_checkpoint(left_over_links(buckets.select("bucket", "node"), components, docs, shingle_words, percent))
     if not more.isEmpty():
         links = links.unionByName(more)
         components = connected_components(nodes(links), links)

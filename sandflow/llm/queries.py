@@ -5,10 +5,25 @@ Every job takes ``(spark, tables_folder)``, reads whole tables and returns one r
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sandflow.llm.language import identify_languages, train_language_model
+from sandflow.llm.lines import dedup_lines
 from sandflow.llm.near_duplicates import near_duplicates
+from sandflow.llm.pieces import decode, encode
+from sandflow.llm.toxicity import score_toxicity, train_toxicity
+from sandflow.llm.url_rules import judge_urls
+from sandflow.llm.winnowing import compare_with_edits
+
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def _share(remainder: int, of: int) -> F.Column:
+    """Whether a document belongs to one fixed share of all, by the checksum of its id."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(of)) == remainder, F.lit(False))
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -19,3 +34,47 @@ def near_duplicate_components(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents are near copies of each other, by runs of four words, and which one of them stays?"""
     found = near_duplicates(_table(spark, tables, "documents"), shingle_words=4, percent=80)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How toxic is each document, learned from four fifths of the labelled ones?"""
+    docs = _table(spark, tables, "documents")
+    held_out = _share(0, 5)
+    model = train_toxicity(docs.where(~held_out), _table(spark, tables, "labels"))
+    return score_toxicity(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity.score").alias("score"),
+        (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"), F.col("toxicity.spans").alias("spans"))
+
+
+def shared_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """How many lines does each document lose because five or more documents hold them?"""
+    found = dedup_lines(_table(spark, tables, "documents").select("doc_id", "text"), min_chars=40, min_docs=5)
+    return found.select("doc_id", "line_report.n_lines", "line_report.n_dropped", F.col("line_report.sha256").alias("kept_sha256"))
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Which pages may be used, by rules for hosts and paths?"""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(_table(spark, tables, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def edited_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of a document's fingerprint survives an edit, and how much does another document share?"""
+    return compare_with_edits(_table(spark, tables, "documents"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """In which language is each document, learned from two thirds of them?"""
+    docs = _table(spark, tables, "documents")
+    held_out = _share(1, 3)
+    found = identify_languages(docs.select("doc_id", "text"), train_language_model(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def sentence_pieces(spark: SparkSession, tables: str, model_file: str | None = None) -> DataFrame:
+    """The piece ids of every document and the text that they decode to.
+
+    ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return decode(encode(_table(spark, tables, "documents").select("doc_id", "text"), model_file).drop("text"), model_file)
