@@ -19,7 +19,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from sandflow.llm.batches import extended, ranges, sliced, span_hashes, text_byt
 from sandflow.session import ship_package
 
 MARKER = "▁".encode()
+_WINDOW = 512
 _BYTE_PENALTY = 20.0  # below the rarest piece for every byte that is spelled out
 
 
@@ -51,26 +51,33 @@ def double_array(pieces: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.n
         for byte in piece:
             node = node.setdefault(byte, {})
         node[-1] = number
-    size = 4096
-    base, check, ids = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.full(size, -1, np.int32)
-    check[0], free, waiting = 0, 1, [(0, tree)]
+    size = 1 << 16
+    base, check, ids, free = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.full(size, -1, np.int32), np.ones(size, bool)
+    free[0] = False
+    lowest, waiting = 1, [(0, tree)]
     while waiting:
         state, node = waiting.pop()
         ids[state] = node.get(-1, -1)
-        children = np.array(sorted(b for b in node if b >= 0))
-        if not len(children):
+        children = sorted(b for b in node if b >= 0)
+        if not children:
             continue
-        while free < len(check) and check[free] >= 0:
-            free += 1
-        at = max(free - int(children[0]), 1)
-        while True:
-            if at + 256 > len(check):
-                base, check, ids = (np.concatenate([x, np.full(len(x), fill, np.int32)]) for x, fill in ((base, 0), (check, -1), (ids, -1)))
-            if (check[at + children] < 0).all():
+        at = max(lowest - children[0], 1)
+        while True:  # the first place from which every child's cell is free
+            if at + _WINDOW + 256 > len(free):
+                base, check, ids, free = (np.concatenate([x, np.full(len(x), fill, x.dtype)]) for x, fill in ((base, 0), (check, -1), (ids, -1), (free, True)))
+            fits = free[at + children[0]:at + children[0] + _WINDOW].copy()
+            for b in children[1:]:
+                fits &= free[at + b:at + b + _WINDOW]
+            if fits.any():
+                at += int(fits.argmax())
                 break
-            at += 1
-        base[state], check[at + children] = at, state
-        waiting += [(int(at + b), node[int(b)]) for b in children]
+            at += _WINDOW
+        if len(children) == 1:
+            lowest = max(lowest, at + children[0])
+        base[state] = at
+        for b in children:
+            check[at + b], free[at + b] = state, False
+            waiting.append((at + b, node[b]))
     return base, check, ids
 
 
@@ -195,30 +202,14 @@ def decode_ids(ids: np.ndarray, rows: np.ndarray, vocabulary: Vocabulary) -> pa.
     return pa.LargeStringArray.from_buffers(len(rows) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(content[keep])).cast(pa.string())
 
 
-def _shared(df: DataFrame, model_file: str) -> str:
-    """Send the model file to all executors; its name there."""
-    ship_package(df.sparkSession)
-    df.sparkSession.sparkContext.addFile(model_file)
-    return model_file.rstrip("/").rpartition("/")[2]
-
-
-_loaded: dict[str, Vocabulary] = {}
-
-
-def _vocabulary(name: str) -> Vocabulary:
-    path = SparkFiles.get(name)
-    if path not in _loaded:
-        _loaded[path] = load_vocabulary(path)
-    return _loaded[path]
-
-
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """All rows and columns of ``docs`` with ``piece_ids``, the ids of the best segmentation of ``text``."""
-    name = _shared(docs, model_file)
+    ship_package(docs.sparkSession)
+    held = docs.sparkSession.sparkContext.broadcast(load_vocabulary(model_file))  # as large as the vocabulary
     docs = docs.withColumn("text", F.col("text").cast("string")).drop("piece_ids")
 
     def work(batches):
-        vocabulary = _vocabulary(name)
+        vocabulary = held.value
         for batch in sliced(batches, "text"):
             ids, rows = encode_batch(batch["text"], vocabulary)
             lists = pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(ids.astype(np.int32)), mask=batch["text"].is_null())
@@ -229,11 +220,12 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """All rows and columns of ``encoded`` with ``decoded``, the text that ``piece_ids`` stand for."""
-    name = _shared(encoded, model_file)
+    ship_package(encoded.sparkSession)
+    held = encoded.sparkSession.sparkContext.broadcast(load_vocabulary(model_file))  # as large as the vocabulary
     encoded = encoded.drop("decoded")
 
     def work(batches):
-        vocabulary = _vocabulary(name)
+        vocabulary = held.value
         for big in batches:
             for at in range(0, big.num_rows, 500):
                 batch = big.slice(at, 500)
