@@ -114,7 +114,11 @@ def best_pieces(words: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary)
     spelled = v.scores.min() - _BYTE_PENALTY
     # by[k]: id of the piece of k + 1 bytes that begins at each byte
     room = np.repeat(offsets[1:], lengths) - np.arange(n)
-    by, state, alive = [], np.zeros(n, np.int64), np.arange(n)
+    inner = np.ones(n, bool)  # a marker inside a word is a character of the text, which no piece stands for
+    inner[offsets[:-1][lengths > 0]] = False
+    inner[:-2] &= (words[:-2] == MARKER[0]) & (words[1:-1] == MARKER[1]) & (words[2:] == MARKER[2])
+    inner[-2:] = False
+    by, state, alive = [], np.zeros(n, np.int64), np.flatnonzero(~inner)
     for k in range(min(v.longest, int(lengths.max(initial=0)))):
         alive = alive[room[alive] > k]
         place = v.base[state[alive]].astype(np.int64) + words[alive + k]

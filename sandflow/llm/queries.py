@@ -14,6 +14,7 @@ from sandflow.llm.language import identify_languages, train_language_model
 from sandflow.llm.lines import dedup_lines
 from sandflow.llm.near_duplicates import near_duplicates
 from sandflow.llm.pieces import decode, encode
+from sandflow.llm.token_files import read_token_files, token_folder, write_token_files
 from sandflow.llm.toxicity import score_toxicity, train_toxicity
 from sandflow.llm.url_rules import judge_urls
 from sandflow.llm.winnowing import compare_with_edits
@@ -78,3 +79,14 @@ def sentence_pieces(spark: SparkSession, tables: str, model_file: str | None = N
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return decode(encode(_table(spark, tables, "documents").select("doc_id", "text"), model_file).drop("text"), model_file)
+
+
+def token_id_files(spark: SparkSession, tables: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where do the token ids of each document stand in the compressed files, and what is their checksum?
+
+    ``tokenizer_file`` defaults to ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    folder = token_folder(spark)
+    write_token_files(_table(spark, tables, "documents"), tokenizer_file, folder)
+    return read_token_files(spark, folder)
