@@ -10,6 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sandflow.llm.archives import archive_folder, capture_histories, write_archives
+from sandflow.llm.contamination import contaminated_documents
 from sandflow.llm.language import identify_languages, train_language_model
 from sandflow.llm.lines import dedup_lines
 from sandflow.llm.near_duplicates import near_duplicates
@@ -90,3 +92,16 @@ def token_id_files(spark: SparkSession, tables: str, tokenizer_file: str | None
     folder = token_folder(spark)
     write_token_files(_table(spark, tables, "documents"), tokenizer_file, folder)
     return read_token_files(spark, folder)
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """What do the archives of all pages hold for each page, and which pages only refer to an equal one?"""
+    folder = archive_folder(spark)
+    write_archives(_table(spark, tables, "pages"), folder)
+    return capture_histories(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured", "archive", "offset")
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents hold which benchmark items, how much of them, and with the answer?"""
+    return contaminated_documents(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))

@@ -51,27 +51,28 @@ class _Blocks:
 
     def __init__(self, n: int):
         self.followers = np.zeros((2, n * _SLOTS), np.int32)  # (symbol + 1) * 4 + confidence
-        self.right = np.ones((n * 16, 3), np.float32)  # by both confidences: order 2 right, order 1 right, neither
-        self.right[:, 2] = 2
+        # By both confidences: how often order 2 was right, order 1 was right, and either was asked.
+        self.right = [np.full(n * 16, start, np.float32) for start in (1, 1, 4)]
         self.one = np.zeros(n, np.int64)
         self.two = np.zeros(n, np.int64)
-        self.first = np.arange(n) * _SLOTS
+        self.first, self.own = np.arange(n) * _SLOTS, np.arange(n) * 16
 
     def predict(self, live: int):
         """Symbols predicted by order 2 and 1 (-1: none) and the shares that they get, for the first blocks."""
         one, two, first = self.one[:live], self.two[:live], self.first[:live]
-        self.at = (first + ((one * 40503 + two * 30011) >> 3) % _SLOTS, first + (one * 2654435761 >> 7) % _SLOTS)
+        self.at = (first + ((one * 40503 + two * 30011) >> 3 & _SLOTS - 1), first + (one * 2654435761 >> 7 & _SLOTS - 1))
         self.held = tuple(f[at] for f, at in zip(self.followers, self.at))
         a, b = ((h >> 2) - 1 for h in self.held)
-        self.kind = (first // _SLOTS) * 16 + (self.held[0] & 3) * 4 + (self.held[1] & 3)
-        seen = self.right[self.kind]
-        scale = (_SHARES - 2) / seen.sum(1)
-        b = np.where(a == b, -1, b)
-        return a, b, np.where(a >= 0, seen[:, 0] * scale, 0).astype(np.int64), np.where(b >= 0, seen[:, 1] * scale, 0).astype(np.int64)
+        self.kind = self.own[:live] + (self.held[0] & 3) * 4 + (self.held[1] & 3)
+        self.seen = [r[self.kind] for r in self.right]
+        scale = np.float32(_SHARES - 2) / self.seen[2]
+        b[a == b] = -1
+        return a, b, (self.seen[0] * scale * (a >= 0)).astype(np.int64), (self.seen[1] * scale * (b >= 0)).astype(np.int64)
 
     def learn(self, symbols: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
         live = len(symbols)
-        self.right[self.kind, np.where(symbols == a, 0, np.where(symbols == b, 1, 2))] += 1
+        for right, seen, more in zip(self.right, self.seen, (symbols == a, symbols == b, np.float32(1))):
+            right[self.kind] = seen + more
         for followers, at, held in zip(self.followers, self.at, self.held):
             sure, same = held & 3, (held >> 2) - 1 == symbols
             followers[at] = np.where(same, held + (sure < 3), np.where(sure > 1, held - 1, (symbols + 1) * 4))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sandflow.llm.batches import extended, shingle_hashes, sliced, span_hashes, text_bytes, word_spans
-from sandflow.session import ship_package
+from sandflow.session import reliable_checkpoint, ship_package
 
 WORD = re.compile(r"\w+")
 STEM = 4
@@ -114,10 +114,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, c
     was copied often would be evidence.
     """
     ship_package(docs.sparkSession)
-    known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most"))
+    known = labels.where("doc_id is not null and toxic in (0, 1)").withColumn("doc_id", F.col("doc_id").cast("long")).groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most"))
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = docs.select("doc_id").distinct().join(known.where("toxic = most"), "doc_id").withColumn("place", F.row_number().over(order))
-    sample = docs.select("doc_id", "text").join(known.where(F.col("place") <= max_docs).select("doc_id", F.col("toxic").cast("int").alias("toxic"), "place"), "doc_id")
+    known = reliable_checkpoint(known.where(F.col("place") <= max_docs).select("doc_id", F.col("toxic").cast("int").alias("toxic"), "place"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    sample = texts.join(F.broadcast(known), "doc_id")  # ids of at most twice max_docs documents
 
     def sketch(batches):
         for batch in sliced(batches, "text"):
@@ -127,7 +129,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, c
             least, full = np.zeros(batch.num_rows, np.int64), np.flatnonzero(np.diff(rows))
             if len(full):
                 least[full] = np.minimum.reduceat(hashes, rows[full]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least)], names=[*batch.schema.names, "sketch"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], pa.array(least)], names=["doc_id", "toxic", "sketch"])
 
     def features(batches):
         for batch in sliced(batches, "text"):
@@ -142,8 +144,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, c
                 [pa.array([k for k, _ in kinds]), pa.array([v for _, v in kinds]), *(pa.array([found[x][i] for x in kinds], pa.int64()) for i in (0, 1))],
                 names=["kind", "value", "clean", "toxic"])
 
-    single = sample.select("text", "toxic").mapInArrow(sketch, "text string, toxic int, sketch long").groupBy("toxic", "sketch").agg(F.min("text").alias("text"))
-    counts = single.select("text", "toxic").mapInArrow(features, "kind string, value string, clean long, toxic long")
+    single = sample.select("text", "doc_id", "toxic").mapInArrow(sketch, "doc_id long, toxic int, sketch long")
+    single = reliable_checkpoint(single.groupBy("toxic", "sketch").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic"))
+    counts = texts.join(F.broadcast(single), "doc_id").select("text", "toxic").mapInArrow(features, "kind string, value string, clean long, toxic long")
     counts = counts.groupBy("kind", "value").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     totals = {r.toxic: r.n for r in single.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_clean, n_toxic = totals.get(0, 0), totals.get(1, 0)
