@@ -27,7 +27,8 @@ from sandflow.llm.batches import ranges, sliced, span_hashes, text_bytes, word_s
 from sandflow.session import reliable_checkpoint, ship_package
 
 PASSAGE, BUCKETS, RANK = 32, 1 << 16, 96
-CANDIDATE, VERBATIM, PARAPHRASE, MIN_WORDS = 0.35, 0.8, 0.6, 8
+SLICE = 250_000  # bytes of text that a task holds as vectors at a time
+CANDIDATE, VERBATIM, PARAPHRASE, MIN_WORDS = 0.45, 0.8, 0.6, 8
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,7 @@ def _added(texts: DataFrame, weights: np.ndarray | None, table: np.ndarray | Non
     def add(batches):
         weights, table = held.value
         total = np.zeros((BUCKETS, 1 if table is None else table.shape[1]), np.float32)
-        for batch in sliced(batches, "text"):
+        for batch in sliced(batches, "text", SLICE):
             words, first = _words(batch["text"])
             begins, ends, _ = _passages(first)
             if not len(begins):
@@ -90,7 +91,9 @@ def _added(texts: DataFrame, weights: np.ndarray | None, table: np.ndarray | Non
                 total[:, 0] += np.bincount(own, minlength=BUCKETS)
             else:
                 own = np.add.reduceat(table[buckets] * weights[buckets, None], np.cumsum(sizes) - sizes, axis=0)
-                np.add.at(total, buckets, np.repeat(own, sizes, axis=0) * weights[buckets, None])
+                order = np.argsort(buckets)
+                kinds, firsts = np.unique(buckets[order], return_index=True)
+                total[kinds] += np.add.reduceat(own[np.repeat(np.arange(len(sizes)), sizes)[order]], firsts, axis=0) * weights[kinds, None]
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["part"])
 
     parts = texts.select("text").coalesce(8).mapInArrow(add, "part binary").toLocalIterator()  # eight parts of fixed size, one at a time
@@ -106,7 +109,7 @@ def fit_latent_space(docs: DataFrame, benchmark: DataFrame, max_docs: int = 2_00
     sample = docs.select(text, F.xxhash64("text").alias("key")).join(F.broadcast(chosen), "key").dropDuplicates(["key"]).select("text")
     texts = reliable_checkpoint(sample.unionByName(benchmark.select(text)).where("text is not null"))
     seen = _added(texts, None, None)[:, 0]
-    weights = (np.log((seen.sum() / PASSAGE + 1) / (seen + 1)) + 1).astype(np.float32)
+    weights = np.maximum(np.log((seen.sum() / PASSAGE + 2) / (seen + 1)), 0.01).astype(np.float32)
     random = np.random.default_rng(1).standard_normal((BUCKETS, RANK)).astype(np.float32)
     basis, _ = np.linalg.qr(_added(texts, weights, random))
     # Words that the sample lacks keep a small random place, so that they lower the likeness of a passage.
@@ -172,22 +175,24 @@ def _finder(spark, rows, places):
 
     def find(batches):
         vectors, of, items, answers, ids = held.value
-        for batch in sliced(batches, "text"):
+        listed = [item.tolist() for item in items]
+        for batch in sliced(batches, "text", SLICE):
             passages, words, rows, (begins, ends, first) = _project(batch["text"], places.value)
             hits = set()
             for at in range(0, len(passages), 4096):
                 p, q = np.nonzero(passages[at:at + 4096] @ vectors.T >= CANDIDATE) if len(vectors) else ((), ())
                 hits.update(zip((np.asarray(p, int) + at).tolist(), of[q].tolist() if len(q) else ()))
+            spelled = words.tolist()
             found, docs = {}, batch["doc_id"].to_pylist()
             for p, i in hits:
                 row, item = rows[p], items[i]
                 if found.get((row, i), (0.0,))[0] == 1.0:
                     continue
                 a, b = max(first[row], begins[p] - len(item)), min(first[row + 1], ends[p] + len(item))
-                near = words[a:b]
-                if np.isin(item, near).mean() < PARAPHRASE:
+                near = set(spelled[a:b])
+                if sum(w in near for w in listed[i]) < PARAPHRASE * len(item):  # more than these can't be in order
                     continue
-                used = common_subsequence(item, near)
+                used = common_subsequence(item, words[a:b])
                 answered = bool(used[-answers[i]:].mean() >= 0.8) if answers[i] else False
                 if used.mean() >= VERBATIM or (answered and used.mean() >= PARAPHRASE):
                     found[row, i] = max(found.get((row, i), (0.0, False)), (float(used.mean()), answered))
