@@ -28,6 +28,7 @@ from sandflow.session import reliable_checkpoint, ship_package
 
 PASSAGE, BUCKETS, RANK = 32, 1 << 16, 96
 SLICE = 250_000  # bytes of text that a task holds as vectors at a time
+LATENT = 0.25  # weight of what words have in common, beside the words themselves
 CANDIDATE, VERBATIM, PARAPHRASE, MIN_WORDS = 0.45, 0.8, 0.6, 8
 
 
@@ -112,8 +113,10 @@ def fit_latent_space(docs: DataFrame, benchmark: DataFrame, max_docs: int = 2_00
     weights = np.maximum(np.log((seen.sum() / PASSAGE + 2) / (seen + 1)), 0.01).astype(np.float32)
     random = np.random.default_rng(1).standard_normal((BUCKETS, RANK)).astype(np.float32)
     basis, _ = np.linalg.qr(_added(texts, weights, random))
-    # Words that the sample lacks keep a small random place, so that they lower the likeness of a passage.
-    basis = np.where(seen[:, None] > 0, basis * np.sqrt(BUCKETS / RANK), 0) + random / np.sqrt(RANK)
+    # The space's strongest directions are whole languages. A word's own random place keeps passages of one language
+    # apart, and gives words that the sample lacks a place at all.
+    basis /= np.maximum(np.linalg.norm(basis, axis=1, keepdims=True), 1e-9)
+    basis = LATENT * np.where(seen[:, None] > 0, basis, 0) + random / np.sqrt(RANK)
     return LatentSpace((basis * weights[:, None]).astype(np.float32))
 
 

@@ -29,7 +29,7 @@ from sandflow.session import run_dir, ship_package, target_partitions
 
 MAGIC = b"IDRC1\n"
 BLOCK = 2048  # ids
-FILE_IDS = 3_000_000
+FILE_IDS = 1_500_000
 _SLOTS = 1024  # contexts remembered by each block and order
 _ORDER0_BITS, _SHARES = 20, 64  # order 0 has this total; predictions get up to 62 of 64 shares
 _U = np.uint64
