@@ -56,7 +56,7 @@ def drop_listed_ips(flows: DataFrame, ips: DataFrame) -> DataFrame:
 
 def keep_regex(patterns: list[str]) -> str | None:
     """One alternation of all keep patterns, each a separate group, or None when empty."""
-    parts = [p for p in patterns if p]
+    parts = [p for p in patterns if p is not None]
     if not parts:
         return None
     return "|".join(f"({p})" for p in parts)
@@ -72,7 +72,7 @@ def removable_domains(ranking: DataFrame, keep_patterns: list[str]) -> DataFrame
 
 
 def _domain_set(removable: DataFrame) -> DataFrame:
-    return bounded_broadcast(removable.select(F.col("domain").alias("_dom")).distinct())
+    return bounded_broadcast(removable.where("domain != ''").select(F.col("domain").alias("_dom")).distinct())
 
 
 def split_popular_dns(flows: DataFrame, removable: DataFrame) -> DataFrame:
