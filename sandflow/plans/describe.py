@@ -72,8 +72,9 @@ def write_sample_views(flows: DataFrame, aliases: DataFrame, out: str, timeline:
     from there, so deduplication and ranking run once for all views.
     """
     spark = flows.sparkSession
-    graphs.order_flows(dedup_flows(flows)).write.partitionBy("family").parquet(f"{out}/ordered_flows")
-    ordered_flows = spark.read.parquet(f"{out}/ordered_flows")
+    ordered = graphs.order_flows(dedup_flows(flows))
+    ordered.write.partitionBy("family").parquet(f"{out}/ordered_flows")
+    ordered_flows = spark.read.schema(ordered.schema).parquet(f"{out}/ordered_flows")
     views = {
         "host": graphs.host_graph(ordered_flows, aliases),
         "host_flow": graphs.host_flow_graph(ordered_flows, aliases),

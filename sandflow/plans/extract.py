@@ -62,7 +62,7 @@ def extract_flows(spark: SparkSession, tables: str) -> DataFrame:
     out = run_dir(spark, "extract_flows")
     flows = metering.flow_records(metering.meter_packets(packets)).select(*METERED_FLOW_COLUMNS)
     flows.write.partitionBy("family").parquet(f"{out}/flows")
-    stored = spark.read.parquet(f"{out}/flows").select(*METERED_FLOW_COLUMNS)
+    stored = spark.read.schema(flows.schema).parquet(f"{out}/flows").select(*METERED_FLOW_COLUMNS)
     columns = [c for c in METERED_FLOW_COLUMNS if c not in ("family", "sample")]
     flow_tree.write_flow_tree(stored, f"{out}/tree", order="flow_id", columns=columns).write.parquet(
         f"{out}/tree_index")
