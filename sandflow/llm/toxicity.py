@@ -77,14 +77,38 @@ def marginals(chain: np.ndarray, at: list[int], evidence: list[float]) -> tuple[
     return np.exp(np.minimum(ahead[:, 1] + behind[:, 1] - total, 0.0)), float(total)
 
 
-def _tagged(chain: np.ndarray, at: list[int], toxic: bool) -> float:
-    """Weight of the tag sequence in which exactly the tokens at ``at`` are toxic, or none, without their evidence."""
-    if not toxic:
-        return 0.0
-    _, bias, enter, stay, leave = chain
+def _tag_counts(at: list[int], evidence: list[float]) -> np.ndarray:
+    """How often each weight of the chain counts when exactly the tokens at ``at`` are toxic."""
     near = sum(b - a == 1 for a, b in zip(at, at[1:]))
     apart = len(at) - 1 - near
-    return enter * (apart + 1) + stay * near + leave * apart + bias * len(at)
+    return np.array([sum(evidence), len(at), apart + 1, near, apart], float)
+
+
+def side_by_side(texts: list[tuple[list[int], list[float]]]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Lay out texts, those with most tokens first, so that one step takes the next token of every text.
+
+    Returns the distinct numbers of words between tokens, and for each step the place in them and the evidence.
+    """
+    texts = sorted(texts, key=lambda t: -len(t[0]))
+    gaps = [np.diff(at, prepend=-1) - 1.0 for at, _ in texts]
+    kinds = np.unique(np.concatenate(gaps))
+    sizes, steps = np.array([len(g) for g in gaps]), []
+    for k in range(sizes[0]):
+        n = int((sizes > k).sum())
+        steps.append((np.searchsorted(kinds, [g[k] for g in gaps[:n]]), np.array([e[k] for _, e in texts[:n]])))
+    return kinds, steps
+
+
+def log_sum(chain: np.ndarray, kinds: np.ndarray, steps: list[tuple[np.ndarray, np.ndarray]]) -> float:
+    """The logarithms that ``marginals`` returns, added up over all texts laid out by ``side_by_side``."""
+    links = _run(chain, kinds)
+    ahead = np.full((len(steps[0][0]), 2), -np.inf)
+    ahead[:, 0] = 0.0  # a text begins clean
+    for gap, evidence in steps:
+        own, link = ahead[:len(gap)], links[gap]
+        own[:] = np.logaddexp(own[:, :1] + link[:, 0], own[:, 1:] + link[:, 1])
+        own[:, 1] += chain[0] * evidence + chain[1]
+    return float(np.logaddexp(ahead[:, 0], ahead[:, 1]).sum())
 
 
 def _ascend(gain, start: np.ndarray, rounds: int) -> np.ndarray:
@@ -164,9 +188,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, c
     if not used or not n_toxic or not n_clean:
         return model
 
+    observed = sum((_tag_counts(at, e) for at, e, y in used if y), np.zeros(5))
+    layout = side_by_side([(at, e) for at, e, _ in used])
+
     def likelihood(chain: np.ndarray) -> float:
-        fit = sum(_tagged(chain, at, y) + chain[0] * sum(e) * y - marginals(chain, at, e)[1] for at, e, y in used)
-        return fit - 0.5 * float(chain @ chain)
+        return float(chain @ observed) - log_sum(chain, *layout) - 0.5 * float(chain @ chain)
 
     chain = _ascend(likelihood, model.chain, 12)
     expected = np.array([np.log1p(marginals(chain, at, e)[0].sum()) if at else 0.0 for at, e, _ in rows])

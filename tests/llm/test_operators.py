@@ -142,6 +142,8 @@ def test_chain_marginals_equal_the_sum_over_all_tags():
         weights += [np.exp(score) * tags[i] for i in at]
     found, log_total = toxicity.marginals(chain, at, evidence)
     assert np.allclose(found, weights / total) and np.isclose(log_total, np.log(total))
+    texts = [([0], [1.5]), (at, evidence), ([4, 9], [0.5, 2.5])]
+    assert np.isclose(toxicity.log_sum(chain, *toxicity.side_by_side(texts)), sum(toxicity.marginals(chain, *t)[1] for t in texts))
 
 
 def test_shared_lines_stay_in_one_document(spark):
