@@ -34,7 +34,7 @@ CANDIDATE, VERBATIM, PARAPHRASE, MIN_WORDS = 0.45, 0.8, 0.6, 8
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """``words``: the place of every hashed word, scaled by its inverse document frequency."""
+    """``words``: the place of every hashed word, scaled by its inverse document frequency, and a last line of zeros."""
 
     words: np.ndarray
 
@@ -55,21 +55,25 @@ def _passages(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return begins, np.minimum(begins + PASSAGE, first[1:][rows]), rows
 
 
-def _sums(values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Sum of the lines of ``values`` for each passage."""
-    halves = np.add.reduceat(values, np.stack([begins, np.minimum(ends, len(values) - 1)], 1).ravel(), axis=0)[::2]
-    last = ends >= len(values)
-    halves[last] += np.where((begins[last] < len(values) - 1)[:, None], values[-1], 0)
-    return halves
-
-
 def _project(column: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple]:
-    """Vectors of length 1 for all passages, with their words, rows and places."""
+    """Vectors of length 1 for all passages, with their words, rows and places.
+
+    Passages overlap by half, so half passages are added up once and each passage is the sum of two.
+    """
     words, first = _words(column)
     begins, ends, rows = _passages(first)
     if not len(begins):
         return np.zeros((0, table.shape[1]), np.float32), words, rows, (begins, ends, first)
-    vectors = _sums(table[(words >> np.uint64(48)).astype(np.int64)], begins, ends)
+    half = PASSAGE // 2
+    halves = -(-np.diff(first) // half)
+    at, stop = np.repeat(first[:-1], halves) + ranges(halves) * half, np.repeat(first[1:], halves)
+    buckets = np.append((words >> np.uint64(48)).astype(np.int64), BUCKETS)  # past a text's end comes the line of zeros
+    sums = table[buckets[at]]
+    for k in range(1, half):
+        sums += table[buckets[np.where(at + k < stop, at + k, len(words))]]
+    own = (np.cumsum(halves) - halves)[rows] + (begins - first[rows]) // half
+    vectors, both = sums[own], ends - begins > half
+    vectors[both] += sums[own[both] + 1]
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), words, rows, (begins, ends, first)
 
 
@@ -117,7 +121,7 @@ def fit_latent_space(docs: DataFrame, benchmark: DataFrame, max_docs: int = 2_00
     # apart, and gives words that the sample lacks a place at all.
     basis /= np.maximum(np.linalg.norm(basis, axis=1, keepdims=True), 1e-9)
     basis = LATENT * np.where(seen[:, None] > 0, basis, 0) + random / np.sqrt(RANK)
-    return LatentSpace((basis * weights[:, None]).astype(np.float32))
+    return LatentSpace(np.pad(basis * weights[:, None], ((0, 1), (0, 0))).astype(np.float32))
 
 
 def common_subsequence(item: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -183,8 +187,10 @@ def _finder(spark, rows, places):
             passages, words, rows, (begins, ends, first) = _project(batch["text"], places.value)
             hits = set()
             for at in range(0, len(passages), 4096):
-                p, q = np.nonzero(passages[at:at + 4096] @ vectors.T >= CANDIDATE) if len(vectors) else ((), ())
-                hits.update(zip((np.asarray(p, int) + at).tolist(), of[q].tolist() if len(q) else ()))
+                flat = np.flatnonzero(passages[at:at + 4096] @ vectors.T >= CANDIDATE)
+                if len(flat):
+                    p, q = np.divmod(flat, len(vectors))
+                    hits.update(zip((p + at).tolist(), of[q].tolist()))
             spelled = words.tolist()
             found, docs = {}, batch["doc_id"].to_pylist()
             for p, i in hits:
