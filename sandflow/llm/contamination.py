@@ -102,7 +102,19 @@ def _added(texts: DataFrame, weights: np.ndarray | None, table: np.ndarray | Non
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["part"])
 
     parts = texts.select("text").coalesce(8).mapInArrow(add, "part binary").toLocalIterator()  # eight parts of fixed size, one at a time
-    return sum(np.frombuffer(r.part, np.float32).reshape(BUCKETS, -1) for r in parts)
+    total = np.zeros((BUCKETS, 1 if table is None else table.shape[1]), np.float32)
+    for row in parts:
+        total += np.frombuffer(row.part, np.float32).reshape(total.shape)
+    held.destroy()  # all parts are here, and the driver would keep it
+    return total
+
+
+def _orthonormal(columns: np.ndarray) -> np.ndarray:
+    """An orthonormal basis of the columns' span, from their small matrix of products, without large copies."""
+    products = sum(part.T @ part for part in (part.astype(float) for part in np.array_split(columns, 32)))
+    values, vectors = np.linalg.eigh(products)
+    kept = values > values[-1] * 1e-12
+    return columns @ np.where(kept, vectors / np.sqrt(np.where(kept, values, 1.0)), 0.0).astype(np.float32)
 
 
 def fit_latent_space(docs: DataFrame, benchmark: DataFrame, max_docs: int = 2_000) -> LatentSpace:
@@ -115,13 +127,17 @@ def fit_latent_space(docs: DataFrame, benchmark: DataFrame, max_docs: int = 2_00
     texts = reliable_checkpoint(sample.unionByName(benchmark.select(text)).where("text is not null"))
     seen = _added(texts, None, None)[:, 0]
     weights = np.maximum(np.log((seen.sum() / PASSAGE + 2) / (seen + 1)), 0.01).astype(np.float32)
-    random = np.random.default_rng(1).standard_normal((BUCKETS, RANK)).astype(np.float32)
-    basis, _ = np.linalg.qr(_added(texts, weights, random))
+    random = np.random.default_rng(1).standard_normal((BUCKETS, RANK), np.float32)
+    basis = _orthonormal(_added(texts, weights, random))
     # The space's strongest directions are whole languages. A word's own random place keeps passages of one language
     # apart, and gives words that the sample lacks a place at all.
     basis /= np.maximum(np.linalg.norm(basis, axis=1, keepdims=True), 1e-9)
-    basis = LATENT * np.where(seen[:, None] > 0, basis, 0) + random / np.sqrt(RANK)
-    return LatentSpace(np.pad(basis * weights[:, None], ((0, 1), (0, 0))).astype(np.float32))
+    basis[seen == 0] = 0
+    basis *= LATENT
+    random /= np.float32(np.sqrt(RANK))
+    basis += random
+    basis *= weights[:, None]
+    return LatentSpace(np.pad(basis, ((0, 1), (0, 0))))
 
 
 def common_subsequence(item: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -164,14 +180,13 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, space: LatentS
     found = None
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).toPandas()
-        part = docs.mapInArrow(_finder(spark, rows, places), "doc_id long, item_id long, coverage double, answered boolean")
+        part = docs.mapInArrow(_finder(spark, rows, space.words, places), "doc_id long, item_id long, coverage double, answered boolean")
         found = part if found is None else found.unionByName(part)
     return found.groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), F.max("answered").alias("answered"))
 
 
-def _finder(spark, rows, places):
+def _finder(spark, rows, table, places):
     """The task that compares all passages of its documents with some items."""
-    table = places.value
     own, first = _words(pa.array(rows.text.tolist(), pa.string()))
     # An item is looked for by its passages, like a document, so long items are found in part or whole.
     vectors, _, of, _ = _project(pa.array(rows.text.tolist(), pa.string()), table) if len(rows) else (np.zeros((0, table.shape[1]), np.float32), None, np.zeros(0, int), None)
