@@ -140,8 +140,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, c
     ship_package(docs.sparkSession)
     known = labels.where("doc_id is not null and toxic in (0, 1)").withColumn("doc_id", F.col("doc_id").cast("long")).groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most"))
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    known = docs.select("doc_id").distinct().join(known.where("toxic = most"), "doc_id").withColumn("place", F.row_number().over(order))
-    known = reliable_checkpoint(known.where(F.col("place") <= max_docs).select("doc_id", F.col("toxic").cast("int").alias("toxic"), "place"))
+    known = reliable_checkpoint(docs.select("doc_id").distinct().join(known.where("toxic = most"), "doc_id"))
+    # Each task passes on its first max_docs ids of a label, so only a bounded number is numbered in one place.
+    first = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs) for label in (0, 1)]
+    known = first[0].unionByName(first[1]).withColumn("place", F.row_number().over(order))
+    known = reliable_checkpoint(known.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "place"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sample = texts.join(F.broadcast(known), "doc_id")  # ids of at most twice max_docs documents
 
