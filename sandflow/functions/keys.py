@@ -57,12 +57,22 @@ def epoch_micros_to_ntz(micros: Column | str) -> Column:
 def hour_of(ts: Column | str) -> Column:
     """A timestamp without time zone truncated to its hour, independent of the session zone."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    epoch = F.expr(_EPOCH_NTZ)
-    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", epoch, col), epoch)
+    into_hour = F.make_dt_interval(mins=F.minute(col), secs=F.extract(F.lit("SECOND"), col))
+    return col - into_hour
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """``end - start`` in seconds as a double; negative when ``end`` is earlier."""
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in microseconds, independent of the session zone; negative when ``end`` is earlier."""
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", s, e).cast("double") / F.lit(1e6)
+    return ((e - s).cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("long")
+
+
+def ntz_to_epoch_micros(ts: Column | str) -> Column:
+    """The inverse of ``epoch_micros_to_ntz``."""
+    return micros_between(F.expr(_EPOCH_NTZ), ts)
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in seconds as a double; negative when ``end`` is earlier."""
+    return micros_between(start, end).cast("double") / F.lit(1e6)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandflow.functions.keys import normalize_ptr_name
-from sandflow.operators.lookups import bounded_broadcast
+from sandflow.session import stored
 
 KEPT = "kept"
 LISTED = "listed_ips"
@@ -48,7 +48,7 @@ def listed_addresses(ips: DataFrame) -> DataFrame:
 
 def drop_listed_ips(flows: DataFrame, ips: DataFrame) -> DataFrame:
     """Flows whose source and destination both differ from every listed address."""
-    listed = bounded_broadcast(listed_addresses(ips))
+    listed = listed_addresses(ips)
     kept = flows.join(listed.withColumnRenamed("ip", "src_ip"), "src_ip", "left_anti")
     kept = kept.join(listed.withColumnRenamed("ip", "dst_ip"), "dst_ip", "left_anti")
     return kept.select(*flows.columns)
@@ -72,7 +72,7 @@ def removable_domains(ranking: DataFrame, keep_patterns: list[str]) -> DataFrame
 
 
 def _domain_set(removable: DataFrame) -> DataFrame:
-    return bounded_broadcast(removable.where("domain != ''").select(F.col("domain").alias("_dom")).distinct())
+    return removable.where("domain != ''").select(F.col("domain").alias("_dom")).distinct()
 
 
 def split_popular_dns(flows: DataFrame, removable: DataFrame) -> DataFrame:
@@ -100,13 +100,13 @@ def shared_ptr_names(flows: DataFrame, min_families: int = 2, compat: bool = Fal
 def split_shared_ptr(flows: DataFrame, min_families: int = 2, compat: bool = False) -> DataFrame:
     """All flows, names normalized, plus ``removed`` for PTR lookups of a shared name."""
     norm = flows.withColumn("dns_name", normalize_ptr_name("dns_name", compat))
-    shared = shared_ptr_names(norm, min_families, normalized=True)
+    shared = stored(shared_ptr_names(norm, min_families, normalized=True), "shared_ptr_names")
     return mark_shared(norm, shared).withColumnRenamed("_shared", "removed").select(*flows.columns, "removed")
 
 
 def mark_shared(norm: DataFrame, shared: DataFrame) -> DataFrame:
     key = F.when(F.col("dns_qtype") == PTR_QTYPE, F.col("dns_name"))
-    lookup = bounded_broadcast(shared.select(F.col("dns_name").alias("_ptr"))).withColumn("_hit", F.lit(True))
+    lookup = shared.select(F.col("dns_name").alias("_ptr"), F.lit(True).alias("_hit"))
     marked = norm.withColumn("_ptr", _null_safe_key(key)).join(lookup, "_ptr", "left")
     return marked.withColumn("_shared", F.coalesce(F.col("_hit"), F.lit(False))).drop("_ptr", "_hit")
 
@@ -154,7 +154,7 @@ def clean_flows(flows: DataFrame, ips: DataFrame, ranking: DataFrame | None, kee
     ``ranking`` and ``keep_patterns``.
     """
     columns = list(flows.columns)
-    listed = bounded_broadcast(listed_addresses(ips))
+    listed = listed_addresses(ips)
     if removable is None:
         removable = removable_domains(ranking, keep_patterns)
 
@@ -173,7 +173,8 @@ def clean_flows(flows: DataFrame, ips: DataFrame, ranking: DataFrame | None, kee
         .drop("_ls", "_ld", "_dom", "_pop")
     )
     survivors = marked.where(F.col("_stage").isNull())
-    shared = shared_ptr_names(survivors, min_families, normalized=True)
+    # Written first: the join then knows the true size of this short list, and nothing computes it again.
+    shared = stored(shared_ptr_names(survivors, min_families, normalized=True), "shared_ptr_names")
     fates = (
         mark_shared(marked, shared)
         .withColumn(
@@ -193,6 +194,14 @@ def clean_flows(flows: DataFrame, ips: DataFrame, ranking: DataFrame | None, kee
     return CleanResult(fates, removable, shared, columns)
 
 
+def cleaning_impact_by_sample(fates: DataFrame) -> DataFrame:
+    """Per sample: rows in, rows each filter removed, rows left, and whether cleaning emptied it."""
+    removed = [F.count_if(F.col("fate") == stage).alias(stage) for stage in (LISTED, POPULAR, SHARED_PTR)]
+    return fates.groupBy("family", "sample").agg(
+        F.count(F.lit(1)).alias("rows_in"), *removed, F.count_if(F.col("fate") == KEPT).alias("rows_out")
+    ).withColumn("emptied", F.col("rows_out") == 0)
+
+
 def cleaning_funnel(fates: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Rows in, removed and out per stage, from a table with a ``fate`` column."""
     by = by or []

@@ -17,41 +17,30 @@ from sandflow.schema import SAMPLE_KEY
 
 
 def row_order(columns: list[str]) -> Column:
-    """Order of rows within a group: smallest seq first.
+    """Order of a sample's rows: by ``seq``, then by the other columns as they stand, nulls last.
 
-    Rows sharing a seq should be exact copies; when they are not, their content breaks
-    the tie (end time with nulls last, counters, then a digest of the packet statistics),
-    so the kept row does not depend on partitioning or file order.
+    Rows that share a seq may differ. With every column in the order, the first row does not depend on
+    partitioning or file order. ``packet_stats`` comes last, so it is compared only when all else is equal.
     """
-    def nulls_last(c: str) -> list[Column]:
-        return [F.col(c).isNull(), F.col(c)]
-
+    rest = [c for c in columns if c not in (*SAMPLE_KEY, "seq", "packet_stats")]
     parts = [F.col("seq")]
-    for c in ("time_last", "bytes", "bytes_rev", "packets", "packets_rev", "tcp_flags", "tcp_flags_rev"):
-        if c in columns:
-            parts += nulls_last(c)
+    for c in rest:
+        parts += [F.col(c).isNull().alias(f"{c}_is_null"), F.col(c)]
     if "packet_stats" in columns:
-        stats = F.col("packet_stats")
-        parts += [
-            F.coalesce(F.size(stats), F.lit(-1)),
-            F.coalesce(F.aggregate(stats, F.lit(0).cast("long"), lambda acc, x: acc + F.coalesce(x["length"], F.lit(0))),
-                       F.lit(-1)),
-            F.coalesce(F.aggregate(stats, F.lit(0).cast("long"), lambda acc, x: acc + F.coalesce(x["flags"], F.lit(0))),
-                       F.lit(-1)),
-        ]
-    return F.struct(*[p.alias(f"_o{i}") for i, p in enumerate(parts)])
+        parts.append(F.col("packet_stats"))
+    return F.struct(*parts)
 
 
 def dedup_flows(flows: DataFrame, compat: bool = False) -> DataFrame:
-    """Keep the first row (smallest seq) of each repeated flow; applying it again changes nothing.
+    """Keep the first row (``row_order``) of each repeated flow; applying it again changes nothing.
 
     Protocol and times are ignored, and null names are equal to each other. With
     ``compat`` the pairs are concatenated as text without a separator, as the original
-    tool did, so ports (1, 234) and (12, 34) collide.
+    tool did, so ports (1, 234) and (12, 34) collide. Callers that need no packet
+    statistics drop that column first: the same rows stay, and far fewer bytes are shuffled.
     """
     key_cols = compat_conversation_key() if compat else conversation_key()
-    keyed = flows.select(*SAMPLE_KEY, *key_cols, "dns_name", F.struct(*flows.columns).alias("_row"),
-                         row_order(flows.columns).alias("_order"))
-    names = [c for c in keyed.columns if c not in ("_row", "_order")]
-    kept = keyed.groupBy(*names).agg(F.min_by("_row", "_order").alias("_row"))
-    return kept.select("_row.*")
+    keyed = flows.select(*SAMPLE_KEY, *key_cols, F.col("dns_name").alias("_name"),
+                         row_order(flows.columns).alias("_row"))
+    kept = keyed.groupBy(*keyed.columns[:-1]).agg(F.min("_row").alias("_row"))
+    return kept.select(*[F.col(c) if c in SAMPLE_KEY else F.col(f"_row.{c}").alias(c) for c in flows.columns])

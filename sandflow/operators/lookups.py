@@ -1,7 +1,9 @@
 """Lookup tables (display names, malware types, host aliases) and size-checked broadcasts.
 
 A lookup key that is listed more than once is treated as having no entry, so a
-conflicting table never duplicates rows of the data it is joined to.
+conflicting table never duplicates rows of the data it is joined to. Lookups are joined
+plainly: Spark broadcasts them when their files are below
+``spark.sql.autoBroadcastJoinThreshold`` and shuffles beyond it.
 """
 
 from __future__ import annotations
@@ -67,9 +69,7 @@ def validate_lookups(names: DataFrame, types: DataFrame, aliases: DataFrame) ->
 
 def canonical_family(flows: DataFrame, names: DataFrame, out: str = "display") -> DataFrame:
     """Add ``out``: the display name of the raw family label, or the label itself."""
-    lookup = bounded_broadcast(
-        single_entries(names, "family", "name").withColumnRenamed("name", "_display")
-    )
+    lookup = single_entries(names, "family", "name").withColumnRenamed("name", "_display")
     return flows.join(lookup, "family", "left").withColumn(
         out, F.coalesce(F.col("_display"), F.col("family"))
     ).drop("_display")
@@ -77,15 +77,13 @@ def canonical_family(flows: DataFrame, names: DataFrame, out: str = "display") -
 
 def with_family_type(df: DataFrame, types: DataFrame, name_col: str = "display") -> DataFrame:
     """Add ``type``: the category of a display name listed once, else null."""
-    lookup = bounded_broadcast(
-        single_entries(types, "name", "type").withColumnRenamed("name", name_col)
-    )
+    lookup = single_entries(types, "name", "type").withColumnRenamed("name", name_col)
     return df.join(lookup, name_col, "left")
 
 
 def alias_table(aliases: DataFrame) -> DataFrame:
-    """``(ip, alias)`` for addresses with exactly one alias, broadcast when small."""
-    return bounded_broadcast(single_entries(aliases, "ip", "alias"))
+    """``(ip, alias)`` for addresses with exactly one alias."""
+    return single_entries(aliases, "ip", "alias")
 
 
 def alias_hosts(df: DataFrame, aliases: DataFrame, column: str, out: str) -> DataFrame:

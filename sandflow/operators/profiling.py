@@ -147,3 +147,26 @@ def sample_profile(flows: DataFrame) -> DataFrame:
     return stats.join(infer_host_ip(flows).select(*K, "host_ip"), K, "left").select(
         *K, "flows", "dns_flows", "destinations", "first_seen", "last_seen", "total_bytes", "host_ip"
     )
+
+
+def family_indicators(cleaned: DataFrame, local_prefix: str = "10.127.1.") -> DataFrame:
+    """Remote addresses and looked-up names that only one family has, with their samples, flows and time span.
+
+    ``cleaned`` holds flows without background traffic. Reverse lookups name no infrastructure and give no name.
+    """
+    far = F.when(F.col("dst_ip").startswith(local_prefix), F.col("src_ip")).otherwise(F.col("dst_ip"))
+    name = F.when((F.col("dns_name") != "") & ~F.col("dns_qtype").eqNullSafe(12), F.col("dns_name"))
+    found = F.array(
+        F.struct(F.lit("ip").alias("kind"), F.when(~far.startswith(local_prefix), far).alias("indicator")),
+        F.struct(F.lit("name").alias("kind"), name.alias("indicator")))
+    # Counting per sample first keeps an indicator with very many flows small before it meets in one task.
+    per_sample = (
+        cleaned.select("family", "sample", "time_first", F.inline(found)).where(F.col("indicator").isNotNull())
+        .groupBy("kind", "indicator", "family", "sample")
+        .agg(F.count(F.lit(1)).alias("flows"), F.min("time_first").alias("first"), F.max("time_first").alias("last")))
+    return (
+        per_sample.groupBy("kind", "indicator")
+        .agg(F.min("family").alias("family"), F.max("family").alias("_other"), F.count(F.lit(1)).alias("samples"),
+             F.sum("flows").alias("flows"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+        .where(F.col("family") == F.col("_other"))
+        .select("family", "kind", "indicator", "samples", "flows", "first_seen", "last_seen"))

@@ -3,7 +3,10 @@ WITH d AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY family, sample, least(src_ip, dst_ip), greatest(src_ip, dst_ip),
                                  least(src_port, dst_port), greatest(src_port, dst_port), dns_name
-      ORDER BY seq, time_last IS NULL, time_last, bytes IS NULL, bytes, bytes_rev IS NULL, bytes_rev, packets IS NULL, packets, packets_rev IS NULL, packets_rev, tcp_flags IS NULL, tcp_flags, tcp_flags_rev IS NULL, tcp_flags_rev, coalesce(len(packet_stats), -1), coalesce(list_sum(list_transform(packet_stats, lambda x: coalesce(x.length, 0))), 0) * (CASE WHEN packet_stats IS NULL THEN 0 ELSE 1 END) + (CASE WHEN packet_stats IS NULL THEN -1 ELSE 0 END), coalesce(list_sum(list_transform(packet_stats, lambda x: coalesce(x.flags, 0))), 0) * (CASE WHEN packet_stats IS NULL THEN 0 ELSE 1 END) + (CASE WHEN packet_stats IS NULL THEN -1 ELSE 0 END)) AS rn
+      ORDER BY seq, src_ip, dst_ip, src_port, dst_port, protocol, time_first, time_last IS NULL, time_last,
+        dns_name IS NULL, dns_name, dns_qtype IS NULL, dns_qtype, bytes IS NULL, bytes, bytes_rev IS NULL, bytes_rev,
+        packets IS NULL, packets, packets_rev IS NULL, packets_rev, tcp_flags IS NULL, tcp_flags,
+        tcp_flags_rev IS NULL, tcp_flags_rev, packet_stats IS NOT NULL, packet_stats) AS rn
     FROM flow_records) WHERE rn = 1),
 o1 AS (SELECT *, src_ip || ':' || src_port || chr(10) || dst_ip || ':' || dst_port || '-' || protocol AS node,
               row_number() OVER (PARTITION BY family, sample ORDER BY seq) - 1 AS file_pos,

@@ -11,10 +11,10 @@ from sandflow.plans import inputs
 from sandflow.session import run_dir
 
 
-def build(spark: SparkSession, tables: str, compat: bool = False) -> CleanResult:
-    """The lazy cleaning plan over the tables in ``tables``."""
+def build(spark: SparkSession, tables: str, compat: bool = False, flows: DataFrame | None = None) -> CleanResult:
+    """The cleaning plan over ``flows`` (else the flow records) and the lists in ``tables``."""
     return cleaning.clean_flows(
-        inputs.flows(spark, tables),
+        inputs.flows(spark, tables) if flows is None else flows,
         inputs.table(spark, tables, "ip_blocklist"),
         inputs.table(spark, tables, "domain_ranking"),
         inputs.keep_patterns(spark, tables),
@@ -64,6 +64,11 @@ def cleaning_funnel_by_family(spark: SparkSession, tables: str) -> DataFrame:
     return build(spark, tables).funnel_by_family()
 
 
+def cleaning_impact_by_sample(spark: SparkSession, tables: str) -> DataFrame:
+    """What each filter removes from every sample, quiet samples included, and which samples it empties."""
+    return cleaning.cleaning_impact_by_sample(build(spark, tables, flows=inputs.all_flows(spark, tables)).fates)
+
+
 def removable_domains(spark: SparkSession, tables: str) -> DataFrame:
     return cleaning.removable_domains(inputs.table(spark, tables, "domain_ranking"), inputs.keep_patterns(spark, tables))
 

@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from sandflow.operators import components, graphs, reporting
 from sandflow.operators.dedup import dedup_flows
+from sandflow.operators.lookups import canonical_family
 from sandflow.plans import inputs
 from sandflow.plans.clean import cleaned_flows
 from sandflow.schema import SAMPLE_KEY
-from sandflow.session import run_dir
+from sandflow.session import run_dir, stored
 
 
-def ordered(spark: SparkSession, tables: str, flows: DataFrame | None = None) -> DataFrame:
-    flows = flows if flows is not None else inputs.flows(spark, tables)
-    return graphs.order_flows(dedup_flows(flows))
+def distinct_flows(flows: DataFrame) -> DataFrame:
+    """Deduplicated flows without their packet statistics, which no graph reads."""
+    return dedup_flows(flows.drop("packet_stats"))
+
+
+def ordered(spark: SparkSession, tables: str) -> DataFrame:
+    return graphs.order_flows(distinct_flows(inputs.flows(spark, tables)))
 
 
 def _aliases(spark: SparkSession, tables: str) -> DataFrame:
@@ -23,11 +28,11 @@ def _aliases(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def host_graph_nodes(spark: SparkSession, tables: str) -> DataFrame:
-    return graphs.host_graph(dedup_flows(inputs.flows(spark, tables)), _aliases(spark, tables)).nodes
+    return graphs.host_graph(distinct_flows(inputs.flows(spark, tables)), _aliases(spark, tables)).nodes
 
 
 def host_graph_edges(spark: SparkSession, tables: str) -> DataFrame:
-    return graphs.host_graph(dedup_flows(inputs.flows(spark, tables)), _aliases(spark, tables)).edges
+    return graphs.host_graph(distinct_flows(inputs.flows(spark, tables)), _aliases(spark, tables)).edges
 
 
 def host_flow_graph_nodes(spark: SparkSession, tables: str) -> DataFrame:
@@ -65,43 +70,43 @@ def flow_timeline(spark: SparkSession, tables: str) -> DataFrame:
 GRAPH_NAMES = ("host", "host_flow", "temporal")
 
 
-def write_sample_views(flows: DataFrame, aliases: DataFrame, out: str, timeline: bool = True) -> dict[str, str]:
-    """Write every sample's graph tables (and timeline) partitioned by family; return their paths.
+def write_sample_views(flows: DataFrame, aliases: DataFrame, out: str, timeline: bool = True) -> dict[str, DataFrame]:
+    """Write every sample's graph tables (and timeline) partitioned by family; return the written tables.
 
     The ordered, deduplicated flows are written once first, and every graph reads them
     from there, so deduplication and ranking run once for all views.
     """
     spark = flows.sparkSession
-    ordered = graphs.order_flows(dedup_flows(flows))
-    ordered.write.partitionBy("family").parquet(f"{out}/ordered_flows")
-    ordered_flows = spark.read.schema(ordered.schema).parquet(f"{out}/ordered_flows")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        # Rebalancing gives each family a few large files, not one from every task. The schema keeps labels text.
+        df.hint("rebalance", F.col("family")).write.partitionBy("family").parquet(f"{out}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out}/{name}").select(*df.columns)
+
+    ordered_flows = written(graphs.order_flows(distinct_flows(flows)), "ordered_flows")
     views = {
         "host": graphs.host_graph(ordered_flows, aliases),
         "host_flow": graphs.host_flow_graph(ordered_flows, aliases),
         "temporal": graphs.temporal_graph(ordered_flows, aliases),
     }
-    paths = {}
+    out_tables = {}
     for name, graph in views.items():
         for part, df in (("nodes", graph.nodes), ("edges", graph.edges)):
-            path = f"{out}/{name}_graph_{part}"
-            df.write.partitionBy("family").parquet(path)
-            paths[f"{name}_{part}"] = path
+            out_tables[f"{name}_{part}"] = written(df, f"{name}_graph_{part}")
     if timeline:
-        path = f"{out}/flow_timeline"
-        graphs.flow_timeline(ordered_flows, aliases).write.partitionBy("family").parquet(path)
-        paths["timeline"] = path
-    return paths
+        out_tables["timeline"] = written(graphs.flow_timeline(ordered_flows, aliases), "flow_timeline")
+    return out_tables
 
 
-def graph_sizes(spark: SparkSession, flows: DataFrame, paths: dict[str, str]) -> DataFrame:
+def graph_sizes(flows: DataFrame, views: dict[str, DataFrame]) -> DataFrame:
     """Nodes and edges per sample and graph, with zeros for empty graphs."""
     samples = flows.select(*SAMPLE_KEY).distinct().select(
         *SAMPLE_KEY, F.explode(F.array(*[F.lit(g) for g in GRAPH_NAMES])).alias("graph")
     )
     counts = None
     for name in GRAPH_NAMES:
-        n = spark.read.parquet(paths[f"{name}_nodes"]).groupBy(*SAMPLE_KEY).agg(F.count(F.lit(1)).alias("nodes"))
-        e = spark.read.parquet(paths[f"{name}_edges"]).groupBy(*SAMPLE_KEY).agg(F.count(F.lit(1)).alias("edges"))
+        n = views[f"{name}_nodes"].groupBy(*SAMPLE_KEY).agg(F.count(F.lit(1)).alias("nodes"))
+        e = views[f"{name}_edges"].groupBy(*SAMPLE_KEY).agg(F.count(F.lit(1)).alias("edges"))
         both = n.join(e, SAMPLE_KEY, "full").withColumn("graph", F.lit(name))
         counts = both if counts is None else counts.unionByName(both)
     return samples.join(counts, [*SAMPLE_KEY, "graph"], "left").select(
@@ -115,8 +120,8 @@ def graph_sizes(spark: SparkSession, flows: DataFrame, paths: dict[str, str]) ->
 def build_all_sample_graphs(spark: SparkSession, tables: str) -> DataFrame:
     """Write all three graph views of every sample, and report each graph's size per sample."""
     flows = inputs.flows(spark, tables)
-    paths = write_sample_views(flows, _aliases(spark, tables), run_dir(spark, "sample_graphs"), timeline=False)
-    return graph_sizes(spark, flows, paths)
+    views = write_sample_views(flows, _aliases(spark, tables), run_dir(spark, "sample_graphs"), timeline=False)
+    return graph_sizes(flows, views)
 
 
 def describe_dataset(spark: SparkSession, tables: str) -> DataFrame:
@@ -131,6 +136,23 @@ def describe_dataset(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{out}/family_table")
 
 
+def describe_named_sample(spark: SparkSession, tables: str, family: str | None = None,
+                          sample: str | None = None) -> DataFrame:
+    """Timeline of one sample, named by display family and sample name; its graphs are written beside it.
+
+    Without names, the smallest sample name of the dataset is described. Names that match nothing give no rows.
+    """
+    flows, names = inputs.flows(spark, tables), inputs.table(spark, tables, "family_names")
+    if sample is None:
+        smallest = flows.groupBy("sample").agg(F.min("family").alias("family")).orderBy("sample").limit(1)
+        for row in canonical_family(smallest, names).collect():
+            family, sample = row["display"], row["sample"]
+    chosen = reporting.named_sample(flows, names, family, sample)
+    return write_sample_views(chosen, _aliases(spark, tables), run_dir(spark, "named_sample"))["timeline"]
+
+
 def shared_infrastructure_components(spark: SparkSession, tables: str) -> DataFrame:
     """Clusters of cleaned samples connected through shared remote addresses or looked-up names."""
-    return components.shared_infrastructure_components(cleaned_flows(spark, tables))
+    return components.shared_infrastructure_components(stored(
+        cleaned_flows(spark, tables).select(*SAMPLE_KEY, "seq", "src_ip", "dst_ip", "dns_name", "dns_qtype"),
+        "cleaned_columns"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sandflow.functions.dns import decode_question
 from sandflow.operators import lookups, metering
 from sandflow.plans import inputs
-from sandflow.schema import FLOW_COLUMNS, METERED_FLOW_COLUMNS
+from sandflow.schema import METERED_FLOW_COLUMNS
 from sandflow.session import run_dir, ship_package
 from sandflow.sources import captures as _captures
 from sandflow.sources import flow_tree
@@ -27,6 +27,11 @@ def packet_flows(spark: SparkSession, tables: str) -> DataFrame:
     return metering.packet_flows(metered(spark, tables))
 
 
+def metering_hot_conversation(spark: SparkSession, tables: str) -> DataFrame:
+    """Flows of captures in which one conversation that never rests holds most packets."""
+    return metering.packet_flows(metering.meter_packets(inputs.table(spark, tables, "busy_packets")))
+
+
 def packet_sequences(spark: SparkSession, tables: str) -> DataFrame:
     return metering.packet_sequences(metered(spark, tables))
 
@@ -107,9 +112,6 @@ def header_column_names(spark: SparkSession, tables: str) -> DataFrame:
     return flow_tree.header_column_names(inputs.table(spark, tables, "flow_files"))
 
 
-__all__ = ["FLOW_COLUMNS"]
-
-
 def read_capture_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Decode every capture below ``root`` into the packet table, with a malformed-frame report.
 

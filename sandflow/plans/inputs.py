@@ -12,6 +12,11 @@ def flows(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "flow_records").select(*FLOW_COLUMNS)
 
 
+def all_flows(spark: SparkSession, tables: str) -> DataFrame:
+    """Flow records together with those of quiet samples, which are kept in a table of their own."""
+    return flows(spark, tables).unionByName(read_table(spark, tables, "quiet_records"), allowMissingColumns=True)
+
+
 def packets(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "capture_packets")
 

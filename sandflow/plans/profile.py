@@ -137,6 +137,17 @@ def remote_labels(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def flow_duration_histogram(spark: SparkSession, tables: str) -> DataFrame:
+    return reporting.flow_duration_histogram(inputs.flows(spark, tables))
+
+
+def family_indicators(spark: SparkSession, tables: str) -> DataFrame:
+    """The infrastructure that one family alone uses, once background traffic is removed."""
+    from sandflow.plans.clean import cleaned_flows
+
+    return profiling.family_indicators(cleaned_flows(spark, tables))
+
+
 def approx_family_cardinalities(spark: SparkSession, tables: str) -> DataFrame:
     return sketches.approx_family_cardinalities(inputs.flows(spark, tables))
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sandflow.functions.keys import ntz_to_epoch_micros
 from sandflow.operators import metering
 from sandflow.schema import PACKET_COLUMNS, PACKET_SCHEMA, SAMPLE_KEY
 from sandflow.sources.dataset import path_exists
@@ -85,8 +86,8 @@ def meter_step(packets: DataFrame, limit: DataFrame | None, inactive_s: int, act
         settled, waiting = packets, packets.limit(0)
     metered = metering.meter_packets(settled, inactive_s, active_s)
     flows = metering.packet_flows(metered).select(*FLOW_OUTPUT, *_conversation(metering.packet_flows(metered)))
-    flows = flows.withColumn("_t0", F.unix_micros(F.col("time_first").cast("timestamp")))
-    flows = flows.withColumn("_t1", F.unix_micros(F.col("time_last").cast("timestamp")))
+    flows = flows.withColumn("_t0", ntz_to_epoch_micros("time_first"))
+    flows = flows.withColumn("_t1", ntz_to_epoch_micros("time_last"))
     conv = [*SAMPLE_KEY, "_p", "_a", "_b"]
     last = flows.groupBy(*conv).agg(F.max_by("flow_id", F.struct("_t0", "flow_id")).alias("_last"))
     flows = flows.join(last, conv)

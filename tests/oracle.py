@@ -14,7 +14,7 @@ SQL_DIR = Path(__file__).resolve().parent.parent / "sandflow" / "plans"
 
 TABLES = [
     "flow_records", "flow_files", "capture_files", "capture_packets", "domain_ranking", "ip_blocklist",
-    "keep_patterns", "family_names", "family_types", "host_aliases",
+    "keep_patterns", "family_names", "family_types", "host_aliases", "quiet_records", "busy_packets",
 ]
 
 
