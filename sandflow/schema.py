@@ -113,22 +113,6 @@ HEADER_TYPE_TOKENS = {
     "flow_id": "uint64",
 }
 
-# Spark type of each header type token; unknown tokens read as text.
-TYPE_TOKEN_SPARK = {
-    "ipaddr": T.StringType(),
-    "string": T.StringType(),
-    "uint8": T.IntegerType(),
-    "uint16": T.IntegerType(),
-    "uint32": T.LongType(),
-    "uint64": T.LongType(),
-    "int8": T.IntegerType(),
-    "int16": T.IntegerType(),
-    "int32": T.IntegerType(),
-    "int64": T.LongType(),
-    "time": T.TimestampNTZType(),
-    "pstats": T.StringType(),
-}
-
 # Header column order of the newest flow-meter layout, used when writing flow files.
 WRITE_ORDER = [
     "src_ip", "dst_ip", "src_port", "dst_port", "protocol", "time_first", "time_last",
