@@ -1,13 +1,14 @@
-"""Benchmark passages inside documents, found by latent semantic retrieval and confirmed word by word.
+"""Benchmark items inside documents, found by an index of the items' words and confirmed word by word.
 
-Texts are cut into passages of ``PASSAGE`` words that overlap by half. A passage is a TF-IDF vector over hashed words;
-a randomised singular value decomposition of a sample of passages and of all benchmark items gives each word a place
-in a space of few dimensions. The products that the decomposition needs are sums over passages, computed by Spark tasks
-and added up. In that space every passage of every document is compared with the benchmark items by cosine.
+A document is contaminated if the longest common subsequence of an item's words and the words of some window of the
+document covers ``VERBATIM`` of the item, or ``PARAPHRASE`` of it together with the item's answer, which is its last
+sentence. Windows are passages of ``PASSAGE`` words that overlap by half, with as many words as the item has on either
+side, so a leak may be spread over twice the item's length wherever it stands.
 
-Candidates are confirmed on the words themselves. A document is contaminated if the longest common subsequence of an
-item's words and the document's words there covers ``VERBATIM`` of the item, or ``PARAPHRASE`` of it together with the
-item's answer, which is its last sentence.
+No such window is missed. A subsequence that covers ``PARAPHRASE`` of an item leaves out only so many of its words, so
+of any choice of more words than that, some must stand in the window. The index holds such a choice for every item, the
+words that fewest items share, and only windows with enough of them are compared with the item. How common words are
+decides how many windows that is, never what is found.
 
 Defined results: null, empty and blank texts and items match nothing. Items shorter than ``MIN_WORDS`` are skipped: a
 few words in a row are no leak. Rows that repeat an item or a document are compared like others.
@@ -16,6 +17,7 @@ few words in a row are no leak. Rows that repeat an item or a document are compa
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,19 +26,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sandflow.llm.batches import ranges, sliced, span_hashes, text_bytes, word_spans
-from sandflow.session import reliable_checkpoint, ship_package
+from sandflow.session import ship_package
 
-PASSAGE, BUCKETS, RANK = 32, 1 << 16, 96
-SLICE = 250_000  # bytes of text that a task holds as vectors at a time
-LATENT = 0.25  # weight of what words have in common, beside the words themselves
-CANDIDATE, VERBATIM, PARAPHRASE, MIN_WORDS = 0.45, 0.8, 0.6, 8
+PASSAGE = 32
+SLICE = 250_000  # bytes of text that a task looks up at a time
+VERBATIM, PARAPHRASE, MIN_WORDS = 0.8, 0.6, 8
+_INDEXED = 0.3  # share of the words that a match needs which must be among the indexed ones
+_HELD = 1 << 23  # places of indexed words that a task holds at a time, at most
+_ITEM = 40  # bits of a place below the item's number
 
 
 @dataclass(frozen=True)
-class LatentSpace:
-    """``words``: the place of every hashed word, scaled by its inverse document frequency, and a last line of zeros."""
+class ItemIndex:
+    """Items as word hashes, and for each indexed word the items ``of[first[k]:first[k + 1]]`` that it stands for."""
 
+    items: list[np.ndarray]
+    sizes: np.ndarray  # words of each item
+    needed: np.ndarray  # places of indexed words that a window with a match has at least
     words: np.ndarray
+    first: np.ndarray
+    of: np.ndarray
 
 
 def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,99 +54,62 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(data, starts, ends), first
 
 
-def _passages(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and end word of each passage, and its row."""
-    lengths = np.diff(first)
-    step = PASSAGE // 2
-    counts = np.where(lengths > 0, np.maximum(-(-(lengths - PASSAGE) // step), 0) + 1, 0)
-    rows = np.repeat(np.arange(len(lengths)), counts)
-    begins = first[:-1][rows] + ranges(counts) * step
-    return begins, np.minimum(begins + PASSAGE, first[1:][rows]), rows
-
-
-def _project(column: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple]:
-    """Vectors of length 1 for all passages, with their words, rows and places.
-
-    Passages overlap by half, so half passages are added up once and each passage is the sum of two.
-    """
-    words, first = _words(column)
-    begins, ends, rows = _passages(first)
-    if not len(begins):
-        return np.zeros((0, table.shape[1]), np.float32), words, rows, (begins, ends, first)
-    half = PASSAGE // 2
-    halves = -(-np.diff(first) // half)
-    at, stop = np.repeat(first[:-1], halves) + ranges(halves) * half, np.repeat(first[1:], halves)
-    buckets = np.append((words >> np.uint64(48)).astype(np.int64), BUCKETS)  # past a text's end comes the line of zeros
-    sums = table[buckets[at]]
-    for k in range(1, half):
-        sums += table[buckets[np.where(at + k < stop, at + k, len(words))]]
-    own = (np.cumsum(halves) - halves)[rows] + (begins - first[rows]) // half
-    vectors, both = sums[own], ends - begins > half
-    vectors[both] += sums[own[both] + 1]
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), words, rows, (begins, ends, first)
-
-
-def _added(texts: DataFrame, weights: np.ndarray | None, table: np.ndarray | None) -> np.ndarray:
-    """Add up over all passages of ``texts``: how many hold each word (no table), or A'(A table) for TF-IDF rows A."""
-    held = texts.sparkSession.sparkContext.broadcast((weights, table))  # of fixed size
-
-    def add(batches):
-        weights, table = held.value
-        total = np.zeros((BUCKETS, 1 if table is None else table.shape[1]), np.float32)
-        for batch in sliced(batches, "text", SLICE):
-            words, first = _words(batch["text"])
-            begins, ends, _ = _passages(first)
-            if not len(begins):
-                continue
-            sizes = ends - begins
-            buckets = (words >> np.uint64(48)).astype(np.int64)[np.repeat(begins, sizes) + ranges(sizes)]
-            if table is None:
-                own = np.unique(np.repeat(np.arange(len(begins)), sizes) * BUCKETS + buckets) % BUCKETS
-                total[:, 0] += np.bincount(own, minlength=BUCKETS)
-            else:
-                own = np.add.reduceat(table[buckets] * weights[buckets, None], np.cumsum(sizes) - sizes, axis=0)
-                order = np.argsort(buckets)
-                kinds, firsts = np.unique(buckets[order], return_index=True)
-                total[kinds] += np.add.reduceat(own[np.repeat(np.arange(len(sizes)), sizes)[order]], firsts, axis=0) * weights[kinds, None]
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["part"])
-
-    parts = texts.select("text").coalesce(8).mapInArrow(add, "part binary").toLocalIterator()  # eight parts of fixed size, one at a time
-    total = np.zeros((BUCKETS, 1 if table is None else table.shape[1]), np.float32)
-    for row in parts:
-        total += np.frombuffer(row.part, np.float32).reshape(total.shape)
-    held.destroy()  # all parts are here, and the driver would keep it
-    return total
-
-
-def _orthonormal(columns: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of the columns' span, from their small matrix of products, without large copies."""
-    products = sum(part.T @ part for part in (part.astype(float) for part in np.array_split(columns, 32)))
-    values, vectors = np.linalg.eigh(products)
-    kept = values > values[-1] * 1e-12
-    return columns @ np.where(kept, vectors / np.sqrt(np.where(kept, values, 1.0)), 0.0).astype(np.float32)
-
-
-def fit_latent_space(docs: DataFrame, benchmark: DataFrame, max_docs: int = 2_000) -> LatentSpace:
-    """Randomised SVD of the passages of ``max_docs`` documents, by hash of the text, and of all benchmark items."""
-    ship_package(docs.sparkSession)
-    text = F.col("text").cast("string").alias("text")
-    # The documents of smallest hash: their keys alone are sorted, then their texts are read.
-    chosen = docs.select(F.xxhash64("text").alias("key")).where(F.col("key").isNotNull()).distinct().orderBy("key").limit(max_docs)
-    sample = docs.select(text, F.xxhash64("text").alias("key")).join(F.broadcast(chosen), "key").dropDuplicates(["key"]).select("text")
-    texts = reliable_checkpoint(sample.unionByName(benchmark.select(text)).where("text is not null"))
-    seen = _added(texts, None, None)[:, 0]
-    weights = np.maximum(np.log((seen.sum() / PASSAGE + 2) / (seen + 1)), 0.01).astype(np.float32)
-    random = np.random.default_rng(1).standard_normal((BUCKETS, RANK), np.float32)
-    basis = _orthonormal(_added(texts, weights, random))
-    # The space's strongest directions are whole languages. A word's own random place keeps passages of one language
-    # apart, and gives words that the sample lacks a place at all.
-    basis /= np.maximum(np.linalg.norm(basis, axis=1, keepdims=True), 1e-9)
-    basis[seen == 0] = 0
-    basis *= LATENT
-    random /= np.float32(np.sqrt(RANK))
-    basis += random
-    basis *= weights[:, None]
-    return LatentSpace(np.pad(basis, ((0, 1), (0, 0))))
+def index_items(column: pa.Array) -> ItemIndex:
+    """The index of the given items; those shorter than ``MIN_WORDS`` have no indexed words."""
+    own, first = _words(column)
+    items, sizes = [own[a:b] for a, b in zip(first[:-1], first[1:])], np.diff(first)
+    matched = np.ceil(PARAPHRASE * sizes - 1e-9).astype(np.int64)
+    needed = np.maximum((_INDEXED * matched).astype(np.int64), 1)
+    _, which, shared = np.unique(own, return_inverse=True, return_counts=True)
+    pairs = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for i in np.flatnonzero(sizes >= MIN_WORDS):
+        # A match leaves out sizes - matched words at most, so needed of these are in it.
+        rarest = np.argsort(shared[which[first[i]:first[i + 1]]], kind="stable")[:sizes[i] - matched[i] + needed[i]]
+        kinds = np.unique(items[i][rarest])
+        pairs.append((kinds, np.full(len(kinds), i)))
+    words, of = (np.concatenate(x) for x in zip(*pairs))
+    order = np.argsort(words, kind="stable")
+    words, begins = np.unique(words[order], return_index=True)
+    return ItemIndex(items, sizes, needed, words, np.append(begins, len(of)), of[order])
+
+
+def windows(words: np.ndarray, first: np.ndarray, index: ItemIndex) -> Iterator[tuple[int, int, int, int]]:
+    """``(row, item, begin, end)`` of every window with enough indexed words of an item. Some may come twice."""
+    if not len(index.words) or not len(words):
+        return
+    step, widths = PASSAGE // 2, PASSAGE + 2 * index.sizes
+    widest = int(widths.max())
+    stride = max(4 * widest, _HELD // len(index.items))
+    for start in range(0, len(words), stride):
+        part = words[start:start + stride + widest]
+        kind = np.minimum(np.searchsorted(index.words, part), len(index.words) - 1)
+        at = np.flatnonzero(index.words[kind] == part)
+        kind, at = kind[at], at + start
+        counts = index.first[kind + 1] - index.first[kind]
+        item = index.of[np.repeat(index.first[kind], counts) + ranges(counts)]
+        # Places by item, with a gap between rows that no window spans.
+        row = np.searchsorted(first, at, "right") - 1
+        places = np.sort((item << _ITEM) + np.repeat(at + row * widest, counts))
+        item = places >> _ITEM
+        last = np.arange(len(places)) + index.needed[item] - 1
+        inside = last < len(places)
+        item, begin, end = item[inside], places[inside], places[last[inside]]
+        near = end - begin < widths[item]
+        item, begin, end = item[near], begin[near] - (item[near] << _ITEM), end[near] - (item[near] << _ITEM)
+        row = np.searchsorted(first[:-1] + np.arange(len(first) - 1) * widest, begin, "right") - 1
+        begin, end = (x - row * widest - first[row] for x in (begin, end))
+        # The passages whose windows hold all of these places.
+        lengths = np.diff(first)[row]
+        low = np.maximum(-((PASSAGE - 1 + index.sizes[item] - end) // step), 0)
+        high = np.minimum((begin + index.sizes[item]) // step, np.maximum(-((PASSAGE - lengths) // step), 0))
+        counts = np.maximum(high - low + 1, 0)
+        found = np.stack([np.repeat(row, counts), np.repeat(item, counts), np.repeat(low, counts) + ranges(counts)])
+        found = found[:, np.lexsort(found[::-1])]
+        row, item, passage = found[:, np.append(True, (np.diff(found) != 0).any(axis=0))[:found.shape[1]]]
+        middle = first[row] + passage * step
+        begins = np.maximum(first[row], middle - index.sizes[item])
+        ends = np.minimum(first[row + 1], middle + PASSAGE + index.sizes[item])
+        yield from zip(row.tolist(), item.tolist(), begins.tolist(), ends.tolist())
 
 
 def common_subsequence(item: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -164,62 +136,47 @@ def _answer(text: str) -> int:
     return len(re.split(r"(?<=[.!?])\s+|\n", text.strip())[-1].encode().split())
 
 
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None = None, block: int = 5_000) -> DataFrame:
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame, block: int = 5_000) -> DataFrame:
     """``(doc_id, item_id, coverage, answered)`` for every benchmark item found in a document.
 
-    ``coverage`` is the share of the item's words in the common subsequence. Items are taken in blocks of ``block``,
-    each broadcast on its own and compared with all passages.
+    ``coverage`` is the largest share of the item's words in a common subsequence. Items are taken in blocks of about
+    ``block``, each broadcast on its own and looked for in all documents.
     """
     ship_package(docs.sparkSession)
-    space = space or fit_latent_space(docs, benchmark)
     spark = docs.sparkSession
-    places = spark.sparkContext.broadcast(space.words)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("text is not null")
     blocks = max(1, -(-items.count() // block))
     found = None
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).toPandas()
-        part = docs.mapInArrow(_finder(spark, rows, space.words, places), "doc_id long, item_id long, coverage double, answered boolean")
+        part = docs.mapInArrow(_finder(spark, rows), "doc_id long, item_id long, coverage double, answered boolean")
         found = part if found is None else found.unionByName(part)
     return found.groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), F.max("answered").alias("answered"))
 
 
-def _finder(spark, rows, table, places):
-    """The task that compares all passages of its documents with some items."""
-    own, first = _words(pa.array(rows.text.tolist(), pa.string()))
-    # An item is looked for by its passages, like a document, so long items are found in part or whole.
-    vectors, _, of, _ = _project(pa.array(rows.text.tolist(), pa.string()), table) if len(rows) else (np.zeros((0, table.shape[1]), np.float32), None, np.zeros(0, int), None)
-    words = [own[a:b] for a, b in zip(first[:-1], first[1:])]
-    long_enough = np.array([len(w) >= MIN_WORDS for w in words], bool)
-    keep = long_enough[of] if len(of) else np.zeros(0, bool)
-    held = spark.sparkContext.broadcast((vectors[keep], of[keep], words, [_answer(t) for t in rows.text], rows.item_id.tolist()))
+def _finder(spark, rows):
+    """The task that looks for some items in its documents."""
+    index = index_items(pa.array(rows.text.tolist(), pa.string()))
+    held = spark.sparkContext.broadcast((index, [_answer(t) for t in rows.text], rows.item_id.tolist()))
 
     def find(batches):
-        vectors, of, items, answers, ids = held.value
-        listed = [item.tolist() for item in items]
+        index, answers, ids = held.value
+        listed = [item.tolist() for item in index.items]
         for batch in sliced(batches, "text", SLICE):
-            passages, words, rows, (begins, ends, first) = _project(batch["text"], places.value)
-            hits = set()
-            for at in range(0, len(passages), 4096):
-                flat = np.flatnonzero(passages[at:at + 4096] @ vectors.T >= CANDIDATE)
-                if len(flat):
-                    p, q = np.divmod(flat, len(vectors))
-                    hits.update(zip((p + at).tolist(), of[q].tolist()))
-            spelled = words.tolist()
+            words, first = _words(batch["text"])
             found, docs = {}, batch["doc_id"].to_pylist()
-            for p, i in hits:
-                row, item = rows[p], items[i]
-                if found.get((row, i), (0.0,))[0] == 1.0:
+            for row, i, a, b in windows(words, first, index):
+                item, (coverage, answered) = index.items[i], found.get((row, i), (0.0, False))
+                if coverage == 1.0:
                     continue
-                a, b = max(first[row], begins[p] - len(item)), min(first[row + 1], ends[p] + len(item))
-                near = set(spelled[a:b])
+                near = set(words[a:b].tolist())
                 if sum(w in near for w in listed[i]) < PARAPHRASE * len(item):  # more than these can't be in order
                     continue
                 used = common_subsequence(item, words[a:b])
-                answered = bool(used[-answers[i]:].mean() >= 0.8) if answers[i] else False
-                if used.mean() >= VERBATIM or (answered and used.mean() >= PARAPHRASE):
-                    found[row, i] = max(found.get((row, i), (0.0, False)), (float(used.mean()), answered))
+                whole = bool(used[-answers[i]:].mean() >= 0.8) if answers[i] else False
+                if used.mean() >= VERBATIM or (whole and used.mean() >= PARAPHRASE):
+                    found[row, i] = max(coverage, float(used.mean())), answered or whole
             keys = list(found)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([docs[r] for r, _ in keys], pa.int64()), pa.array([ids[i] for _, i in keys], pa.int64()),

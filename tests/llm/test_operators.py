@@ -169,6 +169,36 @@ def test_benchmark_items_are_found_whole_and_reworded(spark):
     assert {r.doc_id for r in contamination.without_benchmark(docs, benchmark).collect()} == {*range(20), 102, None}
 
 
+def test_short_and_reworded_benchmark_items_are_found_in_long_documents(spark):
+    rng, rows, items = random.Random(10), [], []
+    for i in range(300):
+        size = 8 + i % 17
+        question, answer = sentence(rng, size - 2).split(), sentence(rng, 2)
+        items.append((i, f"{' '.join(question)}. {answer}"))
+        if i % 2:  # three fifths of the words stay, the answer among them
+            for k in rng.sample(range(size - 2), size * 2 // 5):
+                question[k] = "other"
+        rows.append((i, f"{sentence(rng, rng.randint(0, 90))} {' '.join(question)}. {answer} {sentence(rng, 90)}"))
+    docs, benchmark = spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contamination.contaminated_documents(docs, benchmark, block=100).collect()}
+    assert {(i, i) for i in range(300)} - found == set()
+
+
+def test_index_misses_no_window_that_matches():
+    rng = random.Random(11)
+    column = pa.array([sentence(rng, rng.randint(1, 25), "ab") for _ in range(40)] + [""])
+    texts = pa.array([sentence(rng, n, "ab") for n in (0, 1, 9, 31, 32, 33, 48, 49, 200)] + [None, "a " + column[3].as_py()])
+    index, (words, first) = contamination.index_items(column), contamination._words(texts)
+    expected = set()
+    for row in range(len(texts)):
+        for i, item in enumerate(index.items):
+            for at in range(first[row], max(first[row + 1] - 16, first[row] + 1), 16):
+                a, b = max(first[row], at - len(item)), min(first[row + 1], at + 32 + len(item))
+                if len(item) >= contamination.MIN_WORDS and contamination.common_subsequence(item, words[a:b]).mean() >= contamination.PARAPHRASE:
+                    expected.add((row, i, a, b))
+    assert expected and expected <= set(contamination.windows(words, first, index))
+
+
 def test_loser_tree_merges_runs_in_order():
     rng = random.Random(9)
     for n in (0, 1, 2, 3, 7, 16):
