@@ -4,8 +4,9 @@ A text is written with a marker for every space and one in front. Of all ways to
 vocabulary, the one with the highest sum of log scores is taken (Viterbi). Pieces are found in a double-array trie
 over bytes. A character that no piece covers is written as its UTF-8 bytes, each a piece of its own.
 
-Pieces never reach over the beginning of a marked word, so the best segmentation of a text is that of its words
-one after another. Each distinct word of a batch is cut once, all of them side by side in arrays.
+Pieces never reach from a word over the space after it, so the best segmentation of a text is that of its words one
+after another, each with all spaces before it. Each distinct word of a batch is cut once, all of them side by side in
+arrays. Models with pieces that do reach over are refused.
 
 Models that hold merge ranks for scores get the log scores of a rank-frequency law instead. Of segmentations with
 equal scores the one with the longer last piece wins. A marker character that stands in the text itself is written
@@ -41,6 +42,8 @@ class Vocabulary:
     check: np.ndarray
     ids: np.ndarray  # id of the piece that ends in a state, or -1
     longest: int
+    run: int  # markers in the piece that writes a long run of them best
+    long_run: int  # a best segmentation of more markers than these has that piece
 
 
 def double_array(pieces: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,55 +102,77 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     own = scores[~special]
     if np.array_equal(own, np.round(own)):  # ranks, not logarithms
         scores = -np.log(np.maximum(-scores, 0) + 3.0) - np.log(np.log(n))
-    # A marker inside a piece would join words: such pieces (runs of spaces) are spelled by single markers.
-    usable = {t.encode(): i for i, t in enumerate(texts) if not special[i] and MARKER not in t.encode()[1:]}
+    usable = {t.encode(): i for i, t in enumerate(texts) if not special[i]}
+    if any(MARKER in piece.removeprefix(MARKER * _markers(piece)) for piece in usable):
+        raise ValueError("the model has pieces that reach from one word into the next")
+    # Of any n whole numbers some add up to a multiple of n. So if there are as many other pieces as the best one has
+    # markers, some of them can be replaced by best ones, and fewer others than that are needed.
+    runs = {_markers(piece): scores[i] for piece, i in usable.items() if piece == MARKER * _markers(piece)}
+    run = max(runs, key=lambda n: (runs[n] / n, n), default=1)
+    long_run = run * max(map(_markers, usable), default=1)
     base, check, ids = double_array(usable)
     meaning = [b"" if special[i] else t.encode().replace(MARKER, b" ") for i, t in enumerate(texts)]
     for byte, i in enumerate(byte_ids):
         meaning[i] = bytes([byte])
-    return Vocabulary(meaning, scores, byte_ids, base, check, ids, max(map(len, usable), default=1))
+    return Vocabulary(meaning, scores, byte_ids, base, check, ids, max(map(len, usable), default=1), run, max(long_run, 1))
 
 
-def best_pieces(words: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of the best segmentation of many words (bytes end to end), and the number of ids before each word and the end."""
+def _markers(piece: bytes) -> int:
+    """Number of markers that the piece begins with."""
+    n = 0
+    while piece.startswith(MARKER, n * len(MARKER)):
+        n += 1
+    return n
+
+
+def best_pieces(words: np.ndarray, offsets: np.ndarray, markers: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the best segmentation of many words (bytes end to end), and the number of ids before each word and the end.
+
+    Each word begins with ``markers`` markers; those after them are characters of the text, which no piece stands for.
+    """
     v, n, lengths = vocabulary, len(words), np.diff(offsets)
     spelled = v.scores.min() - _BYTE_PENALTY
     # by[k]: id of the piece of k + 1 bytes that begins at each byte
     room = np.repeat(offsets[1:], lengths) - np.arange(n)
-    inner = np.ones(n, bool)  # a marker inside a word is a character of the text, which no piece stands for
-    inner[offsets[:-1][lengths > 0]] = False
-    inner[:-2] &= (words[:-2] == MARKER[0]) & (words[1:-1] == MARKER[1]) & (words[2:] == MARKER[2])
-    inner[-2:] = False
-    by, state, alive = [], np.zeros(n, np.int64), np.flatnonzero(~inner)
+    own = np.zeros(n, bool)
+    own[:-2] = (words[:-2] == MARKER[0]) & (words[1:-1] == MARKER[1]) & (words[2:] == MARKER[2])
+    own[np.repeat(offsets[:-1], markers) + len(MARKER) * ranges(markers)] = False
+    shown = np.where(own, np.uint8(255), words)  # a byte that no piece has
+    by, state, alive = [], np.zeros(n, np.int64), np.arange(n)
     for k in range(min(v.longest, int(lengths.max(initial=0)))):
         alive = alive[room[alive] > k]
-        place = v.base[state[alive]].astype(np.int64) + words[alive + k]
+        place = v.base[state[alive]].astype(np.int64) + shown[alive + k]
         good = (v.check[np.minimum(place, len(v.check) - 1)] == state[alive]) & (v.base[state[alive]] > 0)
         alive = alive[good]
         if not len(alive):
             break
         state[alive] = place[good]
         piece = v.ids[state[alive]]
-        by.append((alive[piece >= 0], piece[piece >= 0]))
-    pieces = np.full((len(by) + 1, n), -1, np.int32)
-    for k, (at, piece) in enumerate(by):
-        pieces[k, at] = piece
+        if (piece >= 0).any():
+            by.append((k, alive[piece >= 0], piece[piece >= 0]))
+    pieces = np.full((len(by), n), -1, np.int32)
+    for line, (_, at, piece) in zip(pieces, by):
+        line[at] = piece
+    reach = [k for k, _, _ in by]
     # Word by word in columns: step j settles the best way to write the first j bytes of every word that is so long.
     order = np.argsort(-lengths, kind="stable")
     begins, sizes = offsets[:-1][order], lengths[order]
-    best = np.full((int(lengths.max(initial=0)) + 1, len(order)), -np.inf)
+    held = max(reach, default=0) + 2  # steps that a piece can reach back over, and the present one
+    best = np.full((held, len(order)), -np.inf)
     last, length = np.full(n, -1, np.int32), np.ones(n, np.int32)  # piece that ends at each byte, and its length
     best[0] = 0.0
-    for j in range(1, len(best)):
+    for j in range(1, int(lengths.max(initial=0)) + 1):
         live = int(np.searchsorted(-sizes, -j, "right"))
         end = begins[:live] + j - 1
-        top, kind, size = best[j - 1, :live] + spelled, v.byte_ids[words[end]], np.ones(live, np.int32)
-        for k in range(min(j, len(by))):
-            piece = pieces[k, end - k]
-            score = np.where(piece >= 0, best[j - 1 - k, :live] + v.scores[piece], -np.inf)
+        top, kind, size = best[(j - 1) % held, :live] + spelled, v.byte_ids[words[end]], np.ones(live, np.int32)
+        for k, line in zip(reach, pieces):
+            if k >= j:
+                break
+            piece = line[end - k]
+            score = np.where(piece >= 0, best[(j - 1 - k) % held, :live] + v.scores[piece], -np.inf)
             better = score >= top
             top, kind, size = np.where(better, score, top), np.where(better, piece, kind), np.where(better, k + 1, size)
-        best[j, :live], last[end], length[end] = top, kind, size
+        best[j % held, :live], last[end], length[end] = top, kind, size
     # Back from each word's end, marking the bytes at which chosen pieces end.
     chosen, at, floor = np.zeros(n, bool), offsets[1:][lengths > 0] - 1, offsets[:-1][lengths > 0]
     while len(at):
@@ -162,10 +187,18 @@ def encode_batch(column: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray,
     data, offsets = text_bytes(column)
     if not len(data):
         return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
-    # Words begin at a row's beginning and at every space; a first word gets its marker without having a space.
-    begin = data == 32
+    # Words begin at a row's beginning and at every first space; a first word gets one marker without having a space.
+    space = data == 32
     heads = offsets[:-1][np.diff(offsets) > 0]
-    starts = np.union1d(np.flatnonzero(begin), heads)
+    begin = space.copy()
+    begin[1:] &= ~space[:-1]
+    begin[heads] = True
+    starts = np.flatnonzero(begin)
+    runs = _spaces(space, starts, np.append(starts[1:], len(data))) + np.isin(starts, heads)
+    if (runs > vocabulary.long_run).any():  # the piece that is sure to be in a long run is cut off in front
+        cuts = np.maximum(-((vocabulary.long_run - runs) // vocabulary.run), 0)
+        more = np.repeat(starts - np.isin(starts, heads), cuts) + (ranges(cuts) + 1) * vocabulary.run
+        starts = np.union1d(starts, more)
     ends = np.append(starts[1:], len(data))
     bare = np.zeros(len(starts), bool)
     bare[np.searchsorted(starts, heads)] = True
@@ -178,17 +211,23 @@ def encode_batch(column: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray,
 
 
 def _encode_words(data, starts, ends, bare, vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Write each word with its marker, spell marker characters of the text, and find the best pieces."""
-    spaced = ~bare
-    lengths = ends - starts + 2 + bare  # three bytes for the marker in place of a space, or in front
-    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    """Write each word with a marker for every space, and find the best pieces."""
+    spaces = _spaces(data == 32, starts, ends)
+    markers, rest = spaces + bare, ends - starts - spaces
+    offsets = np.concatenate([[0], np.cumsum(len(MARKER) * markers + rest)])
     words = np.empty(offsets[-1], np.uint8)
-    for k in range(3):
-        words[offsets[:-1] + k] = MARKER[k]
-    rest = ends - starts - spaced
+    at = np.repeat(offsets[:-1], markers) + len(MARKER) * ranges(markers)
+    for k in range(len(MARKER)):
+        words[at + k] = MARKER[k]
     places = ranges(rest)
-    words[np.repeat(offsets[:-1] + 3, rest) + places] = data[np.repeat(starts + spaced, rest) + places]
-    return best_pieces(words, offsets, vocabulary)
+    words[np.repeat(offsets[1:] - rest, rest) + places] = data[np.repeat(starts + spaces, rest) + places]
+    return best_pieces(words, offsets, markers, vocabulary)
+
+
+def _spaces(space: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Number of spaces in each word; all of them stand at its beginning."""
+    before = np.concatenate([[0], np.cumsum(space)])
+    return before[ends] - before[starts]
 
 
 def decode_ids(ids: np.ndarray, rows: np.ndarray, vocabulary: Vocabulary) -> pa.Array:

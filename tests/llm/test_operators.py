@@ -252,13 +252,19 @@ def test_pieces_are_the_best_and_decode_exactly(spark):
     texts = ["The cats sat.", "", "  two  spaces ", "▁ marker ▁", "日本 héllo\n\tZ", "A" * 300, "\U0001F600"]
     ids, rows = pieces.encode_batch(pa.array(texts), vocabulary)
     assert pieces.decode_ids(ids.astype(np.int64), rows, vocabulary).to_pylist() == texts
-    usable = {p.replace(b" ", pieces.MARKER): i for i, p in enumerate(vocabulary.pieces) if p and i not in set(vocabulary.byte_ids.tolist()) and b" " not in p[1:]}
-    word = "▁".encode() + b"unbelievably"
-    best = [0.0] + [-np.inf] * len(word)
-    for end in range(1, len(word) + 1):
-        best[end] = max(best[start] + vocabulary.scores[usable[word[start:end]]] for start in range(end) if word[start:end] in usable and best[start] > -np.inf) if any(
-            word[start:end] in usable and best[start] > -np.inf for start in range(end)) else -np.inf
-    found, _ = pieces.encode_batch(pa.array(["unbelievably"]), vocabulary)
-    assert np.isclose(vocabulary.scores[found].sum(), best[-1])
+    usable = {p.replace(b" ", pieces.MARKER): i for i, p in enumerate(vocabulary.pieces) if p and i not in set(vocabulary.byte_ids.tolist())}
+    longest = max(map(len, usable))
+    spaced = ["unbelievably", " " * 8, "if x:" + " " * 8 + "return  x ", "  name" + " " * 21 + "size", " " * 700 + "far", "a" + " " * 273 + "b" + " " * 256, " "]
+    ids, rows = pieces.encode_batch(pa.array(spaced), vocabulary)
+    assert pieces.decode_ids(ids.astype(np.int64), rows, vocabulary).to_pylist() == spaced
+    for text, begin, end in zip(spaced, rows[:-1], rows[1:]):
+        word = f" {text}".encode().replace(b" ", pieces.MARKER)
+        best = [0.0]
+        for stop in range(1, len(word) + 1):
+            best.append(max((best[start] + vocabulary.scores[usable[word[start:stop]]] for start in range(max(0, stop - longest), stop) if word[start:stop] in usable), default=-np.inf))
+        assert np.isclose(vocabulary.scores[ids[begin:end]].sum(), best[-1])
+    marked = ["▁▁", " ▁ ▁▁a", "  ▁"]  # characters of the text that look like the marker
+    ids, rows = pieces.encode_batch(pa.array(marked), vocabulary)
+    assert pieces.decode_ids(ids.astype(np.int64), rows, vocabulary).to_pylist() == marked
     odd = pieces.decode(pieces.encode(odd_docs(spark), file), file).collect()
     assert all(r.decoded == r.text for r in odd)
