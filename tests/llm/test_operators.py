@@ -184,6 +184,18 @@ def test_short_and_reworded_benchmark_items_are_found_in_long_documents(spark):
     assert {(i, i) for i in range(300)} - found == set()
 
 
+def test_benchmark_items_found_do_not_depend_on_other_documents(spark):
+    rng = random.Random(12)
+    items = [(i, sentence(rng, 8 + i % 3)) for i in range(300)]
+    rows = [(i, f"{sentence(rng, 40)} {text} {sentence(rng, 40)}") for i, text in items]
+    others = [(1000 + i, sentence(rng, 60, "abcd")) for i in range(600)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    alone, among = (
+        {tuple(r) for r in contamination.contaminated_documents(spark.createDataFrame(docs, DOCS), benchmark).where("doc_id < 1000").collect()}
+        for docs in (rows, rows + others))
+    assert alone == among
+
+
 def test_index_misses_no_window_that_matches():
     rng = random.Random(11)
     column = pa.array([sentence(rng, rng.randint(1, 25), "ab") for _ in range(40)] + [""])
