@@ -10,12 +10,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sandflow.llm.alignment import align_tokenizers
 from sandflow.llm.archives import archive_folder, capture_histories, write_archives
 from sandflow.llm.contamination import contaminated_documents
 from sandflow.llm.language import identify_languages, train_language_model
 from sandflow.llm.lines import dedup_lines
 from sandflow.llm.near_duplicates import near_duplicates
 from sandflow.llm.pieces import decode, encode
+from sandflow.llm.secret_scan import find_secrets, span_list
 from sandflow.llm.token_files import read_token_files, token_folder, write_token_files
 from sandflow.llm.toxicity import score_toxicity, train_toxicity
 from sandflow.llm.url_rules import judge_urls
@@ -105,3 +107,22 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents hold which benchmark items, how much of them, and with the answer?"""
     return contaminated_documents(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables: str, a_file: str | None = None, b_file: str | None = None) -> DataFrame:
+    """How do the tokens of two tokenizers fit together in each document, and how usual are its pairs of tokens?
+
+    The files default to ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    a_file = a_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    b_file = b_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return align_tokenizers(_table(spark, tables, "documents"), a_file, b_file)
+
+
+def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Which passwords, keys and random tokens stand in each document, and where?"""
+    found = find_secrets(_table(spark, tables, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(span_list(known), 256).alias("base_sha256"),
+                        span_list(F.col("secrets")).alias("spans"))
