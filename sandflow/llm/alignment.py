@@ -150,17 +150,21 @@ def documents_of(dense: np.ndarray, docs: list[bytes]) -> Iterator[tuple[np.ndar
         yield np.array([row]), np.array([len(held)]), held
 
 
-def _postings(container: int, found: list[Aligned], n_b: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The bitmaps of one container: plane 0 says which documents link a pair, plane k holds digit k - 1 of the further links."""
-    n_docs = sum(len(f.n_a) for f in found)
-    before = np.cumsum([0, *(len(f.n_a) for f in found)])
-    links = np.sort(np.concatenate([(f.link_a * n_b + f.link_b) * n_docs + f.link_doc + start for f, start in zip(found, before)]))
-    first = np.flatnonzero(np.diff(links, prepend=-1))
-    further = np.diff(first, append=len(links)) - 1
-    pair, doc = np.divmod(links[first], n_docs)
+def _postings(container: int, n_docs: int, links: list[np.ndarray], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The bitmaps of one container: plane 0 says which documents link a pair, plane k holds digit k - 1 of the further links.
+
+    Each link is one number: its pair's times ``CONTAINER_DOCS``, plus its document's. The list is emptied.
+    """
+    held = np.concatenate(links)
+    links.clear()
+    held.sort()
+    first = np.flatnonzero(np.diff(held, prepend=-1))
+    further = np.diff(first, append=len(held)) - 1
+    pair, doc = np.divmod(held[first], CONTAINER_DOCS)
+    del held, first
     for plane in range(1 + int(further.max(initial=0)).bit_length()):
-        held = further >> (plane - 1) & 1 == 1 if plane else slice(None)
-        for pairs, dense, docs in bitmaps(pair[held], doc[held], n_docs):
+        chosen = further >> (plane - 1) & 1 == 1 if plane else slice(None)
+        for pairs, dense, docs in bitmaps(pair[chosen], doc[chosen], n_docs):
             if len(pairs):
                 own = {"container": container, "plane": plane, "dense": dense}
                 columns = {k: pa.repeat(pa.scalar(v, schema.field(k).type), len(pairs)) for k, v in own.items()} | {"pair": pa.array(pairs), "docs": docs}
@@ -182,23 +186,23 @@ def token_index(docs: DataFrame, a_file: str, b_file: str) -> tuple[DataFrame, i
     def index(batches):
         tokenizers = _Tokenizers(*held.value)
         n_b = len(tokenizers.bytes[1])
-        container, found, n_docs, size = TaskContext.get().partitionId() << 32, [], 0, 0
+        container, links, n_docs, size = TaskContext.get().partitionId() << 32, [], 0, 0
         for batch in sliced(batches, "text"):
             for start in range(0, batch.num_rows, CONTAINER_DOCS):
                 part = batch.slice(start, CONTAINER_DOCS)
-                if found and (n_docs + part.num_rows > CONTAINER_DOCS or size >= CONTAINER_BYTES):
-                    yield from _postings(container, found, n_b, schema)
-                    container, found, n_docs, size = container + 1, [], 0, 0
+                if links and (n_docs + part.num_rows > CONTAINER_DOCS or size >= CONTAINER_BYTES):
+                    yield from _postings(container, n_docs, links, schema)
+                    container, n_docs, size = container + 1, 0, 0
                 texts = part["text"].to_pylist()
                 own = align(tokenizers, texts)
                 hashes = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in own.groups]
                 columns = [pa.repeat(pa.scalar(container, pa.int64()), len(texts)), pa.array(np.arange(n_docs, n_docs + len(texts)), pa.int32()), part["doc_id"],
                            *(pa.array(n, pa.int64()) for n in own[:4]), pa.array(hashes), *(pa.nulls(len(texts), f.type) for f in list(schema)[8:])]
                 yield pa.RecordBatch.from_arrays(columns, schema=schema)
-                found.append(own._replace(groups=[]))
+                links.append((own.link_a * n_b + own.link_b) * CONTAINER_DOCS + own.link_doc + n_docs)
                 n_docs, size = n_docs + len(texts), size + sum(map(len, filter(None, texts)))
-        if found:
-            yield from _postings(container, found, n_b, schema)
+        if links:
+            yield from _postings(container, n_docs, links, schema)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return stored(rows.mapInArrow(index, INDEX), "token_alignment"), len(_Tokenizers(*held.value).bytes[1])
