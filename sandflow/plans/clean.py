@@ -9,6 +9,7 @@ from sandflow.operators import cleaning
 from sandflow.operators.cleaning import CleanResult
 from sandflow.plans import inputs
 from sandflow.session import run_dir
+from sandflow.sources.dataset import CSV_OPTIONS
 
 
 def build(spark: SparkSession, tables: str, compat: bool = False, flows: DataFrame | None = None) -> CleanResult:
@@ -33,8 +34,8 @@ def write_clean_result(result: CleanResult, out: str) -> CleanResult:
     spark = result.fates.sparkSession
     result.fates.write.mode("errorifexists").partitionBy("fate").parquet(f"{out}/fates")
     written = result.with_fates(spark.read.parquet(f"{out}/fates"))
-    result.removable.write.mode("errorifexists").csv(f"{out}/removable_domains", header=True)
-    written.removed_dns.write.mode("errorifexists").csv(f"{out}/removed_dns", header=True)
+    result.removable.write.mode("errorifexists").options(**CSV_OPTIONS).csv(f"{out}/removable_domains")
+    written.removed_dns.write.mode("errorifexists").options(**CSV_OPTIONS).csv(f"{out}/removed_dns")
     written.removed_ptr.write.mode("errorifexists").parquet(f"{out}/removed_ptr")
     written.funnel().write.mode("errorifexists").json(f"{out}/funnel")
     return written

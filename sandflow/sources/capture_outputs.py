@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sandflow.operators.lookups import bounded_broadcast
 from sandflow.schema import METERED_FLOW_COLUMNS, METERED_FLOW_SCHEMA, SAMPLE_KEY
 from sandflow.session import ship_package
-from sandflow.sources.flow_tree import filesystem_for
+from sandflow.sources.files import filesystem_for, qualified
 
 MARKER_SCHEMA = "family string, sample string, rows long, run string"
 
@@ -92,7 +92,7 @@ def write_capture_outputs(flows: DataFrame, captures: DataFrame, root: str) -> D
     rows = captures.select(*SAMPLE_KEY).distinct().join(flows.select(*METERED_FLOW_COLUMNS), SAMPLE_KEY, "left")
     ordered = rows.repartition(*SAMPLE_KEY).sortWithinPartitions(*SAMPLE_KEY, "flow_id")
     ship_package(flows.sparkSession)
-    return ordered.select(*METERED_FLOW_COLUMNS).mapInArrow(_writer(root.rstrip("/"), run), MARKER_SCHEMA)
+    return ordered.select(*METERED_FLOW_COLUMNS).mapInArrow(_writer(qualified(flows.sparkSession, root), run), MARKER_SCHEMA)
 
 
 def completed_captures(spark: SparkSession, root: str) -> DataFrame:
