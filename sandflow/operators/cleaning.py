@@ -75,10 +75,20 @@ def _domain_set(removable: DataFrame) -> DataFrame:
     return removable.where("domain != ''").select(F.col("domain").alias("_dom")).distinct()
 
 
+def looked_up_domains(flows: DataFrame, removable: DataFrame) -> DataFrame:
+    """The removable domains that some flow looks up, written as a table of their own.
+
+    Of the flows only the distinct names meet the ranking, which may be too long to broadcast. The flows themselves are
+    then joined with this much shorter list, whose true size Spark knows.
+    """
+    names = flows.where("dns_name != ''").select(F.col("dns_name").alias("_dom")).distinct()
+    return stored(names.join(_domain_set(removable), "_dom", "left_semi"), "looked_up_domains")
+
+
 def split_popular_dns(flows: DataFrame, removable: DataFrame) -> DataFrame:
     """All flows plus ``removed``: true when the name equals a removable domain exactly."""
     marked = flows.withColumn("_dom", _null_safe_key(F.col("dns_name"))).join(
-        _domain_set(removable).withColumn("_hit", F.lit(True)), "_dom", "left"
+        looked_up_domains(flows, removable).withColumn("_hit", F.lit(True)), "_dom", "left"
     )
     return marked.select(*flows.columns, F.coalesce(F.col("_hit"), F.lit(False)).alias("removed"))
 
@@ -162,7 +172,7 @@ def clean_flows(flows: DataFrame, ips: DataFrame, ranking: DataFrame | None, kee
         flows.join(listed.select(F.col("ip").alias("src_ip"), F.lit(True).alias("_ls")), "src_ip", "left")
         .join(listed.select(F.col("ip").alias("dst_ip"), F.lit(True).alias("_ld")), "dst_ip", "left")
         .withColumn("_dom", _null_safe_key(F.col("dns_name")))
-        .join(_domain_set(removable).withColumn("_pop", F.lit(True)), "_dom", "left")
+        .join(looked_up_domains(flows, removable).withColumn("_pop", F.lit(True)), "_dom", "left")
         .withColumn(
             "_stage",
             F.when(F.col("_ls") | F.col("_ld"), F.lit(LISTED))

@@ -6,9 +6,10 @@ All of these are partial-then-final aggregations, so a hot sample or a hot desti
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sandflow.functions.keys import epoch_micros_to_ntz, normalize_ptr_name, ntz_to_epoch_micros
 from sandflow.schema import SAMPLE_KEY
 
 K = SAMPLE_KEY
@@ -149,12 +150,17 @@ def sample_profile(flows: DataFrame) -> DataFrame:
     )
 
 
+def far_end(local_prefix: str = "10.127.1.") -> Column:
+    """A flow's remote address: its source when the destination is a local host."""
+    return F.when(F.col("dst_ip").startswith(local_prefix), F.col("src_ip")).otherwise(F.col("dst_ip"))
+
+
 def family_indicators(cleaned: DataFrame, local_prefix: str = "10.127.1.") -> DataFrame:
     """Remote addresses and looked-up names that only one family has, with their samples, flows and time span.
 
     ``cleaned`` holds flows without background traffic. Reverse lookups name no infrastructure and give no name.
     """
-    far = F.when(F.col("dst_ip").startswith(local_prefix), F.col("src_ip")).otherwise(F.col("dst_ip"))
+    far = far_end(local_prefix)
     name = F.when((F.col("dns_name") != "") & ~F.col("dns_qtype").eqNullSafe(12), F.col("dns_name"))
     found = F.array(
         F.struct(F.lit("ip").alias("kind"), F.when(~far.startswith(local_prefix), far).alias("indicator")),
@@ -170,3 +176,47 @@ def family_indicators(cleaned: DataFrame, local_prefix: str = "10.127.1.") -> Da
              F.sum("flows").alias("flows"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
         .where(F.col("family") == F.col("_other"))
         .select("family", "kind", "indicator", "samples", "flows", "first_seen", "last_seen"))
+
+
+def hunt_indicators(flows: DataFrame, indicators: DataFrame, local_prefix: str = "10.127.1.") -> DataFrame:
+    """Per sample and family: the family's indicators that the sample's flows contact, these flows and their time span.
+
+    ``indicators`` is the result of ``family_indicators``, where each belongs to one family. ``flows`` may come from
+    anywhere and need no cleaning; their own family labels play no part. Reverse lookups match no name.
+    """
+    name = F.when(~F.col("dns_qtype").eqNullSafe(12), normalize_ptr_name("dns_name"))
+    # Most flows have no name. Keys that match nothing spread them over all tasks where the join shuffles.
+    name = F.coalesce(name, F.concat(F.lit("\0"), F.pmod(F.xxhash64("time_first"), F.lit(4096)).cast("string")))
+    of_kind = lambda kind: indicators.where(F.col("kind") == kind).select(F.col("indicator").alias(kind), F.col("family").alias(f"{kind}_family"))
+    hits = (
+        flows.select("family", "sample", "time_first", far_end(local_prefix).alias("ip"), name.alias("name"))
+        .join(of_kind("ip"), "ip", "left").join(of_kind("name"), "name", "left")
+        .select("*", F.explode(F.array_distinct(F.array_compact(F.array("ip_family", "name_family")))).alias("matched_family")))
+    hit = lambda kind: F.when(F.col(f"{kind}_family") == F.col("matched_family"), F.col(kind))
+    return hits.groupBy("family", "sample", "matched_family").agg(
+        F.count_distinct(hit("ip")).alias("ips"), F.count_distinct(hit("name")).alias("names"), F.count(F.lit(1)).alias("flows"),
+        F.min("time_first").alias("first_seen"), F.max("time_first").alias("last_seen"))
+
+
+def _lower_median(values: Column) -> Column:
+    """The middle value, of an even number the lower of the middle two."""
+    ordered = F.array_sort(values)
+    return F.get(ordered, F.floor((F.size(ordered) - 1) / 2).cast("int"))
+
+
+def find_beacons(cleaned: DataFrame, min_contacts: int = 3, local_prefix: str = "10.127.1.") -> DataFrame:
+    """How evenly each sample calls each remote service, among flows without background traffic.
+
+    All flows from one source port are one contact, which starts with the first of them. ``median_gap_us`` is the median
+    time from one contact's start to the next, and ``deviation_us`` the median difference from it: 0 for even intervals.
+    A service has at most one contact for each of 65,536 ports, so its starts fit in one row.
+    """
+    service = ["family", "sample", "src_ip", "dst_ip", "dst_port", "protocol"]
+    contacts = cleaned.where(~F.col("dst_ip").startswith(local_prefix)).groupBy(*service, "src_port").agg(F.min("time_first").alias("start"))
+    services = contacts.groupBy(*service).agg(F.array_sort(F.collect_list(ntz_to_epoch_micros("start"))).alias("starts")).where(F.size("starts") >= min_contacts)
+    gaps = F.transform(F.slice("starts", 2, F.size("starts") - 1), lambda start, i: start - F.get("starts", i))
+    measured = services.withColumn("gaps", gaps).withColumn("median_gap_us", _lower_median(F.col("gaps")))
+    return measured.select(
+        *service, F.size("starts").cast("long").alias("contacts"), epoch_micros_to_ntz(F.element_at("starts", 1)).alias("first_contact"),
+        epoch_micros_to_ntz(F.element_at("starts", -1)).alias("last_contact"), "median_gap_us",
+        _lower_median(F.transform("gaps", lambda g: F.abs(g - F.col("median_gap_us")))).alias("deviation_us"))

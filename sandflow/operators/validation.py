@@ -9,29 +9,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# An IPv4 octet 0..255 without leading zeros, and a dotted quad of four of them.
+# An IPv4 octet 0..255 without leading zeros, and a dotted quad of four of them. \z is the very end, also after a line feed.
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4_PATTERN = rf"^{_OCTET}(\.{_OCTET}){{3}}$"
-
-# IPv6 text: eight groups of 1-4 hex digits, one '::' run of zero groups, or an IPv4 tail.
-_H = "[0-9A-Fa-f]{1,4}"
-_V4 = rf"{_OCTET}(\.{_OCTET}){{3}}"
-IPV6_PATTERN = (
-    "^("
-    rf"({_H}:){{7}}{_H}"
-    rf"|({_H}:){{1,7}}:"
-    rf"|({_H}:){{1,6}}:{_H}"
-    rf"|({_H}:){{1,5}}(:{_H}){{1,2}}"
-    rf"|({_H}:){{1,4}}(:{_H}){{1,3}}"
-    rf"|({_H}:){{1,3}}(:{_H}){{1,4}}"
-    rf"|({_H}:){{1,2}}(:{_H}){{1,5}}"
-    rf"|{_H}:(:{_H}){{1,6}}"
-    rf"|:((:{_H}){{1,7}}|:)"
-    rf"|({_H}:){{6}}{_V4}"
-    rf"|({_H}:){{0,5}}:({_H}:)?{_V4}"
-    rf"|::({_H}:){{0,5}}{_V4}"
-    ")$"
-)
+_QUAD = rf"{_OCTET}(\.{_OCTET}){{3}}"
+IPV4_PATTERN = rf"^{_QUAD}\z"
+
+
+def _ipv6_pattern() -> str:
+    """Eight groups of 1-4 hex digits; the last two may be a dotted quad, and one '::' stands for at least one group."""
+    h = "[0-9A-Fa-f]{1,4}"
+    forms = [rf"({h}:){{7}}{h}", rf"({h}:){{6}}{_QUAD}"]
+    for before in range(8):  # groups before the '::'
+        left = rf"{h}(:{h}){{{before - 1}}}" if before else ""
+        right = [rf"({h}(:{h}){{0,{6 - before}}})?"] if before < 7 else [""]
+        if before < 6:
+            right.append(rf"({h}:){{0,{5 - before}}}{_QUAD}")
+        forms += [f"{left}::{r}" for r in right]
+    return rf"^({'|'.join(forms)})\z"
+
+
+IPV6_PATTERN = _ipv6_pattern()
 
 RULES = ["bad_ip", "bad_port", "bad_protocol", "no_end", "ends_before_start", "negative_count"]
 

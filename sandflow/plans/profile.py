@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sandflow.operators import classify, lookups, profiling, reporting, sketches
+from sandflow.operators import classify, lookups, metering, profiling, reporting, sketches
 from sandflow.operators.dedup import dedup_flows as _dedup
 from sandflow.plans import inputs
 from sandflow.session import run_dir
@@ -148,6 +148,19 @@ def family_indicators(spark: SparkSession, tables: str) -> DataFrame:
     return profiling.family_indicators(cleaned_flows(spark, tables))
 
 
+def find_beacons(spark: SparkSession, tables: str) -> DataFrame:
+    """Which samples call which remote services at even intervals, as command-and-control beacons do?"""
+    from sandflow.plans.clean import cleaned_flows
+
+    return profiling.find_beacons(cleaned_flows(spark, tables))
+
+
+def hunt_indicators(spark: SparkSession, tables: str) -> DataFrame:
+    """Which family's own infrastructure, as known from the flow records, does each new capture contact?"""
+    flows = metering.flow_records(metering.meter_packets(inputs.packets(spark, tables)))
+    return profiling.hunt_indicators(flows, family_indicators(spark, tables))
+
+
 def approx_family_cardinalities(spark: SparkSession, tables: str) -> DataFrame:
     return sketches.approx_family_cardinalities(inputs.flows(spark, tables))
 

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import ipaddress
+import random
+
+from pyspark.sql import functions as F
 
 from sandflow.operators import validation
 from sandflow.schema import FLOW_SCHEMA
@@ -45,3 +49,23 @@ def test_rules(spark):
     assert valid == [1, 3, 12, 13, 13]
     quarantined = {r.seq: r.rules for r in validation.quarantined_rows(checked).collect()}
     assert quarantined[14] == ["bad_ip", "bad_protocol"]
+
+
+def test_addresses_equal_the_standard_library(spark):
+    rng = random.Random(9)
+    parts = ["1", "ab", "ffff", "0", "::", ":", ":", ":", "1.2.3.4", "g", "12345", "256.1.1.1"]
+    texts = {"".join(rng.choices(parts, k=rng.randint(1, 16))) for _ in range(6_000)}
+    texts |= {"64:ff9b::1:2:192.0.2.1", "1:2:3:4:5::6:1.2.3.4", "::", "::1\n", "1.2.3.4\n", "1:2:3:4:5:6:7::", "::2:3:4:5:6:7:8", "1:2:3:4:5:6:7:8", "1:2:3:4:5:6:1.2.3.4", "1:2:3:4:5::1.2.3.4"}
+    for _ in range(3_000):  # mostly valid ones
+        groups = [rng.choice(["0", "1", "ab", "FFFF"]) for _ in range(rng.randint(5, 8))]
+        groups[rng.randrange(len(groups))] = rng.choice(["", "1"])
+        texts.add(":".join(groups) + rng.choice(["", ":1.2.3.4", ":"]))
+
+    def valid(text):
+        try:
+            return "%" not in text and bool(ipaddress.ip_address(text))
+        except ValueError:
+            return False
+
+    found = spark.createDataFrame([(t,) for t in texts], "ip string").select("ip", validation.valid_address(F.col("ip")).alias("ok")).collect()
+    assert {r.ip for r in found if r.ok} == {t for t in texts if valid(t)}
