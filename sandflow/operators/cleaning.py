@@ -212,27 +212,24 @@ def cleaning_impact_by_sample(fates: DataFrame) -> DataFrame:
     ).withColumn("emptied", F.col("rows_out") == 0)
 
 
-def cleaning_funnel(fates: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Rows in, removed and out per stage, from a table with a ``fate`` column."""
+def funnel_counts() -> list[Column]:
+    """Aggregates over a table with a ``fate`` column from which ``funnel_steps`` makes the funnel."""
+    return [F.count(F.lit(1)).alias("_loaded")] + [F.count_if(F.col("fate") == stage).alias(f"_r{i}") for i, (_, stage) in enumerate(STAGES) if stage]
+
+
+def funnel_steps(counts: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Rows in, removed and out per stage, one row for each, from the counts of ``funnel_counts``."""
     by = by or []
-    counts = [F.count(F.lit(1)).alias("_loaded")] + [
-        F.count_if(F.col("fate") == stage).alias(f"_r{i}") for i, (_, stage) in enumerate(STAGES) if stage
-    ]
-    agg = fates.groupBy(*by).agg(*counts)
-    rows = []
     rows_in = F.col("_loaded")
-    rows.append(F.struct(F.lit(0).alias("step"), F.lit("loaded").alias("stage"), rows_in.alias("rows_in"),
-                         F.lit(0).cast("long").alias("removed"), rows_in.alias("rows_out")))
-    for i, (name, _) in enumerate(STAGES[1:], start=1):
-        removed = F.col(f"_r{i}")
-        rows.append(F.struct(F.lit(i).alias("step"), F.lit(name).alias("stage"), rows_in.alias("rows_in"),
-                             removed.alias("removed"), (rows_in - removed).alias("rows_out")))
+    steps = []
+    for i, (name, _) in enumerate(STAGES):
+        removed = F.col(f"_r{i}") if i else F.lit(0)
+        steps.append(F.struct(F.lit(i).cast("int").alias("step"), F.lit(name).alias("stage"), rows_in.cast("long").alias("rows_in"),
+                              removed.cast("long").alias("removed"), (rows_in - removed).cast("long").alias("rows_out")))
         rows_in = rows_in - removed
-    return agg.select(*by, F.explode(F.array(*rows)).alias("_s")).select(
-        *by,
-        F.col("_s.step").cast("int").alias("step"),
-        F.col("_s.stage").alias("stage"),
-        F.col("_s.rows_in").cast("long").alias("rows_in"),
-        F.col("_s.removed").cast("long").alias("removed"),
-        F.col("_s.rows_out").cast("long").alias("rows_out"),
-    )
+    return counts.select(*by, F.inline(F.array(*steps)))
+
+
+def cleaning_funnel(fates: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Rows in, removed and out per stage, from a table with a ``fate`` column."""
+    return funnel_steps(fates.groupBy(*(by or [])).agg(*funnel_counts()), by)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sandflow.operators import cleaning
@@ -32,12 +32,14 @@ def write_clean_result(result: CleanResult, out: str) -> CleanResult:
     reverse lookups, and ``funnel/`` the rows in and removed per filter.
     """
     spark = result.fates.sparkSession
-    result.fates.write.mode("errorifexists").partitionBy("fate").parquet(f"{out}/fates")
+    counted = Observation()  # counts the rows as they are written
+    result.fates.observe(counted, *cleaning.funnel_counts()).write.mode("errorifexists").partitionBy("fate").parquet(f"{out}/fates")
     written = result.with_fates(spark.read.parquet(f"{out}/fates"))
     result.removable.write.mode("errorifexists").options(**CSV_OPTIONS).csv(f"{out}/removable_domains")
     written.removed_dns.write.mode("errorifexists").options(**CSV_OPTIONS).csv(f"{out}/removed_dns")
     written.removed_ptr.write.mode("errorifexists").parquet(f"{out}/removed_ptr")
-    written.funnel().write.mode("errorifexists").json(f"{out}/funnel")
+    counts = spark.createDataFrame([tuple(counted.get.values())], ", ".join(f"{name} long" for name in counted.get))
+    cleaning.funnel_steps(counts).write.mode("errorifexists").json(f"{out}/funnel")
     return written
 
 

@@ -15,8 +15,8 @@ from sandflow.sources import flow_tree
 from sandflow.sources.captures import capture_catalog as _catalog
 
 
-def metered(spark: SparkSession, tables: str) -> DataFrame:
-    return metering.meter_packets(inputs.packets(spark, tables))
+def metered(spark: SparkSession, tables: str, dns: bool = False) -> DataFrame:
+    return metering.meter_packets(inputs.packets(spark, tables), dns=dns)
 
 
 def packet_flow_ids(spark: SparkSession, tables: str) -> DataFrame:
@@ -29,7 +29,7 @@ def packet_flows(spark: SparkSession, tables: str) -> DataFrame:
 
 def metering_hot_conversation(spark: SparkSession, tables: str) -> DataFrame:
     """Flows of captures in which one conversation that never rests holds most packets."""
-    return metering.packet_flows(metering.meter_packets(inputs.table(spark, tables, "busy_packets")))
+    return metering.packet_flows(metering.meter_packets(inputs.table(spark, tables, "busy_packets"), dns=False))
 
 
 def packet_sequences(spark: SparkSession, tables: str) -> DataFrame:
@@ -37,7 +37,7 @@ def packet_sequences(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dns_fields_from_packets(spark: SparkSession, tables: str) -> DataFrame:
-    return metering.dns_fields(metered(spark, tables))
+    return metering.dns_fields(metered(spark, tables, dns=True))
 
 
 def malformed_report(packets: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def extraction_coverage(spark: SparkSession, tables: str) -> DataFrame:
     packets = inputs.packets(spark, tables)
     counts = metering.distinct_packets(packets).groupBy("family", "sample").agg(
         F.count(F.lit(1)).alias("packets"))
-    flows = metering.packet_flows(metering.meter_packets(packets)).groupBy("family", "sample").agg(
+    flows = metering.packet_flows(metering.meter_packets(packets, dns=False)).groupBy("family", "sample").agg(
         F.count(F.lit(1)).alias("flows"))
     joined = catalog.join(counts, ["family", "sample"], "left").join(flows, ["family", "sample"], "left")
     packets_n = F.coalesce(F.col("packets"), F.lit(0)).cast("long")
