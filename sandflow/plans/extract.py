@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sandflow.functions.dns import decode_question
-from sandflow.operators import lookups, metering
+from sandflow.operators import lookups, metering, naming
 from sandflow.plans import inputs
 from sandflow.schema import METERED_FLOW_COLUMNS
 from sandflow.session import run_dir, ship_package
@@ -56,6 +56,12 @@ def malformed_report(packets: DataFrame) -> DataFrame:
     )
 
 
+def name_remote_hosts(packets: DataFrame) -> DataFrame:
+    """Which name did the sample last look up for each flow's remote server?"""
+    flows = metering.packet_flows(metering.meter_packets(packets, dns=False))
+    return naming.name_remote_hosts(flows, naming.answered_addresses(metering.distinct_packets(packets)))
+
+
 def extract_flows(spark: SparkSession, tables: str) -> DataFrame:
     """Meter every capture's packets into flows; store them as a flow tree, with a report.
 
