@@ -5,10 +5,10 @@ the smallest and the largest of the set are kept, so one pass of hashing gives t
 Runs of signature values (bands) are bucket keys: two documents whose sets have the similarity asked for
 share a bucket with a probability above 0.99999.
 
-Inside a bucket no list of all pairs is made. First every document is compared with one centre of its
-bucket only, which is enough for most groups of copies, whatever their size. Only documents that this leaves
-outside the largest component of their bucket are then compared with the other components there, block by
-block. Every link is confirmed on the full shingle sets. Documents with equal sets are one node from the start.
+Inside a bucket no list of all pairs is made. Every bucket has a centre, and first every document is compared with
+the best centre among its buckets only, which is enough for most groups of copies, whatever their size. Where this
+leaves a document and another of its centres apart, the two are compared. Only documents that are then still outside the
+largest component of their bucket are compared with the other components there, block by block. Every link is confirmed on the full shingle sets. Documents with equal sets are one node from the start.
 
 Defined results: null, empty and blank texts have no shingles and are linked with nothing. Rows without a
 ``doc_id`` take no part and get a null component. Rows that repeat a ``doc_id`` are one document.
@@ -159,11 +159,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     buckets = reliable_checkpoint(buckets.join(shared, "bucket"))
     # The text that others were copied from meets most of them: it makes the best centre.
     weights = buckets.groupBy("node").agg(F.sum("n").alias("weight"))
-    centres = buckets.join(weights, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("centre"))
-    stars = reliable_checkpoint(buckets.join(reliable_checkpoint(centres), "bucket").where("node != centre")
-                                .select(F.least("node", "centre").alias("src"), F.greatest("node", "centre").alias("dst")).distinct())
+    centres = reliable_checkpoint(buckets.join(weights, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("centre")))
+    stars = reliable_checkpoint(buckets.join(centres, "bucket").where("node != centre.node").select("node", "centre").distinct())
     nodes = lambda links: links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    links = reliable_checkpoint(confirmed_links(stars, shingle_sets(docs, nodes(stars), shingle_words), percent))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return reliable_checkpoint(confirmed_links(pairs, shingle_sets(docs, nodes(pairs), shingle_words), percent))
+
+    best = reliable_checkpoint(stars.groupBy("node").agg(F.max("centre")["node"].alias("dst")).withColumnRenamed("node", "src"))
+    links = confirmed(best)
+    # Two documents with the same centre, or a document and its centre, need no further comparison.
+    side = lambda name: links.select(F.col("src").alias(name), F.col("dst").alias(f"{name}_centre"))
+    others = (stars.select(F.col("node").alias("a"), F.col("centre.node").alias("b")).join(side("a"), "a", "left").join(side("b"), "b", "left")
+              .where(F.coalesce("a_centre", "a") != F.coalesce("b_centre", "b")).join(best.toDF("a", "b"), ["a", "b"], "left_anti"))
+    links = links.unionByName(confirmed(reliable_checkpoint(others.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct())))
     components = connected_components(nodes(links), links)
     more = reliable_checkpoint(left_over_links(buckets.select("bucket", "node"), components, docs, shingle_words, percent))
     if not more.isEmpty():
