@@ -22,12 +22,12 @@ import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sandflow.llm.batches import sliced
 from sandflow.session import reliable_checkpoint, run_dir, ship_package, target_partitions
+from sandflow.sources.files import filesystem_for, qualified
 
 ARCHIVE_BYTES = 64_000_000  # of records before compression; an archive ends with the record that reaches it
 EPOCH = "1970-01-01T00:00:00Z"
@@ -56,6 +56,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 100)
     """Write one record for each row of ``pages`` (``page_id, url, html`` and, if there, ``captured``) below ``folder``."""
     spark = pages.sparkSession
     ship_package(spark)
+    folder = qualified(spark, folder)
     time = F.date_format(F.to_utc_timestamp("captured", spark.conf.get("spark.sql.session.timeZone")), "yyyy-MM-dd'T'HH:mm:ss'Z'") if "captured" in pages.columns else F.lit(None)
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), html.alias("html"),
@@ -67,7 +68,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 100)
     marked = pages.join(revisits, ["page_id", "digest"], "left")
 
     def write(batches):
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = filesystem_for(folder)
         store.create_dir(root, recursive=True)
         names, out, size = [], None, 0
         for batch in sliced(batches, "html"):
@@ -138,10 +139,11 @@ def merge_runs(runs: Iterable[list[tuple]]) -> Iterator[tuple]:
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The sorted run of index entries of every archive; digests and lengths are those of the payload as read."""
     ship_package(spark)
+    folder = qualified(spark, folder)
     names = [f.split(" ") for f in ENTRY.split(", ")]
 
     def read(batches):
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = filesystem_for(folder)
         kinds = {"string": pa.string(), "long": pa.int64()}
         number = lambda text: int(text[10:-1]) if text and len(text) > 11 else None
         for batch in batches:
@@ -172,11 +174,13 @@ def capture_histories(spark: SparkSession, folder: str) -> DataFrame:
     stored = entries.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_digest").alias("digest"), F.col("payload_bytes").alias("bytes"))
     wanted = entries.where("record_type = 'revisit'").select("refers_to").distinct()
     stored = stored.join(wanted, "refers_to", "left_semi").groupBy("refers_to").agg(F.max(F.struct("bytes", "digest")).alias("stored"))
-    entries = entries.join(stored, "refers_to", "left").withColumns(
-        {"payload_digest": F.coalesce("payload_digest", "stored.digest"), "payload_bytes": F.coalesce("payload_bytes", "stored.bytes")}).drop("stored")
     order = ["url_key", "captured", "page_id"]
     columns = [f.split(" ")[0] for f in ENTRY.split(", ")]
-    ranged = entries.select(columns).repartitionByRange(target_partitions(spark), *order).sortWithinPartitions("archive", *order)
+    # Whole records refer to nothing and stay out of the join.
+    revisits = entries.where("record_type = 'revisit'").join(stored, "refers_to", "left").withColumns(
+        {"payload_digest": F.col("stored.digest"), "payload_bytes": F.col("stored.bytes")})
+    entries = entries.where("record_type = 'response'").select(columns).unionByName(revisits.select(columns))
+    ranged = entries.repartitionByRange(target_partitions(spark), *order).sortWithinPartitions("archive", *order)
 
     def merge(batches):
         batches = list(batches)  # one part of the index: entries, no payloads
@@ -192,5 +196,4 @@ def capture_histories(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_folder(spark: SparkSession) -> str:
     """A new folder for archives where all executors can write, as a URI."""
-    folder = run_dir(spark, "archives")
-    return folder if ":" in folder.split("/")[0] else f"file://{folder}"
+    return qualified(spark, run_dir(spark, "archives"))

@@ -61,6 +61,14 @@ def extended(df: DataFrame, fields: str) -> T.StructType:
     return T.StructType([*(f for f in df.schema if f.name not in more.names), *more])
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as make it new to ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def sliced(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of ``column``; one long row may exceed it."""
     for batch in batches:

@@ -8,7 +8,8 @@ The counts are frozen once learned. Every context is then a state with one exact
 text's code length is a sum of table entries: no counting and no search is left in the scoring tasks.
 
 Defined results: a null text, or one without a letter, is ``und`` with score 0. Of languages with equal code
-lengths the alphabetically first wins. Rows without a language are not learned from.
+lengths the alphabetically first wins. Rows without a language are not learned from, and equal texts of one language
+count once. A model that learned from no text calls every text ``und``.
 """
 
 from __future__ import annotations
@@ -94,7 +95,8 @@ def train_language_model(docs: DataFrame, max_docs: int = 1_000) -> LanguageMode
     ship_package(docs.sparkSession)
     known = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("order"))
     places = known.select("lang", "order").distinct().withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order")))
-    sample = known.join(places.where(F.col("place") <= max_docs).select("lang", "order"), ["lang", "order"]).select("lang", "text")
+    chosen = F.broadcast(places.where(F.col("place") <= max_docs).select("lang", "order"))  # max_docs hashes a language
+    sample = known.join(chosen, ["lang", "order"]).groupBy("lang", "order").agg(F.min("text").alias("text")).select("lang", "text")
 
     def count(batches):
         for batch in sliced(batches, "text"):
@@ -104,7 +106,7 @@ def train_language_model(docs: DataFrame, max_docs: int = 1_000) -> LanguageMode
 
     counts = sample.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     if not len(counts):
-        raise ValueError("no document with a text and a language to learn from")
+        return LanguageModel([], np.zeros(256, np.int64), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
     return _frozen(sorted(counts.lang.unique()), {k: (g.gram.to_numpy(), g.n.to_numpy(float)) for k, g in counts.groupby("lang")})
 
 
@@ -118,6 +120,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         model = held.value
         n, by_language = int(model.symbols.max()) + 1, [np.ascontiguousarray(c) for c in model.costs.T]
         for batch in sliced(batches, "text"):
+            if not model.languages:
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(["und"] * batch.num_rows), pa.array(np.zeros(batch.num_rows))],
+                                                 names=[*batch.schema.names, "lang_pred", "lang_score"])
+                continue
             data, offsets = text_bytes(batch["text"])
             bits = np.zeros((batch.num_rows, len(model.languages)))
             full = np.flatnonzero(np.diff(offsets))

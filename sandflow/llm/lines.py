@@ -4,12 +4,12 @@ A line's key is the line without white space at its ends and with A-Z lower-case
 ``min_chars`` code points that at least ``min_docs`` documents hold are boilerplate: their lines go from every
 document except the one with the largest ``doc_id``, which keeps all of its own.
 
-Each document gives every long key once, as a 128-bit hash. Counting documents per key combines before and
-after the shuffle, so a line of a third of all documents is no hot spot. Only hashes of lines to drop return
-to their documents; the text itself is shuffled once.
+Each document gives every long key once, as a 128-bit hash. Counts combine before the shuffle. The narrow rows of a
+very common line, an id and a hash for each document, do meet in one place when they are joined with the counts, where
+adaptive execution splits them. Only hashes of lines to drop return to their documents; the text is shuffled once.
 
 Defined results: a null or empty text is one empty line. Rows without a ``doc_id`` keep all lines and are not
-counted. Rows that repeat a ``doc_id`` count as one document.
+counted. Rows that repeat a ``doc_id`` count as one document. A column named ``line_report`` is replaced.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sandflow.llm.batches import extended, sliced
+from sandflow.llm.batches import extended, sliced, spare_name
 from sandflow.session import reliable_checkpoint, ship_package
 
 ENDS = " \t\n\x0b\x0c\r"
@@ -61,17 +61,17 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Data
     ``line_report`` holds ``n_lines`` before dropping, ``n_dropped`` and the ``sha256`` of the text that stays.
     """
     ship_package(docs.sparkSession)
-    docs = docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")}).drop("drop", "line_report")
-    marked = docs.join(repeated_lines(docs, min_chars, min_docs), "doc_id", "left").select(*docs.columns, "drop")
+    docs = docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")}).drop("line_report")
+    gone = spare_name(docs, "drop")
+    marked = docs.join(repeated_lines(docs, min_chars, min_docs).withColumnRenamed("drop", gone), "doc_id", "left").select(*(f"`{c}`" for c in docs.columns), gone)
     schema = extended(docs, "line_report struct<n_lines: bigint, n_dropped: bigint, sha256: string>")
 
     def clean(batches):
         for batch in sliced(batches, "text"):
             texts, reports = [], []
-            for text, drop in zip(batch["text"].to_pylist(), batch["drop"].to_pylist()):
-                lines = (text or "").split("\n")
-                gone = set(drop or ())
-                kept = [line for line in lines if long_line_key(line, min_chars) not in gone] if gone else lines
+            for text, drop in zip(batch["text"].to_pylist(), batch[gone].to_pylist()):
+                lines, drop = (text or "").split("\n"), set(drop or ())
+                kept = [line for line in lines if long_line_key(line, min_chars) not in drop] if drop else lines
                 whole = "\n".join(kept)
                 texts.append(text if len(kept) == len(lines) else whole)
                 reports.append({"n_lines": len(lines), "n_dropped": len(lines) - len(kept), "sha256": hashlib.sha256(whole.encode()).hexdigest()})

@@ -15,19 +15,21 @@ blocks' table (ids, checksum, 16-bit words), the document table (doc_id, ids), t
 from __future__ import annotations
 
 import json
+import re
 import uuid
 import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sandflow.llm.batches import ranges, sliced
 from sandflow.session import run_dir, ship_package, target_partitions
+from sandflow.sources.files import filesystem_for, qualified
 
 MAGIC = b"IDRC1\n"
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 BLOCK = 2048  # ids
 FILE_IDS = 1_500_000
 _SLOTS = 1024  # contexts remembered by each block and order
@@ -185,9 +187,16 @@ def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return doc_ids, sizes, ids
 
 
+def spaced_words(text: str) -> list[str]:
+    """Runs without white space. The four separators that Python counts as white space have ids of their own."""
+    if not any(c in text for c in SEPARATORS):
+        return text.split()
+    return [w for w in re.split(rf"[^\S{SEPARATORS}]+", text) if w]
+
+
 def _tokenized(texts: list[str], tokenizer, known: dict[str, list[int]], end_id: int) -> list[np.ndarray]:
     """Ids of each text with the end id. White space parts tokens, so each distinct word is encoded once."""
-    split = [t.split() for t in texts]
+    split = [spaced_words(t) for t in texts]
     new = list({w for words in split for w in words} - known.keys())
     known.update(zip(new, (e.ids for e in tokenizer.encode_batch(new, add_special_tokens=False))))
     return [np.array([i for w in words for i in known[w]] + [end_id], np.int64) for words in split]
@@ -202,6 +211,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     """
     spark = docs.sparkSession
     ship_package(spark)
+    folder = qualified(spark, folder)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())  # as large as the vocabulary
 
@@ -210,7 +220,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         from tokenizers import Tokenizer
 
         tokenizer, known = Tokenizer.from_str(definition.value), {}
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = filesystem_for(folder)
         store.create_dir(root, recursive=True)
         part, written = TaskContext.get().partitionId(), []
         waiting: list[tuple[int, np.ndarray]] = []
@@ -253,12 +263,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     The list of files reaches the driver: one short row for millions of ids.
     """
     ship_package(spark)
+    folder = qualified(spark, folder)
     files = sorted((r.part, r.path.rpartition("/")[2], r.n_ids) for r in spark.read.parquet(f"{folder}/files.parquet").collect())
     starts = np.cumsum([0, *(n for *_, n in files)]).tolist()
     listed = spark.createDataFrame([(name, start) for (_, name, _), start in zip(files, starts)], "name string, start long")
 
     def read(batches):
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = filesystem_for(folder)
         for batch in batches:
             for name, start in zip(batch["name"].to_pylist(), batch["start"].to_pylist()):
                 with store.open_input_stream(f"{root}/{name}") as f:
@@ -275,4 +286,4 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def token_folder(spark: SparkSession) -> str:
     """A new folder for token files where all executors can write, as a URI."""
     folder = run_dir(spark, "token-files")
-    return folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    return qualified(spark, folder)

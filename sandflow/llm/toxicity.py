@@ -32,6 +32,11 @@ STEM = 4
 SPAN = "struct<begin: int, end: int, probability: double>"
 
 
+def lowered(text: str) -> str:
+    """``text`` in lower case with every letter in its place; only a dotted capital I would become two characters."""
+    return text.replace("\u0130", "i").lower()
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Evidence by word form and by word beginning, the chain's weights and the calibration of scores."""
@@ -43,7 +48,7 @@ class ToxicityModel:
 
     def tokens(self, text: str) -> tuple[list[int], list[float], int]:
         """Positions (in words) and weights of the tokens with evidence, and the number of words."""
-        words = WORD.findall(text.lower())
+        words = WORD.findall(lowered(text))
         stems, forms = self.stems, self.words
         at = [i for i, w in enumerate(words) if w in forms or w[:STEM] in stems]
         return at, [max(forms.get(words[i], 0.0), stems.get(words[i][:STEM], 0.0)) for i in at], len(words)
@@ -162,7 +167,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, c
         for batch in sliced(batches, "text"):
             found: dict[tuple[str, str], list[int]] = {}
             for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                words = set(WORD.findall((text or "").lower()))
+                words = set(WORD.findall(lowered(text or "")))
                 for kind, own in (("word", words), ("stem", {w[:STEM] for w in words if len(w) >= STEM})):
                     for value in own:
                         found.setdefault((kind, value), [0, 0])[toxic] += 1
@@ -231,7 +236,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                     odds = math.log1p(toxic.sum())
                     if (toxic >= 0.5).any():
                         wanted = {i: p for i, p in zip(at, toxic.tolist()) if p >= 0.5}
-                        # Lower-casing can change a text's length, so offsets come from the text itself.
                         spans = [{"begin": m.start(), "end": m.end(), "probability": wanted[i]} for i, m in enumerate(WORD.finditer(text)) if i in wanted]
                 z = model.scale[0] + model.scale[1] * odds
                 out.append({"score": 1 / (1 + math.exp(-min(max(z, -50.0), 50.0))), "spans": spans})

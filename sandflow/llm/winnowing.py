@@ -5,7 +5,7 @@ the rightmost where several are smallest, so two texts that share ``GRAM + WINDO
 share a fingerprint hash. Kept hashes come with their positions, which say where texts match.
 
 Defined results: null counts as empty and has an empty fingerprint. A text shorter than a run is hashed whole; one
-with fewer runs than a window keeps its smallest hash.
+with fewer runs than a window keeps its smallest hash. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -94,6 +94,8 @@ def _ordered_parts(docs: DataFrame) -> DataFrame:
         part = F.when(F.col("doc_id").isNull(), len(cuts)).otherwise(part)
     docs = docs.withColumn("part", part)
     heads = {r.part: r.head for r in docs.groupBy("part").agg(F.max("doc_id").alias("head")).collect()}  # one row a part
+    if not heads:
+        return docs.withColumn("guest", F.lit(False))
     used = sorted(heads)
     guests = [(heads[k], used[i - 1]) for i, k in enumerate(used)]  # the head of part k ends the part before it
     hosts = F.filter(F.array(*(F.struct(F.lit(h).cast("long").alias("head"), F.lit(k).alias("part")) for h, k in guests)), lambda g: g["head"].eqNullSafe(F.col("doc_id")))
