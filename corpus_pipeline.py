@@ -3,6 +3,9 @@
 Each stage reads the documents that the one before it kept and returns those that stay, with the same columns; the
 last one adds the ids of SentencePiece pieces. Every stage's result is written as Parquet before the next one reads
 it, so a stage that fails is repeated from the last table and not from the beginning.
+
+Defined results: rows with a null ``doc_id`` or text pass all stages unless their text is toxic; an empty table stays
+empty. Further columns are kept as they are, also those that bear the name of a stage's own report.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sandflow.llm.batches import spare_name
 from sandflow.llm.contamination import without_benchmark
 from sandflow.llm.lines import dedup_lines
 from sandflow.llm.near_duplicates import without_near_duplicates
@@ -20,16 +24,25 @@ from sandflow.llm.toxicity import score_toxicity, train_toxicity
 from sandflow.session import run_dir
 
 
+def _with_spare(docs: DataFrame, name: str) -> tuple[DataFrame, list[F.Column]]:
+    """``docs`` without the name of a column that a stage adds, and the columns that restore them afterwards."""
+    spare = spare_name(docs, name)
+    restored = [F.col(f"`{spare}`").alias(c) if c.lower() == name else F.col(f"`{c}`") for c in docs.columns]
+    return docs.withColumnRenamed(name, spare), restored
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely toxic than not go; the labels come from the table ``labels``."""
     model = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where("toxicity.score < 0.5").select(docs.columns)
+    docs, columns = _with_spare(docs, "toxicity")
+    return score_toxicity(docs, model).where("toxicity.score < 0.5").select(columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Long lines that five or more documents hold stay in one of them; ``n_chars`` follows the text."""
+    docs, columns = _with_spare(docs, "line_report")
     cleaned = dedup_lines(docs).withColumn("n_chars", F.when(F.col("line_report.n_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return cleaned.select(docs.columns)
+    return cleaned.select(columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
