@@ -7,8 +7,9 @@ share a bucket with a probability above 0.99999.
 
 Inside a bucket no list of all pairs is made. Every bucket has a centre, and first every document is compared with
 the best centre among its buckets only, which is enough for most groups of copies, whatever their size. Where this
-leaves a document and another of its centres apart, the two are compared. Only documents that are then still outside the
-largest component of their bucket are compared with the other components there, block by block. Every link is confirmed on the full shingle sets. Documents with equal sets are one node from the start.
+leaves a document and another of its centres apart, the two are compared. Buckets with the same centre are then one
+place, and only documents outside the largest component of a place are compared with the other components there, block
+by block. Every link is confirmed on the full shingle sets. Documents with equal sets are one node from the start.
 
 Defined results: null, empty and blank texts have no shingles and are linked with nothing. Rows without a
 ``doc_id`` take no part and get a null component. Rows that repeat a ``doc_id`` are one document.
@@ -26,7 +27,7 @@ from sandflow.operators.components import connected_components
 from sandflow.session import reliable_checkpoint, ship_package
 
 BANDS, BAND_VALUES = 42, 6
-BLOCK = 200  # shingle sets of each side that one task compares at a time
+BLOCK = 2_000_000  # shingles of each side that one task compares at a time, about
 
 
 def _distinct(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,41 +106,49 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
             .select("src", "dst", "a", "b").mapInArrow(compare, "src long, dst long").distinct())
 
 
-def left_over_links(buckets: DataFrame, components: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links between components that share a bucket, one end outside the bucket's largest component.
+def left_over_links(places: DataFrame, components: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links between components that share a place, one end outside the place's largest component.
 
-    Both sides are dealt into blocks. A task holds one block of each and returns confirmed links only, so
-    neither rows nor memory grow with the square of a bucket.
+    ``places`` holds ``(place, node, size)``, the size in shingles. Both sides are dealt into blocks of about ``BLOCK``
+    shingles, so memory is bounded, and a set is sent more than once to a place only where that holds several blocks.
     """
-    members = buckets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    parts = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.count(F.lit(1)).alias("parts"))
+    members = places.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    parts = members.groupBy("place", "component").agg(F.sum("size").alias("size"))
+    main = parts.groupBy("place").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("all"), F.count(F.lit(1)).alias("parts"))
     main = reliable_checkpoint(main.where("parts > 1").select(
-        "bucket", F.col("main.component").alias("main"), F.ceil(F.col("all") / BLOCK).alias("columns"),
-        F.ceil((F.col("all") - F.col("main.n")) / BLOCK).alias("lines")))
-    members = reliable_checkpoint(members.join(main, "bucket"))
+        "place", F.col("main.component").alias("main"), F.ceil(F.col("all") / BLOCK).alias("columns"),
+        F.ceil((F.col("all") - F.col("main.size")) / BLOCK).alias("lines")))
+    members = reliable_checkpoint(members.join(main, "place"))
     own = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     outside = members.where("component != main").withColumns({"line": own("lines"), "outside": F.lit(True)}).withColumn("column", every("columns"))
-    inside = members.withColumns({"column": own("columns"), "outside": F.lit(False)}).withColumn("line", every("lines"))
+    # In a place of one block the sets outside the largest component are there already.
+    inside = members.where("component = main or lines * columns > 1").withColumns({"column": own("columns"), "outside": F.lit(False)}).withColumn("line", every("lines"))
     sets = shingle_sets(docs, members.select("node").distinct(), shingle_words)
-    dealt = outside.unionByName(inside).select("node", "component", "bucket", "line", "column", "outside").join(sets, "node")
+    dealt = outside.unionByName(inside).withColumn("single", F.expr("lines * columns = 1")).select(
+        "node", "component", "place", "line", "column", "outside", "single").join(sets, "node")
 
     def compare(block: pa.Table) -> pa.Table:
-        nodes, components, outside = (block[c].to_numpy() for c in ("node", "component", "outside"))
+        nodes, components, outside, single = (block[c].to_numpy() for c in ("node", "component", "outside", "single"))
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block["members"]]
-        others = np.flatnonzero(~outside)
-        sizes = np.array([len(sets[i]) for i in others])
-        starts, shingles = np.concatenate([[0], np.cumsum(sizes)])[:-1].astype(int), np.concatenate([sets[i] for i in others] or [np.zeros(0, np.uint64)])
-        found = []
-        for i in np.flatnonzero(outside) if len(others) else ():
-            place = np.minimum(np.searchsorted(sets[i], shingles), len(sets[i]) - 1)
-            both = np.add.reduceat((sets[i][place] == shingles).astype(np.int64), starts)
-            near = (100 * both >= percent * (sizes + len(sets[i]) - both)) & (components[others] != components[i])
-            found += [(min(nodes[i], x), max(nodes[i], x)) for x in nodes[others[near]]]
+        others, found = np.flatnonzero(~outside | single), []
+        if len(others):
+            sizes = np.array([len(sets[i]) for i in others])
+            starts = np.cumsum(sizes) - sizes
+            kinds, which = np.unique(np.concatenate([sets[i] for i in others]), return_inverse=True)
+            held = np.zeros(len(kinds), bool)
+            for i in np.flatnonzero(outside):
+                at = np.minimum(np.searchsorted(kinds, sets[i]), len(kinds) - 1)
+                at = at[kinds[at] == sets[i]]
+                held[at] = True
+                both = np.add.reduceat(held[which], starts, dtype=np.int64)
+                held[at] = False
+                near = others[(100 * both >= percent * (sizes + len(sets[i]) - both)) & (components[others] != components[i])]
+                # One link joins two components.
+                found += [(min(nodes[i], x), max(nodes[i], x)) for x in nodes[near[np.unique(components[near], return_index=True)[1]]]]
         return pa.table({"src": pa.array([a for a, _ in found], pa.int64()), "dst": pa.array([b for _, b in found], pa.int64())})
 
-    return dealt.groupBy("bucket", "line", "column").applyInArrow(compare, "src long, dst long").distinct()
+    return dealt.groupBy("place", "line", "column").applyInArrow(compare, "src long, dst long").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -152,8 +161,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         raise ValueError("the bands find similarities of 80 % and more")
     signed = reliable_checkpoint(signatures(docs, shingle_words))
     full = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    classes = reliable_checkpoint(full.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node")))
-    firsts = full.join(classes, ["set_a", "set_b"]).where(F.col("doc_id") == F.col("node"))
+    classes = reliable_checkpoint(full.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("size")))
+    firsts = full.join(classes.drop("size"), ["set_a", "set_b"]).where(F.col("doc_id") == F.col("node"))
     buckets = firsts.select("node", F.explode("bands").alias("bucket")).distinct()
     shared = reliable_checkpoint(buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     buckets = reliable_checkpoint(buckets.join(shared, "bucket"))
@@ -174,7 +183,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
               .where(F.coalesce("a_centre", "a") != F.coalesce("b_centre", "b")).join(best.toDF("a", "b"), ["a", "b"], "left_anti"))
     links = links.unionByName(confirmed(reliable_checkpoint(others.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct())))
     components = connected_components(nodes(links), links)
-    more = reliable_checkpoint(left_over_links(buckets.select("bucket", "node"), components, docs, shingle_words, percent))
+    # Buckets with one centre are one place: documents that share many buckets meet there once.
+    places = stars.select("node", F.col("centre.node").alias("place")).unionByName(centres.select(F.col("centre.node").alias("node"), F.col("centre.node").alias("place")).distinct())
+    more = reliable_checkpoint(left_over_links(places.join(classes.select("node", "size"), "node"), components, docs, shingle_words, percent))
     if not more.isEmpty():
         links = links.unionByName(more)
         components = connected_components(nodes(links), links)
