@@ -10,7 +10,7 @@ from sandflow.functions.dns import decode_addresses
 from sandflow.functions.keys import ntz_to_epoch_micros
 from sandflow.operators.metering import DNS_PORT
 from sandflow.operators.profiling import far_end
-from sandflow.session import ship_package
+from sandflow.session import ship_package, stored
 
 HOUR = 3_600_000_000
 SERVER = ["family", "sample", "ip"]
@@ -44,7 +44,8 @@ def name_remote_hosts(flows: DataFrame, answers: DataFrame, local_prefix: str =
     called = flows.where(~F.lit(DNS_PORT).isin(F.col("src_port"), F.col("dst_port"))).select(
         "family", "sample", far_end(local_prefix).alias("ip"), ntz_to_epoch_micros("time_first").alias("ts_us"),
         F.col("flow_id").alias("packet_no"), F.lit(None).cast("string").alias("name"), F.lit(0).alias("answer"))
-    events = called.unionByName(answers.withColumn("answer", F.lit(1))).withColumn("hour", F.floor(F.col("ts_us") / HOUR))
+    # Read twice below, so written once: the flows may come straight from metering.
+    events = stored(called.unionByName(answers.withColumn("answer", F.lit(1))).withColumn("hour", F.floor(F.col("ts_us") / HOUR)), "server_events")
     order = ["ts_us", "packet_no", "answer"]
     upto = Window.partitionBy(*SERVER, "hour").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = Window.partitionBy(*SERVER).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
