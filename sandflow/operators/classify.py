@@ -82,6 +82,8 @@ def train_and_predict(features: DataFrame, reg: float = 0.001, iterations: int =
     """
     split = with_split(features.withColumn("tokens", F.coalesce("tokens", F.array().cast("array<string>"))))
     split = reliable_checkpoint(split)
+    # Every step of the fit sends one table of coefficients from each partition, so their number must not grow with the data.
+    training = split.where(F.col("split") == "train").coalesce(split.sparkSession.sparkContext.defaultParallelism)
     columns = feature_columns(features)
     indexer = StringIndexer(inputCol="family", outputCol="label", handleInvalid="keep")
     numeric = VectorAssembler(inputCols=columns, outputCol="_numeric", handleInvalid="keep")
@@ -92,7 +94,7 @@ def train_and_predict(features: DataFrame, reg: float = 0.001, iterations: int =
     model_stage = LogisticRegression(labelCol="label", featuresCol="features", regParam=reg, maxIter=iterations,
                                      family="multinomial", standardization=False)
     stages = [indexer, numeric, scaler, hashed, unit, assembler, model_stage]
-    model = Pipeline(stages=stages).fit(split.where(F.col("split") == "train"))
+    model = Pipeline(stages=stages).fit(training)
     labels = model.stages[0].labels
     back = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     scored = back.transform(model.transform(split))
