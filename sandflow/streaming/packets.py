@@ -19,6 +19,7 @@ end of a capture, ``expire_open_flows`` emits what is still open.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -66,7 +67,7 @@ def _state(spark: SparkSession, out: str, batch_id: int) -> tuple[DataFrame, Dat
         f"{base}/clocks")
 
 
-def _conversation(df: DataFrame) -> list:
+def _conversation() -> list:
     a = F.struct(F.col("src_ip").alias("ip"), F.col("src_port").alias("port"))
     b = F.struct(F.col("dst_ip").alias("ip"), F.col("dst_port").alias("port"))
     return [F.col("protocol").alias("_p"), F.least(a, b).alias("_a"), F.greatest(a, b).alias("_b")]
@@ -75,7 +76,8 @@ def _conversation(df: DataFrame) -> list:
 def meter_step(packets: DataFrame, limit: DataFrame | None, inactive_s: int, active_s: int):
     """Meter ``packets``; split flows into final ones and the packets still carried.
 
-    ``limit`` holds the settled boundary per sample (``bound``); None settles everything.
+    ``limit`` holds the settled boundary per sample (``bound``); None settles everything. Also returns the metered
+    packets, which both results read several times; they stay on the executors' disks until the caller unpersists them.
     """
     if limit is not None:
         with_bound = packets.join(limit, SAMPLE_KEY, "left")
@@ -84,8 +86,8 @@ def meter_step(packets: DataFrame, limit: DataFrame | None, inactive_s: int, act
             *PACKET_COLUMNS)
     else:
         settled, waiting = packets, packets.limit(0)
-    metered = metering.meter_packets(settled, inactive_s, active_s)
-    flows = metering.packet_flows(metered).select(*FLOW_OUTPUT, *_conversation(metering.packet_flows(metered)))
+    metered = metering.meter_packets(settled, inactive_s, active_s).persist(StorageLevel.DISK_ONLY)
+    flows = metering.packet_flows(metered).select(*FLOW_OUTPUT, *_conversation())
     flows = flows.withColumn("_t0", ntz_to_epoch_micros("time_first"))
     flows = flows.withColumn("_t1", ntz_to_epoch_micros("time_last"))
     conv = [*SAMPLE_KEY, "_p", "_a", "_b"]
@@ -101,7 +103,7 @@ def meter_step(packets: DataFrame, limit: DataFrame | None, inactive_s: int, act
     done = flows.where("_final").select(*FLOW_OUTPUT)
     open_ids = flows.where(~F.col("_final")).select(*SAMPLE_KEY, "flow_id")
     carried = metered.join(open_ids, [*SAMPLE_KEY, "flow_id"], "left_semi").select(*PACKET_COLUMNS)
-    return done, carried.unionByName(waiting)
+    return done, carried.unionByName(waiting), metered
 
 
 def _metering_writer(out: str, disorder_s: int, inactive_s: int, active_s: int):
@@ -115,9 +117,10 @@ def _metering_writer(out: str, disorder_s: int, inactive_s: int, active_s: int):
         clocks.write.mode("overwrite").parquet(f"{base}/clocks")
         clocks = spark.read.schema(CLOCK_SCHEMA).parquet(f"{base}/clocks")
         limit = clocks.select(*SAMPLE_KEY, (F.col("clock") - disorder_s * 1_000_000).alias("bound"))
-        done, still = meter_step(carried.unionByName(arrived), limit, inactive_s, active_s)
+        done, still, metered = meter_step(carried.unionByName(arrived), limit, inactive_s, active_s)
         done.write.mode("overwrite").parquet(f"{out}/flows/batch_id={batch_id}")
         still.write.mode("overwrite").parquet(f"{base}/packets")
+        metered.unpersist()
         spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").json(f"{base}/_COMPLETE")
 
     return write
@@ -136,8 +139,9 @@ def expire_open_flows(spark: SparkSession, out: str, inactive_s: int = metering.
                       active_s: int = metering.ACTIVE_S) -> None:
     """End of capture: emit every flow still open, as its timeouts would at capture end."""
     carried, _ = _state(spark, out, 1 << 62)
-    done, _ = meter_step(carried, None, inactive_s, active_s)
+    done, _, metered = meter_step(carried, None, inactive_s, active_s)
     done.write.mode("overwrite").parquet(f"{out}/expired")
+    metered.unpersist()
 
 
 def emitted_flows(spark: SparkSession, out: str) -> DataFrame:
