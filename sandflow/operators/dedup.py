@@ -41,6 +41,7 @@ def dedup_flows(flows: DataFrame, compat: bool = False) -> DataFrame:
     """
     key_cols = compat_conversation_key() if compat else conversation_key()
     keyed = flows.select(*SAMPLE_KEY, *key_cols, F.col("dns_name").alias("_name"),
-                         row_order(flows.columns).alias("_row"))
+                         row_order([c for c in flows.columns if c != "dns_name"]).alias("_row"))
     kept = keyed.groupBy(*keyed.columns[:-1]).agg(F.min("_row").alias("_row"))
-    return kept.select(*[F.col(c) if c in SAMPLE_KEY else F.col(f"_row.{c}").alias(c) for c in flows.columns])
+    own = {"dns_name": F.col("_name"), **{c: F.col(c) for c in SAMPLE_KEY}}
+    return kept.select(*[own.get(c, F.col(f"_row.{c}")).alias(c) for c in flows.columns])

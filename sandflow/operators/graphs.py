@@ -9,7 +9,7 @@ All graphs are built from the deduplicated flows of a sample:
   the one that ended just before it, marking links that jump over the start order.
 
 Per-sample orders are position columns (``sandflow.operators.ordering``), and each
-"previous" or "next" flow is an equi-join on ``(family, sample, position ± 1)``.
+"previous" or "next" flow is found in the pass that numbers the flows.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sandflow.functions.keys import node_key
 from sandflow.operators.lookups import alias_hosts, alias_table, with_remote_label
-from sandflow.operators.ordering import hot_groups, next_in_order, previous_in_order, with_position
+from sandflow.operators.ordering import hot_groups, with_position
 from sandflow.schema import SAMPLE_KEY
 from sandflow.session import hot_group_rows
 
@@ -38,36 +38,38 @@ def with_node_key(flows: DataFrame) -> DataFrame:
     return flows.withColumn("node", node_key())
 
 
-def order_flows(dedup: DataFrame, threshold: int | None = None) -> DataFrame:
+def order_flows(dedup: DataFrame, threshold: int | None = None, hot: list | None = None) -> DataFrame:
     """Deduplicated flows with their node key, file-order position, start rank and end rank.
 
     ``start_rank`` orders by (time_first, seq); ``end_rank`` by (time_last with nulls
-    last, start_rank); ``file_pos`` by seq. All are 0-based within the sample.
+    last, start_rank); ``file_pos`` by seq. All are 0-based within the sample. With them come
+    the node of the flow before in the file (``prev_node``), of the next to start (``next_node``),
+    and node and start rank of the one that ended just before (``ended_node``, ``ended_rank``).
+    ``hot`` may pass the hot samples, counted before deduplication.
     """
     base = with_node_key(dedup.select(*K, "seq", "src_ip", "dst_ip", "src_port", "dst_port", "protocol",
                                       "time_first", "time_last"))
-    hot = hot_groups(base, K, hot_group_rows(base.sparkSession) if threshold is None else threshold)
-    base = with_position(base, K, ["seq"], "file_pos", hot=hot)
-    base = with_position(base, K, ["time_first", "seq"], "start_rank", hot=hot)
-    return with_position(base, K, [F.col("time_last").asc_nulls_last(), F.col("start_rank")], "end_rank", hot=hot)
+    if hot is None:
+        hot = hot_groups(base, K, hot_group_rows(base.sparkSession) if threshold is None else threshold)
+    base = with_position(base, K, ["seq"], "file_pos", hot=hot, near={"prev_node": ("node", -1)})
+    base = with_position(base, K, ["time_first", "seq"], "start_rank", hot=hot, near={"next_node": ("node", 1)})
+    return with_position(base, K, [F.col("time_last").asc_nulls_last(), F.col("start_rank")], "end_rank", hot=hot,
+                         near={"ended_node": ("node", -1), "ended_rank": ("start_rank", -1)})
 
 
 def host_graph(dedup: DataFrame, aliases: DataFrame) -> Graph:
     named = alias_hosts(alias_hosts(dedup.select(*K, "src_ip", "dst_ip"), aliases, "src_ip", "_a"),
                         aliases, "dst_ip", "_b")
-    edges = named.select(
-        *K, F.least("_a", "_b").alias("node_a"), F.greatest("_a", "_b").alias("node_b")
-    ).distinct()
-    nodes = edges.select(*K, F.explode(F.array("node_a", "node_b")).alias("node")).distinct()
-    return Graph(nodes, edges)
+    pairs = named.select(*K, F.least("_a", "_b").alias("node_a"), F.greatest("_a", "_b").alias("node_b"))
+    nodes = pairs.select(*K, F.explode(F.array("node_a", "node_b")).alias("node")).distinct()
+    return Graph(nodes, pairs.distinct())
 
 
 def host_flow_edges(ordered: DataFrame, compat: bool = False) -> DataFrame:
     """Directed host-flow edges; ``compat`` leaves out each sample's first flow in file order."""
-    flows = ordered.select(*K, "file_pos", "src_ip", "dst_ip", "node")
+    linked = ordered.select(*K, "file_pos", "src_ip", "dst_ip", "node", "prev_node")
     if compat:
-        flows = flows.where(F.col("file_pos") >= 1)
-    linked = previous_in_order(flows, K, "file_pos", ["node"])
+        linked = linked.where(F.col("file_pos") >= 1).withColumn("prev_node", F.when(F.col("file_pos") > 1, F.col("prev_node")))
     pairs = F.array(
         F.struct(F.col("src_ip").alias("src"), F.col("node").alias("dst")),
         F.struct(F.col("node").alias("src"), F.col("dst_ip").alias("dst")),
@@ -96,8 +98,7 @@ def host_flow_graph(ordered: DataFrame, aliases: DataFrame, compat: bool = False
 
 def start_order_edges(ordered: DataFrame) -> DataFrame:
     """An edge from each flow to the next one to start; the last flow has none."""
-    linked = next_in_order(ordered.select(*K, "start_rank", "node"), K, "start_rank", ["node"])
-    return linked.where(F.col("next_node").isNotNull()).select(
+    return ordered.where(F.col("next_node").isNotNull()).select(
         *K,
         F.col("start_rank").cast("int").alias("position"),
         F.col("node").alias("src"),
@@ -112,17 +113,13 @@ def end_order_edges(ordered: DataFrame) -> DataFrame:
     With ``d`` the flow's start rank minus its predecessor's, the edge is a jump when
     ``d > 1``; when ``d < -1`` an extra ``return`` edge, predecessor -> flow, is the jump.
     """
-    linked = previous_in_order(ordered.select(*K, "end_rank", "start_rank", "node"), K, "end_rank",
-                               ["node", "start_rank"])
-    linked = linked.where(F.col("prev_node").isNotNull()).withColumn(
-        "_d", F.col("start_rank") - F.col("prev_start_rank")
-    )
+    linked = ordered.where(F.col("ended_node").isNotNull()).withColumn("_d", F.col("start_rank") - F.col("ended_rank"))
     edges = F.array(
-        F.struct(F.lit("end").alias("kind"), F.col("node").alias("src"), F.col("prev_node").alias("dst"),
+        F.struct(F.lit("end").alias("kind"), F.col("node").alias("src"), F.col("ended_node").alias("dst"),
                  (F.col("_d") > 1).alias("is_jump")),
         F.when(
             F.col("_d") < -1,
-            F.struct(F.lit("return").alias("kind"), F.col("prev_node").alias("src"), F.col("node").alias("dst"),
+            F.struct(F.lit("return").alias("kind"), F.col("ended_node").alias("src"), F.col("node").alias("dst"),
                      F.lit(True).alias("is_jump")),
         ),
     )
@@ -142,15 +139,10 @@ def temporal_edges(ordered: DataFrame) -> DataFrame:
 
 
 def temporal_graph(ordered: DataFrame, aliases: DataFrame, local_prefix: str = "10.127.1.") -> Graph:
-    edges = temporal_edges(ordered)
-    ends = edges.select(*K, F.explode(F.array("src", "dst")).alias("node")).distinct()
-    labels = (
-        with_remote_label(ordered.select(*K, "node", "src_ip", "dst_ip", "src_port", "dst_port"), aliases,
-                          "label", local_prefix)
-        .select(*K, "node", "label")
-        .distinct()
-    )
-    return Graph(ends.join(labels, [*K, "node"], "left").select(*K, "node", "label"), edges)
+    # Start order links all flows of a sample that has more than one.
+    linked = ordered.where(F.col("next_node").isNotNull() | (F.col("start_rank") > 0))
+    labels = with_remote_label(linked.select(*K, "node", "src_ip", "dst_ip", "src_port", "dst_port"), aliases, "label", local_prefix)
+    return Graph(labels.select(*K, "node", "label").distinct(), temporal_edges(ordered))
 
 
 def flow_timeline(ordered: DataFrame, aliases: DataFrame) -> DataFrame:

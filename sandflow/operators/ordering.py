@@ -8,8 +8,8 @@ index inside its partition, and a small table of per-partition run lengths gives
 offset of each run. That table has at most one row per partition and hot group, so it
 is broadcast with a proven bound.
 
-Neighbours in an order are then found with equi-joins on ``(key, position + 1)``, which
-spread even a hot group evenly over the shuffle.
+Neighbours in a hot group's order are then found with equi-joins on ``(key, position + 1)``,
+which spread it evenly over the shuffle.
 """
 
 from __future__ import annotations
@@ -33,28 +33,37 @@ def hot_groups(df: DataFrame, keys: list[str], threshold: int) -> list:
 
 
 def with_position(df: DataFrame, keys: list[str], order: list[Column | str], name: str,
-                  threshold: int | None = None, hot: list | None = None) -> DataFrame:
+                  threshold: int | None = None, hot: list | None = None,
+                  near: dict[str, tuple[str, int]] | None = None) -> DataFrame:
     """Add ``name``: the 0-based position of each row in its group under ``order``.
 
     ``order`` must be a total order within a group (end it with a unique column), so
     positions do not depend on partitioning. ``hot`` may pass the result of
     ``hot_groups`` when several positions are added over the same groups; any superset
-    of the hot groups gives the same positions.
+    of the hot groups gives the same positions. ``near`` adds columns of neighbouring rows:
+    ``{"before": ("node", -1)}`` is the ``node`` of the previous row, and 1 means the next
+    one. Ordinary groups take them from the same sorted pass; only hot ones need a join.
     """
+    near = near or {}
     spark = df.sparkSession
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     if hot is None:
         threshold = hot_group_rows(spark) if threshold is None else threshold
         hot = hot_groups(df, keys, threshold)
     window = Window.partitionBy(*keys).orderBy(*order_cols)
+    placed = {name: (F.row_number().over(window) - 1).cast("long"),
+              **{out: (F.lead if step > 0 else F.lag)(column).over(window) for out, (column, step) in near.items()}}
     if not hot:
-        return df.withColumn(name, (F.row_number().over(window) - 1).cast("long"))
+        return df.withColumns(placed)
 
     hot_df = F.broadcast(spark.createDataFrame([tuple(r[k] for k in keys) for r in hot], df.select(*keys).schema))
-    normal = df.join(hot_df, keys, "left_anti").withColumn(name, (F.row_number().over(window) - 1).cast("long"))
+    normal = df.join(hot_df, keys, "left_anti").withColumns(placed)
     hot_rows = sum(r["_n"] for r in hot)
     parts = max(target_partitions(spark), -(-hot_rows // ROWS_PER_RANGE_PARTITION))
     ranked = _range_positions(df.join(hot_df, keys, "left_semi"), keys, order_cols, name, parts)
+    for out, (column, step) in near.items():
+        linked = next_in_order if step > 0 else previous_in_order
+        ranked = linked(ranked, keys, name, [column], "_near_").withColumnRenamed(f"_near_{column}", out)
     return normal.unionByName(ranked.select(*normal.columns))
 
 

@@ -9,18 +9,27 @@ from sandflow.operators import components, graphs, reporting
 from sandflow.operators.dedup import dedup_flows
 from sandflow.operators.lookups import canonical_family
 from sandflow.plans import inputs
+from sandflow.operators.ordering import hot_groups
 from sandflow.plans.clean import cleaned_flows
 from sandflow.schema import SAMPLE_KEY
-from sandflow.session import run_dir, stored
+from sandflow.session import hot_group_rows, run_dir, stored
 
 
 def distinct_flows(flows: DataFrame) -> DataFrame:
-    """Deduplicated flows without their packet statistics, which no graph reads."""
-    return dedup_flows(flows.drop("packet_stats"))
+    """Deduplicated flows with the columns that graphs read.
+
+    These come first in the order that decides which row of a repeated flow stays, so the others can't change them.
+    """
+    return dedup_flows(flows.select(*SAMPLE_KEY, "seq", "src_ip", "dst_ip", "src_port", "dst_port", "protocol", "time_first", "time_last", "dns_name"))
+
+
+def ordered_flows(flows: DataFrame) -> DataFrame:
+    """Deduplicated flows in their orders; hot samples are counted on the flows as they are, which is cheaper."""
+    return graphs.order_flows(distinct_flows(flows), hot=hot_groups(flows, SAMPLE_KEY, hot_group_rows(flows.sparkSession)))
 
 
 def ordered(spark: SparkSession, tables: str) -> DataFrame:
-    return graphs.order_flows(distinct_flows(inputs.flows(spark, tables)))
+    return ordered_flows(inputs.flows(spark, tables))
 
 
 def _aliases(spark: SparkSession, tables: str) -> DataFrame:
@@ -83,18 +92,18 @@ def write_sample_views(flows: DataFrame, aliases: DataFrame, out: str, timeline:
         df.hint("rebalance", F.col("family")).write.partitionBy("family").parquet(f"{out}/{name}")
         return spark.read.schema(df.schema).parquet(f"{out}/{name}").select(*df.columns)
 
-    ordered_flows = written(graphs.order_flows(distinct_flows(flows)), "ordered_flows")
+    in_order = stored(ordered_flows(flows), "ordered_flows")
     views = {
-        "host": graphs.host_graph(ordered_flows, aliases),
-        "host_flow": graphs.host_flow_graph(ordered_flows, aliases),
-        "temporal": graphs.temporal_graph(ordered_flows, aliases),
+        "host": graphs.host_graph(in_order, aliases),
+        "host_flow": graphs.host_flow_graph(in_order, aliases),
+        "temporal": graphs.temporal_graph(in_order, aliases),
     }
     out_tables = {}
     for name, graph in views.items():
         for part, df in (("nodes", graph.nodes), ("edges", graph.edges)):
             out_tables[f"{name}_{part}"] = written(df, f"{name}_graph_{part}")
     if timeline:
-        out_tables["timeline"] = written(graphs.flow_timeline(ordered_flows, aliases), "flow_timeline")
+        out_tables["timeline"] = written(graphs.flow_timeline(in_order, aliases), "flow_timeline")
     return out_tables
 
 
