@@ -21,6 +21,7 @@ from sandflow.session import hot_group_rows, reliable_checkpoint, target_partiti
 
 MAX_HOT_GROUPS = 100_000
 ROWS_PER_RANGE_PARTITION = 1_000_000
+ROWS_PER_TASK = 250_000
 
 
 def hot_groups(df: DataFrame, keys: list[str], threshold: int) -> list:
@@ -32,6 +33,27 @@ def hot_groups(df: DataFrame, keys: list[str], threshold: int) -> list:
     return rows
 
 
+def rows_and_hot_groups(df: DataFrame, keys: list[str], threshold: int) -> tuple[int, list]:
+    """The number of rows and the ``hot_groups``, in one pass. All other groups are counted together."""
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot = F.col("_n") > threshold
+    found = sizes.groupBy(hot.alias("_hot"), *[F.when(hot, F.col(k)).alias(k) for k in keys]).agg(F.sum("_n").alias("_n"))
+    rows = found.limit(MAX_HOT_GROUPS + 2).collect()
+    if len(rows) > MAX_HOT_GROUPS + 1:
+        raise ValueError("too many hot groups; raise spark.sandflow.hotGroupRows")
+    return sum(r["_n"] for r in rows), [r for r in rows if r["_hot"]]
+
+
+def beside_each_other(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """The same rows, ``rows`` in number, with all rows of a group in one partition and groups in the order of ``keys``.
+
+    What follows needs no further shuffle as long as it works within groups. A partition holds about
+    ``ROWS_PER_TASK`` rows whatever the size of the table, or one larger group; hot groups are dealt with elsewhere.
+    """
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+    return df.repartitionByRange(parts, *keys)
+
+
 def with_position(df: DataFrame, keys: list[str], order: list[Column | str], name: str,
                   threshold: int | None = None, hot: list | None = None,
                   near: dict[str, tuple[str, int]] | None = None) -> DataFrame:

@@ -9,23 +9,34 @@ from sandflow.operators import components, graphs, reporting
 from sandflow.operators.dedup import dedup_flows
 from sandflow.operators.lookups import canonical_family
 from sandflow.plans import inputs
-from sandflow.operators.ordering import hot_groups
+from sandflow.operators.ordering import beside_each_other, rows_and_hot_groups
 from sandflow.plans.clean import cleaned_flows
 from sandflow.schema import SAMPLE_KEY
 from sandflow.session import hot_group_rows, run_dir, stored
 
 
-def distinct_flows(flows: DataFrame) -> DataFrame:
-    """Deduplicated flows with the columns that graphs read.
+def distinct_flows(flows: DataFrame, rows: int | None = None) -> DataFrame:
+    """Deduplicated flows with the columns that graphs read; given the number of ``rows``, samples stay together.
 
     These come first in the order that decides which row of a repeated flow stays, so the others can't change them.
     """
-    return dedup_flows(flows.select(*SAMPLE_KEY, "seq", "src_ip", "dst_ip", "src_port", "dst_port", "protocol", "time_first", "time_last", "dns_name"))
+    read = flows.select(*SAMPLE_KEY, "seq", "src_ip", "dst_ip", "src_port", "dst_port", "protocol", "time_first", "time_last", "dns_name")
+    return dedup_flows(read if rows is None else beside_each_other(read, SAMPLE_KEY, rows))
 
 
 def ordered_flows(flows: DataFrame) -> DataFrame:
-    """Deduplicated flows in their orders; hot samples are counted on the flows as they are, which is cheaper."""
-    return graphs.order_flows(distinct_flows(flows), hot=hot_groups(flows, SAMPLE_KEY, hot_group_rows(flows.sparkSession)))
+    """Deduplicated flows in their orders.
+
+    One shuffle brings the flows of a sample together; they are deduplicated and ordered there. Only hot samples,
+    counted on the flows as they are, are deduplicated first and then spread over many tasks.
+    """
+    spark = flows.sparkSession
+    rows, hot = rows_and_hot_groups(flows, SAMPLE_KEY, hot_group_rows(spark))
+    if not hot:
+        return graphs.order_flows(distinct_flows(flows, rows), hot=[])
+    few = F.broadcast(spark.createDataFrame([tuple(r[k] for k in SAMPLE_KEY) for r in hot], flows.select(*SAMPLE_KEY).schema))
+    usual = graphs.order_flows(distinct_flows(flows.join(few, SAMPLE_KEY, "left_anti"), rows), hot=[])
+    return usual.unionByName(graphs.order_flows(distinct_flows(flows.join(few, SAMPLE_KEY, "left_semi")), hot=hot))
 
 
 def ordered(spark: SparkSession, tables: str) -> DataFrame:

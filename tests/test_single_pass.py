@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
-from sandflow.operators import classify, metering
+from sandflow.operators import classify, graphs, metering, ordering
 from sandflow.plans import build, describe, inputs
 from sandflow.sources import captures, flow_tree
 from sandflow.streaming import packets as packet_streams
@@ -71,8 +71,20 @@ def test_graphs_deduplicate_only_what_they_read(spark, small_tables):
 
 
 def test_neighbours_in_hot_samples_equal_those_in_ordinary_ones(spark, small_tables):
-    from sandflow.operators import graphs
-
     flows = describe.distinct_flows(inputs.flows(spark, small_tables)).dropDuplicates(["family", "sample", "seq"]).localCheckpoint()
     ordinary, hot = graphs.order_flows(flows, threshold=1 << 40), graphs.order_flows(flows, threshold=20)
     assert ordinary.exceptAll(hot.select(*ordinary.columns)).count() == 0 and hot.count() == ordinary.count()
+
+
+def test_tasks_that_order_flows_hold_a_bounded_number(spark, small_tables, monkeypatch):
+    flows = inputs.flows(spark, small_tables).withColumn("sample", F.concat("sample", F.col("seq").cast("string")))
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 20)
+    assert describe.ordered_flows(flows).rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
+
+
+def test_hot_samples_are_ordered_like_others(spark, odd_tables, monkeypatch):
+    flows = inputs.flows(spark, odd_tables).dropDuplicates(["family", "sample", "seq"]).localCheckpoint()
+    ordinary = describe.ordered_flows(flows).localCheckpoint()
+    monkeypatch.setattr(describe, "hot_group_rows", lambda _: 20)
+    hot = describe.ordered_flows(flows).select(*ordinary.columns).localCheckpoint()
+    assert ordinary.exceptAll(hot).count() == 0 and hot.count() == ordinary.count() > 0
