@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,17 +94,17 @@ GRAPH_NAMES = ("host", "host_flow", "temporal")
 def write_sample_views(flows: DataFrame, aliases: DataFrame, out: str, timeline: bool = True) -> dict[str, DataFrame]:
     """Write every sample's graph tables (and timeline) partitioned by family; return the written tables.
 
-    The ordered, deduplicated flows are written once first, and every graph reads them
-    from there, so deduplication and ranking run once for all views.
+    The ordered, deduplicated flows are kept on disk while the tables are written, so deduplication and ranking run
+    once for all views. Each sample's flows stay together there, so repeated nodes and edges meet without a shuffle.
     """
     spark = flows.sparkSession
 
     def written(df: DataFrame, name: str) -> DataFrame:
-        # Rebalancing gives each family a few large files, not one from every task. The schema keeps labels text.
-        df.hint("rebalance", F.col("family")).write.partitionBy("family").parquet(f"{out}/{name}")
+        # Samples lie in order of their families, so each family gets a few large files. The schema keeps labels text.
+        df.write.partitionBy("family").parquet(f"{out}/{name}")
         return spark.read.schema(df.schema).parquet(f"{out}/{name}").select(*df.columns)
 
-    in_order = stored(ordered_flows(flows), "ordered_flows")
+    in_order = ordered_flows(flows).persist(StorageLevel.DISK_ONLY)
     views = {
         "host": graphs.host_graph(in_order, aliases),
         "host_flow": graphs.host_flow_graph(in_order, aliases),
@@ -115,6 +116,7 @@ def write_sample_views(flows: DataFrame, aliases: DataFrame, out: str, timeline:
             out_tables[f"{name}_{part}"] = written(df, f"{name}_graph_{part}")
     if timeline:
         out_tables["timeline"] = written(graphs.flow_timeline(in_order, aliases), "flow_timeline")
+    in_order.unpersist()
     return out_tables
 
 
