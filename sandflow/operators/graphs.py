@@ -107,34 +107,38 @@ def start_order_edges(ordered: DataFrame) -> DataFrame:
     )
 
 
+def _end_links() -> list[F.Column]:
+    """The edges that ``end_order_edges`` gives a flow, as structs; null where there is none."""
+    jump = F.col("start_rank") - F.col("ended_rank")
+    return [
+        F.when(F.col("ended_node").isNotNull(), F.struct(
+            F.lit("end").alias("kind"), F.col("node").alias("src"), F.col("ended_node").alias("dst"), (jump > 1).alias("is_jump"))),
+        F.when(F.col("ended_node").isNotNull() & (jump < -1), F.struct(
+            F.lit("return").alias("kind"), F.col("ended_node").alias("src"), F.col("node").alias("dst"), F.lit(True).alias("is_jump"))),
+    ]
+
+
 def end_order_edges(ordered: DataFrame) -> DataFrame:
     """An ``end`` edge from each flow to the one that ended just before it.
 
     With ``d`` the flow's start rank minus its predecessor's, the edge is a jump when
     ``d > 1``; when ``d < -1`` an extra ``return`` edge, predecessor -> flow, is the jump.
     """
-    linked = ordered.where(F.col("ended_node").isNotNull()).withColumn("_d", F.col("start_rank") - F.col("ended_rank"))
-    edges = F.array(
-        F.struct(F.lit("end").alias("kind"), F.col("node").alias("src"), F.col("ended_node").alias("dst"),
-                 (F.col("_d") > 1).alias("is_jump")),
-        F.when(
-            F.col("_d") < -1,
-            F.struct(F.lit("return").alias("kind"), F.col("ended_node").alias("src"), F.col("node").alias("dst"),
-                     F.lit(True).alias("is_jump")),
-        ),
-    )
     return (
-        linked.select(*K, F.col("end_rank").cast("int").alias("end_position"), F.explode(edges).alias("_e"))
+        ordered.select(*K, F.col("end_rank").cast("int").alias("end_position"), F.explode(F.array(*_end_links())).alias("_e"))
         .where(F.col("_e").isNotNull())
         .select(*K, "end_position", "_e.kind", "_e.src", "_e.dst", "_e.is_jump")
     )
 
 
 def temporal_edges(ordered: DataFrame) -> DataFrame:
-    starts = start_order_edges(ordered).select(*K, "src", "dst", "kind", F.lit(False).alias("is_jump"))
-    ends = end_order_edges(ordered).select(*K, "src", "dst", "kind", "is_jump")
-    return starts.unionByName(ends).groupBy(*K, "src", "dst").agg(
-        F.array_sort(F.collect_set("kind")).alias("kinds"), F.bool_or("is_jump").alias("is_jump")
+    """Start-order and end-order edges as one simple graph; ``kinds`` says which of them an edge stands for."""
+    start = F.when(F.col("next_node").isNotNull(), F.struct(
+        F.lit("start").alias("kind"), F.col("node").alias("src"), F.col("next_node").alias("dst"), F.lit(False).alias("is_jump")))
+    edges = ordered.select(*K, F.explode(F.array(start, *_end_links())).alias("_e")).where(F.col("_e").isNotNull())
+    held = [F.when(F.bool_or(F.col("kind") == kind), F.lit(kind)) for kind in ("end", "return", "start")]
+    return edges.select(*K, "_e.src", "_e.dst", "_e.kind", "_e.is_jump").groupBy(*K, "src", "dst").agg(
+        F.array_compact(F.array(*held)).alias("kinds"), F.bool_or("is_jump").alias("is_jump")
     )
 
 

@@ -76,6 +76,24 @@ def test_neighbours_in_hot_samples_equal_those_in_ordinary_ones(spark, small_tab
     assert ordinary.exceptAll(hot.select(*ordinary.columns)).count() == 0 and hot.count() == ordinary.count()
 
 
+def shuffles(df):
+    """Shuffles in the plan of ``df``, without those of tables that it takes from a cache."""
+    text = df._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    return text.count("Exchange ") - text.count("BroadcastExchange ")
+
+
+@pytest.mark.parametrize("edges", [graphs.host_flow_edges, graphs.temporal_edges])
+def test_flows_of_a_sample_meet_once_for_all_graphs(spark, small_tables, edges):
+    flows = describe.ordered_flows(inputs.flows(spark, small_tables))
+    assert shuffles(edges(flows)) == 1
+    kept = flows.persist()
+    kept.count()
+    found = edges(kept)
+    found.collect()
+    assert shuffles(found) == 0
+    kept.unpersist()
+
+
 def test_tasks_that_order_flows_hold_a_bounded_number(spark, small_tables, monkeypatch):
     flows = inputs.flows(spark, small_tables).withColumn("sample", F.concat("sample", F.col("seq").cast("string")))
     monkeypatch.setattr(ordering, "ROWS_PER_TASK", 20)
