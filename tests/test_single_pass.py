@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
-from sandflow.operators import classify, graphs, metering, ordering
+from sandflow.operators import classify, cleaning, graphs, metering, ordering
 from sandflow.plans import build, describe, inputs
 from sandflow.sources import captures, flow_tree
 from sandflow.streaming import packets as packet_streams
@@ -48,6 +48,19 @@ def test_captures_are_decoded_once_for_cleaning(spark, tmp_path, monkeypatch):
         build.clean_captures(spark, str(tmp_path / "captures"), str(tmp_path / "out"), None)
 
 
+def test_flow_files_are_parsed_once_for_cleaning(spark, tmp_path, monkeypatch):
+    def clean(flows, *lists):
+        assert "MapInArrow" not in plan(flows) and flows.count() == 1
+        raise InterruptedError
+
+    (tmp_path / "family").mkdir()
+    (tmp_path / "family" / "x.csv").write_text("int FLOW_ID,string SRC_IP\n0,10.0.0.1\n")
+    spark.createDataFrame([("family", "x.csv", 1)], "family string, sample string, flows long").write.parquet(str(tmp_path / "_manifest"))
+    monkeypatch.setattr(cleaning, "clean_flows", clean)
+    with pytest.raises(InterruptedError):
+        build.clean_extracted(spark, str(tmp_path), build.Lists(None, None, [], None, None))
+
+
 def test_only_lines_reach_the_writer_of_flow_files(spark, small_tables, tmp_path):
     written = flow_tree.write_flow_tree(inputs.flows(spark, small_tables), str(tmp_path))
     given = written._jdf.queryExecution().analyzed().children().head().output().toString()
