@@ -1,5 +1,8 @@
 """Work that must be done once, or must not grow with the number of rows, however large the tables are."""
 
+import socket
+from types import SimpleNamespace
+
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
@@ -8,6 +11,7 @@ from sandflow.operators import classify, cleaning, graphs, metering, ordering
 from sandflow.plans import build, describe, inputs
 from sandflow.sources import captures, flow_tree
 from sandflow.streaming import packets as packet_streams
+from tests.test_captures import capture, udp_frame
 
 
 def plan(df):
@@ -61,6 +65,16 @@ def test_flow_files_are_parsed_once_for_cleaning(spark, tmp_path, monkeypatch):
         build.clean_extracted(spark, str(tmp_path), build.Lists(None, None, [], None, None))
 
 
+def test_repeated_addresses_become_text_once(monkeypatch):
+    asked = []
+    monkeypatch.setattr(captures, "socket", SimpleNamespace(AF_INET=socket.AF_INET, AF_INET6=socket.AF_INET6,
+                                                            inet_ntop=lambda *a: asked.append(a) or socket.inet_ntop(*a)))
+    data = capture([(t, udp_frame("192.0.2.201", "192.0.2.202", 1, 2, b"x")) for t in range(20)])
+    *frames, report = captures.walk_blocks(data, captures.State())
+    assert len(asked) == 2 and report == (20, 0, None)
+    assert [f[:4] for f in frames] == [(t + 1, t, "192.0.2.201", "192.0.2.202") for t in range(20)]
+
+
 def test_only_lines_reach_the_writer_of_flow_files(spark, small_tables, tmp_path):
     written = flow_tree.write_flow_tree(inputs.flows(spark, small_tables), str(tmp_path))
     given = written._jdf.queryExecution().analyzed().children().head().output().toString()
