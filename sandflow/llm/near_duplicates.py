@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from sandflow.llm.batches import mix, seeds, shingle_hashes, sliced, span_hashes, text_bytes, word_spans
 from sandflow.operators.components import connected_components
-from sandflow.session import reliable_checkpoint, ship_package
+from sandflow.session import reliable_checkpoint, ship_package, shuffles_released
 
 BANDS, BAND_VALUES = 42, 6
 BLOCK = 2_000_000  # shingles of each side that one task compares at a time, about
@@ -151,14 +151,8 @@ def left_over_links(places: DataFrame, components: DataFrame, docs: DataFrame, s
     return dealt.groupBy("place", "line", "column").applyInArrow(compare, "src long, dst long").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)``: the smallest ``doc_id`` that links of near-duplicates lead to.
-
-    Documents are linked when their shingle sets have at least ``percent`` % of their union in common.
-    The bands are chosen for 80 % and more.
-    """
-    if percent < 80:
-        raise ValueError("the bands find similarities of 80 % and more")
+def _linked(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Signatures of all documents, ``(set_a, set_b, node, size)`` of distinct sets, and ``(node, component)`` of linked ones."""
     signed = reliable_checkpoint(signatures(docs, shingle_words))
     full = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     classes = reliable_checkpoint(full.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("size")))
@@ -189,6 +183,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     if not more.isEmpty():
         links = links.unionByName(more)
         components = connected_components(nodes(links), links)
+    return signed, classes, components
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)``: the smallest ``doc_id`` that links of near-duplicates lead to.
+
+    Documents are linked when their shingle sets have at least ``percent`` % of their union in common.
+    The bands are chosen for 80 % and more.
+    """
+    if percent < 80:
+        raise ValueError("the bands find similarities of 80 % and more")
+    with shuffles_released(docs.sparkSession):
+        signed, classes, components = _linked(docs, shingle_words, percent)
     classes = classes.join(components, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component_id"))
     return (signed.select("doc_id", "n_shingles", "set_a", "set_b").join(classes, ["set_a", "set_b"], "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+import re
+import time
 
 import pytest
 
 import corpus_pipeline
 from sandflow.llm import archives, language, lines, near_duplicates, toxicity, winnowing
 from sandflow.llm.token_files import spaced_words
+from sandflow.session import RELEASE_CONF
 
 DOCS = "doc_id long, text string"
 NOTICE = "The same notice stands below every single article here"
@@ -110,3 +113,18 @@ def test_stages_drop_what_they_name_and_keep_all_columns(spark, tables):
     assert cleaned[110].n_chars == len(cleaned[110].text)
     assert every - ids(corpus_pipeline.drop_near_duplicates(spark, docs, folder)) == {100}
     assert every - ids(corpus_pipeline.drop_benchmark(spark, docs, folder)) == {101}
+
+
+def test_near_duplicates_delete_the_shuffle_files_of_finished_steps(spark):
+    texts = [" ".join(f"w{i % 7}x{k}" for k in range(40)) + f" {i}" for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    stored = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: set(re.findall(r"shuffle_\d+", stored.getAllFiles().mkString(" ")))
+    before, setting = shuffles(), spark.conf.get(RELEASE_CONF, None)
+    found = near_duplicates.near_duplicates(docs, shingle_words=4)
+    for _ in range(50):  # files are deleted in the background
+        if len(left := shuffles() - before) < 5:  # of about 70
+            break
+        time.sleep(0.1)
+    assert len(left) < 5 and spark.conf.get(RELEASE_CONF, None) == setting
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 7 for i in range(20)}
