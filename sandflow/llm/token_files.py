@@ -15,12 +15,15 @@ blocks' table (ids, checksum, 16-bit words), the document table (doc_id, ids), t
 from __future__ import annotations
 
 import json
+import os
 import re
 import uuid
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,16 +33,20 @@ from sandflow.sources.files import filesystem_for, qualified
 
 MAGIC = b"IDRC1\n"
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-BLOCK = 2048  # ids
-FILE_IDS = 1_500_000
-_SLOTS = 1024  # contexts remembered by each block and order
+MARK = SEPARATORS[-1]
+BLOCK = 1024  # ids
+FILE_IDS = 3_000_000  # a step codes one id of every block, so a file of many blocks costs less for each id
+KNOWN_WORDS = 900_000
+_SLOTS = 256  # contexts remembered by each block and order
 _ORDER0_BITS, _SHARES = 20, 64  # order 0 has this total; predictions get up to 62 of 64 shares
 _U = np.uint64
 
 
 def _shares(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids and how much of the total of ``2 ** _ORDER0_BITS`` each has, at least 1."""
-    kinds, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)
+    kinds = np.flatnonzero(counts)
+    counts = counts[kinds]
     total = 1 << _ORDER0_BITS
     if len(kinds) > total // 2:
         raise ValueError("more distinct ids than a file can hold")
@@ -121,7 +128,7 @@ def encode_blocks(symbols: np.ndarray, lengths: np.ndarray, widths: np.ndarray)
 def decode_blocks(words: np.ndarray, first: np.ndarray, lengths: np.ndarray, widths: np.ndarray) -> np.ndarray:
     """The symbols of all blocks end to end; block i begins at ``words[first[i]]``. Blocks come longest first."""
     below = np.concatenate([[0], np.cumsum(widths)])[:-1]
-    owner = np.repeat(np.arange(len(widths)), widths)  # symbol of each unit of order 0
+    owner = np.repeat(np.arange(len(widths), dtype=np.int32), widths)  # symbol of each unit of order 0
     n, starts, steps = len(lengths), np.cumsum(lengths) - lengths, int(lengths.max(initial=0))
     blocks, out = _Blocks(n), np.zeros(int(lengths.sum()), np.int64)
     words, at = np.concatenate([words, np.zeros(4, words.dtype)]).astype(_U), first.astype(np.int64)
@@ -161,7 +168,9 @@ def pack(doc_ids: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> bytes:
     """One file with the ids of some documents, end to end in ``ids``."""
     kinds, widths = _shares(ids) if len(ids) else (np.zeros(0, np.int64), np.zeros(0, np.int64))
     lengths = _cut(len(ids))
-    coded = encode_blocks(np.searchsorted(kinds, ids), lengths, widths) if len(ids) else []
+    place = np.zeros(kinds.max(initial=-1) + 1, np.int64)
+    place[kinds] = np.arange(len(kinds))
+    coded = encode_blocks(place[ids], lengths, widths) if len(ids) else []
     ends = np.cumsum(lengths)
     sums = [zlib.crc32(ids[e - n:e].astype("<u4").tobytes()) for e, n in zip(ends, lengths)]
     table = np.array([lengths, sums, [len(c) for c in coded]], "<u4").T if coded else np.zeros((0, 3), "<u4")
@@ -194,12 +203,63 @@ def spaced_words(text: str) -> list[str]:
     return [w for w in re.split(rf"[^\S{SEPARATORS}]+", text) if w]
 
 
-def _tokenized(texts: list[str], tokenizer, known: dict[str, list[int]], end_id: int) -> list[np.ndarray]:
-    """Ids of each text with the end id. White space parts tokens, so each distinct word is encoded once."""
-    split = [spaced_words(t) for t in texts]
-    new = list({w for words in split for w in words} - known.keys())
-    known.update(zip(new, (e.ids for e in tokenizer.encode_batch(new, add_special_tokens=False))))
-    return [np.array([i for w in words for i in known[w]] + [end_id], np.int64) for words in split]
+class WordTokenizer:
+    """A tokenizer that drops white space. Since that parts tokens, each distinct word is encoded once and remembered."""
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        self.tokenizer = Tokenizer.from_str(definition)
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.mark = mark[0] if len(mark) == 1 else -1
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}  # place of each word in the two arrays below
+        self.ends, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def _learn(self, words: list[str]) -> None:
+        ends, ids = [self.ends], [self.ids]
+        for k in range(0, len(words), 100):
+            lot = words[k:k + 100]
+            # One text for many words costs less than a text for each; a mark between them shows where each one ends.
+            found = np.array(self.tokenizer.encode_batch_fast([f" {MARK} ".join(lot)], add_special_tokens=False)[0].ids, np.uint32)
+            marks = np.flatnonzero(found == self.mark)
+            if len(marks) == len(lot) - 1:
+                sizes, found = np.diff(np.concatenate([[-1], marks, [len(found)]])) - 1, np.delete(found, marks)
+            else:  # a word holds the mark, or the tokenizer has no id for it alone
+                each = self.tokenizer.encode(lot, is_pretokenized=True, add_special_tokens=False)
+                sizes, found = np.bincount(np.array(each.word_ids, np.int64), minlength=len(lot)), np.array(each.ids, np.uint32)
+            ids.append(found)
+            ends.append(ends[-1][-1] + np.cumsum(sizes))
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.ends, self.ids = np.concatenate(ends), np.concatenate(ids)
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each text and all ids end to end; each text ends with ``end_id``. Null is empty."""
+        texts = pc.fill_null(texts, "")
+        if len(self.known) > KNOWN_WORDS or len(self.ids) > 10 * KNOWN_WORDS:  # the memory of a word list that grows with the text is bounded by starting anew
+            self.forget()
+        if pc.any(pc.match_substring_regex(texts, f"[{SEPARATORS}]")).as_py():
+            split = pa.array([spaced_words(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+        else:
+            split = pc.utf8_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        self._learn([w for w in distinct if w not in self.known])
+        at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        sizes = self.ends[at + 1] - self.ends[at]
+        ids = self.ids[np.repeat(self.ends[at], sizes) + ranges(sizes)]
+        rows = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
+        stops = np.concatenate([[0], np.cumsum(sizes)])[rows]
+        return np.diff(stops) + 1, np.insert(ids, stops[1:], end_id)
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """One for all tasks of a worker, which then also share the words."""
+    return WordTokenizer(definition)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 1) -> DataFrame:
@@ -217,33 +277,25 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
 
     def write(batches):
         from pyspark import TaskContext
-        from tokenizers import Tokenizer
 
-        tokenizer, known = Tokenizer.from_str(definition.value), {}
+        tokenizer = _tokenizer(definition.value)
         store, root = filesystem_for(folder)
         store.create_dir(root, recursive=True)
         part, written = TaskContext.get().partitionId(), []
-        waiting: list[tuple[int, np.ndarray]] = []
+        waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # doc_ids, numbers of ids, ids
 
         def flush():
             name = f"{root}/part-{part:06d}-{len(written):05d}-{uuid.uuid4().hex}.ids"
-            ids = [x for _, x in waiting]
-            data = pack(np.array([-(2**63) if d is None else d for d, _ in waiting]), np.array([len(x) for x in ids]), np.concatenate(ids))
-            with store.open_output_stream(name) as out:
-                out.write(data)
-            written.append((name, sum(map(len, ids)), len(ids)))
+            doc_ids, sizes, ids = map(np.concatenate, zip(*waiting))
             waiting.clear()
+            with store.open_output_stream(name) as out:
+                out.write(pack(doc_ids, sizes, ids))
+            written.append((name, len(ids), len(doc_ids)))
 
-        held = 0
-        for batch in sliced(batches, "text"):
-            if len(known) > 300_000:  # the memory of a word list that grows with the text is bounded by starting anew
-                known.clear()
-            for doc, ids in zip(batch["doc_id"].to_pylist(), _tokenized(batch["text"].to_pylist(), tokenizer, known, end_id)):
-                waiting.append((doc, ids))
-                held += len(ids)
-                if held >= FILE_IDS:
-                    flush()
-                    held = 0
+        for batch in sliced(batches, "text", 4_000_000):
+            waiting.append((pc.fill_null(batch["doc_id"], -(2**63)).to_numpy(), *tokenizer.encode(batch["text"], end_id)))
+            if sum(len(ids) for *_, ids in waiting) >= FILE_IDS:
+                flush()
         if waiting:
             flush()
         yield pa.RecordBatch.from_arrays(

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import time
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from sandflow.llm import archives, language, lines, near_duplicates, toxicity, winnowing
-from sandflow.llm.token_files import spaced_words
+from sandflow.llm.token_files import _tokenizer, spaced_words
 from sandflow.session import RELEASE_CONF
 
+TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
+needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no folder")
 DOCS = "doc_id long, text string"
 NOTICE = "The same notice stands below every single article here"
 
@@ -128,3 +133,21 @@ def test_near_duplicates_delete_the_shuffle_files_of_finished_steps(spark):
         time.sleep(0.1)
     assert len(left) < 5 and spark.conf.get(RELEASE_CONF, None) == setting
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 7 for i in range(20)}
+
+
+@needs_tokenizers
+def test_each_distinct_word_is_encoded_once_and_as_in_its_text():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    with open(file, encoding="utf-8") as f:
+        ours = _tokenizer(f.read())
+    plain, kept = Tokenizer.from_file(file), ours.tokenizer
+    texts = ["It's 10% <b>OFF</b>\n　now…", None, "", " a\x1fb \x1f c\x1c ", "ÉTÉ été", "<|endoftext|> it's now"] + [" ".join(words(random.Random(i), 90)) for i in range(9)]
+    for again in (False, True):
+        sizes, ids = ours.encode(pa.array(texts), 1)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [[*plain.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
+        ours.tokenizer = None  # the second time every word is known
+    ours.tokenizer = kept
+    with open(file, encoding="utf-8") as f:
+        assert _tokenizer(f.read()) is ours  # other tasks of the same worker know them too
