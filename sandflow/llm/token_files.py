@@ -20,6 +20,7 @@ import re
 import uuid
 import zlib
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sandflow.llm.batches import ranges, sliced
+from sandflow.llm.batches import sliced
 from sandflow.session import run_dir, ship_package, target_partitions
 from sandflow.sources.files import filesystem_for, qualified
 
@@ -37,9 +38,15 @@ MARK = SEPARATORS[-1]
 BLOCK = 1024  # ids
 FILE_IDS = 3_000_000  # a step codes one id of every block, so a file of many blocks costs less for each id
 KNOWN_WORDS = 900_000
+#: How many tokenizers part words: contractions, letters, single digits, other signs.
+WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Words of ASCII and the letters of Latin-1, without ' (contractions) and < (special tokens), and their parts other than letters.
+PLAIN = "^[!-&(-;=-~À-ÖØ-öø-ÿ]+$"
+PARTS = r"([0-9]|[!-/:-@\[-`{-~]+)"
 _SLOTS = 256  # contexts remembered by each block and order
 _ORDER0_BITS, _SHARES = 20, 64  # order 0 has this total; predictions get up to 62 of 64 shares
-_U = np.uint64
+_UNIT = np.int32(1 << _ORDER0_BITS)
+_I, _U = np.int32, np.uint64
 
 
 def _shares(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,108 +62,123 @@ def _shares(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return kinds, widths
 
 
+def _pick(chosen: np.ndarray, x, y) -> np.ndarray:
+    """``x`` where chosen, else ``y``. Unlike ``np.where`` it has no branches, which are slow when choices look random."""
+    return y + (x - y) * chosen
+
+
 class _Blocks:
-    """What every block has learned so far: its remembered followers and how often each prediction was right."""
+    """What every block has learned so far: its remembered followers and how often each prediction was right.
+
+    Numbers are of 32 bits, which the coder's steps pass through faster; only the lowest bits of the products that choose a
+    slot count, so these may overflow.
+    """
 
     def __init__(self, n: int):
         self.followers = np.zeros((2, n * _SLOTS), np.int32)  # (symbol + 1) * 4 + confidence
         # By both confidences: how often order 2 was right, order 1 was right, and either was asked.
         self.right = [np.full(n * 16, start, np.float32) for start in (1, 1, 4)]
-        self.one = np.zeros(n, np.int64)
-        self.two = np.zeros(n, np.int64)
+        self.one = np.zeros(n, np.int32)
+        self.two = np.zeros(n, np.int32)
         self.first, self.own = np.arange(n) * _SLOTS, np.arange(n) * 16
 
     def predict(self, live: int):
         """Symbols predicted by order 2 and 1 (-1: none) and the shares that they get, for the first blocks."""
         one, two, first = self.one[:live], self.two[:live], self.first[:live]
-        self.at = (first + ((one * 40503 + two * 30011) >> 3 & _SLOTS - 1), first + (one * 2654435761 >> 7 & _SLOTS - 1))
+        self.at = (first + ((one * _I(40503) + two * _I(30011)) >> 3 & _SLOTS - 1), first + (one * _I(2654435761 - 2**32) >> 7 & _SLOTS - 1))
         self.held = tuple(f[at] for f, at in zip(self.followers, self.at))
-        a, b = ((h >> 2) - 1 for h in self.held)
-        self.kind = self.own[:live] + (self.held[0] & 3) * 4 + (self.held[1] & 3)
+        self.guessed = a, b = tuple((h >> 2) - 1 for h in self.held)
+        self.sure = tuple(h & 3 for h in self.held)
+        self.kind = self.own[:live] + (self.sure[0] * 4 + self.sure[1])
         self.seen = [r[self.kind] for r in self.right]
         scale = np.float32(_SHARES - 2) / self.seen[2]
-        b[a == b] = -1
-        return a, b, (self.seen[0] * scale * (a >= 0)).astype(np.int64), (self.seen[1] * scale * (b >= 0)).astype(np.int64)
+        b = _pick(a == b, _I(-1), b)
+        return a, b, (self.seen[0] * scale * (a >= 0)).astype(np.int32), (self.seen[1] * scale * (b >= 0)).astype(np.int32)
 
     def learn(self, symbols: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-        live = len(symbols)
+        live, new = len(symbols), (symbols + 1) * 4
         for right, seen, more in zip(self.right, self.seen, (symbols == a, symbols == b, np.float32(1))):
             right[self.kind] = seen + more
-        for followers, at, held in zip(self.followers, self.at, self.held):
-            sure, same = held & 3, (held >> 2) - 1 == symbols
-            followers[at] = np.where(same, held + (sure < 3), np.where(sure > 1, held - 1, (symbols + 1) * 4))
+        for followers, at, held, guess, sure in zip(self.followers, self.at, self.held, self.guessed, self.sure):
+            same = guess == symbols
+            followers[at] = _pick(same | (sure > 1), held + same * (_I(1) + (sure < 3)) - _I(1), new)
         self.two[:live], self.one[:live] = self.one[:live], symbols + 1
 
 
 def encode_blocks(symbols: np.ndarray, lengths: np.ndarray, widths: np.ndarray) -> list[np.ndarray]:
     """The 16-bit words of every block. ``symbols`` are places in the table of ids, blocks end to end, longest first."""
-    below = np.concatenate([[0], np.cumsum(widths)])[:-1]
-    n, starts, steps = len(lengths), np.cumsum(lengths) - lengths, int(lengths.max(initial=0))
-    blocks = _Blocks(n)
+    below = np.concatenate([[0], np.cumsum(widths)]).astype(np.int32)
+    n, steps = len(lengths), int(lengths.max(initial=0))
+    blocks, by_step = _Blocks(n), np.zeros((steps, n), np.int32)
+    by_step.T[np.arange(steps) < lengths[:, None]] = symbols
     low, span, count = np.zeros(n, _U), np.full(n, 1 << 48, _U), np.zeros(n, np.int64)
-    words = np.zeros((n, 2 * steps + 4), np.uint32)  # a word may hold a carry for the one before it until the end
+    every, words = np.arange(n), np.zeros((2 * steps + 4, n), np.uint32)  # a word may hold a carry for the one before it until the end
     lives = np.searchsorted(-lengths, -np.arange(1, steps + 1), "right")
-    for step, live in enumerate(lives):
-        own = symbols[starts[:live] + step]
+    for own, live in zip(by_step, lives):
+        own = own[:live]
         a, b, share_a, share_b = blocks.predict(live)
         rest = _SHARES - share_a - share_b
         is_a, is_b = (own == a) & (share_a > 0), (own == b) & (share_b > 0)
-        unit = 1 << _ORDER0_BITS
-        begin = np.where(is_a, 0, np.where(is_b, share_a * unit, (share_a + share_b) * unit + below[own] * rest))
-        width = np.where(is_a, share_a * unit, np.where(is_b, share_b * unit, widths[own] * rest))
+        end_a, end_b = share_a * _UNIT, (share_a + share_b) * _UNIT
+        under = below[own]
+        begin = _pick(is_a, _I(0), _pick(is_b, end_a, end_b + under * rest))
+        width = _pick(is_a, end_a, _pick(is_b, end_b - end_a, (below[own + 1] - under) * rest))
         part = span[:live] >> _U(_ORDER0_BITS + 6)
         l, s = low[:live] + part * begin.astype(_U), part * width.astype(_U)
         for _ in range(2):
-            small = np.flatnonzero(s < _U(1 << 32))
-            if not len(small):
+            small = s < _U(1 << 32)
+            if not small.any():
                 break
-            words[small, count[small]] = l[small] >> _U(32)
-            l[small] = (l[small] & _U(0xFFFFFFFF)) << _U(16)
-            s[small] <<= _U(16)
-            count[small] += 1
+            top, bits = l >> _U(32), small * _U(16)
+            words[count[:live], every[:live]] = top  # where the span is not small, a later word takes this place
+            l = l - (top << _U(32)) * small << bits
+            s <<= bits
+            count[:live] += small
         low[:live], span[:live] = l, s
         blocks.learn(own, a, b)
     for _ in range(3):
-        words[np.arange(n), count] = low >> _U(32)
+        words[count, every] = low >> _U(32)
         low = (low & _U(0xFFFFFFFF)) << _U(16)
         count += 1
     for k in range(int(count.max(initial=1)) - 1, 0, -1):
-        words[:, k - 1] += words[:, k] >> 16
-    return [line[:c].astype("<u2") for line, c in zip(words & 0xFFFF, count)]
+        words[k - 1] += words[k] >> 16
+    return [line[:c] for line, c in zip(np.ascontiguousarray(words.astype("<u2").T), count)]
 
 
 def decode_blocks(words: np.ndarray, first: np.ndarray, lengths: np.ndarray, widths: np.ndarray) -> np.ndarray:
     """The symbols of all blocks end to end; block i begins at ``words[first[i]]``. Blocks come longest first."""
-    below = np.concatenate([[0], np.cumsum(widths)])[:-1]
+    below = np.concatenate([[0], np.cumsum(widths)]).astype(np.int32)
     owner = np.repeat(np.arange(len(widths), dtype=np.int32), widths)  # symbol of each unit of order 0
-    n, starts, steps = len(lengths), np.cumsum(lengths) - lengths, int(lengths.max(initial=0))
-    blocks, out = _Blocks(n), np.zeros(int(lengths.sum()), np.int64)
-    words, at = np.concatenate([words, np.zeros(4, words.dtype)]).astype(_U), first.astype(np.int64)
-    code, span = (words[at] << _U(32)) | (words[at + 1] << _U(16)) | words[at + 2], np.full(n, 1 << 48, _U)
+    n, steps = len(lengths), int(lengths.max(initial=0))
+    blocks, by_step = _Blocks(n), np.zeros((steps, n), np.int32)
+    words, at = np.concatenate([words, np.zeros(4, words.dtype)]), first.astype(np.int64)
+    code, span = (words[at].astype(_U) << _U(32)) | (words[at + 1].astype(_U) << _U(16)) | words[at + 2], np.full(n, 1 << 48, _U)
     at = at + 3
-    unit = 1 << _ORDER0_BITS
-    for step, live in enumerate(np.searchsorted(-lengths, -np.arange(1, steps + 1), "right")):
+    for out, live in zip(by_step, np.searchsorted(-lengths, -np.arange(1, steps + 1), "right")):
         a, b, share_a, share_b = blocks.predict(live)
         rest = _SHARES - share_a - share_b
         part = span[:live] >> _U(_ORDER0_BITS + 6)
-        place = np.minimum(code[:live] // part, _U(_SHARES * unit - 1)).astype(np.int64)
-        is_a, is_b = place < share_a * unit, place < (share_a + share_b) * unit
-        own = owner[np.maximum(place - (share_a + share_b) * unit, 0) // rest]
-        begin = np.where(is_a, 0, np.where(is_b, share_a * unit, (share_a + share_b) * unit + below[own] * rest))
-        width = np.where(is_a, share_a * unit, np.where(is_b, share_b * unit, widths[own] * rest))
-        own = np.where(is_a, a, np.where(is_b, b, own))
+        place = np.minimum(code[:live] // part, _U(_SHARES * _UNIT - 1)).astype(np.int32)
+        end_a, end_b = share_a * _UNIT, (share_a + share_b) * _UNIT
+        is_a, is_b = place < end_a, place < end_b
+        own = owner[np.maximum(place - end_b, 0) // rest]
+        under = below[own]
+        begin = _pick(is_a, _I(0), _pick(is_b, end_a, end_b + under * rest))
+        width = _pick(is_a, end_a, _pick(is_b, end_b - end_a, (below[own + 1] - under) * rest))
+        own = _pick(is_a, a, _pick(is_b, b, own))
         c, s = code[:live] - part * begin.astype(_U), part * width.astype(_U)
         for _ in range(2):
-            small = np.flatnonzero(s < _U(1 << 32))
-            if not len(small):
+            small = s < _U(1 << 32)
+            if not small.any():
                 break
-            c[small] = (c[small] << _U(16)) | words[np.minimum(at[small], len(words) - 1)]
-            s[small] <<= _U(16)
-            at[small] += 1
+            bits = small * _U(16)
+            c = (c << bits) | words[np.minimum(at[:live], len(words) - 1)] * small
+            s <<= bits
+            at[:live] += small
         code[:live], span[:live] = c, s
-        out[starts[:live] + step] = own
+        out[:live] = own
         blocks.learn(own, a, b)
-    return out
+    return by_step.T[np.arange(steps) < lengths[:, None]]
 
 
 def _cut(counts: int) -> np.ndarray:
@@ -203,38 +225,102 @@ def spaced_words(text: str) -> list[str]:
     return [w for w in re.split(rf"[^\S{SEPARATORS}]+", text) if w]
 
 
+def _runs(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``ids`` that begin at ``starts``, end to end."""
+    stops = np.cumsum(sizes)
+    return ids[np.repeat(starts - stops + sizes, sizes) + np.arange(sizes.sum())]
+
+
+def _parts_plain_words(definition: dict) -> bool:
+    """Whether the tokenizer surely ignores the case of words that are ``PLAIN`` and encodes their ``PARTS`` one by one."""
+    normal, cut, model = (definition.get(k) or {} for k in ("normalizer", "pre_tokenizer", "model"))
+    steps = cut.get("pretokenizers", [])
+    return (
+        [n["type"] for n in normal.get("normalizers", [])] == ["NFC", "Replace", "Lowercase"]
+        and normal["normalizers"][1]["pattern"] == {"Regex": r"\s+"}
+        and [s["type"] for s in steps] == ["Split", "ByteLevel"]
+        and steps[0] == {"type": "Split", "pattern": {"Regex": WORD_PARTS}, "behavior": "Removed", "invert": True}
+        and not steps[1]["add_prefix_space"] and not steps[1]["use_regex"]
+        and model.get("type") == "BPE" and bool(model.get("end_of_word_suffix"))
+        and all(t["content"].startswith("<") for t in definition.get("added_tokens", []))
+    )
+
+
 class WordTokenizer:
-    """A tokenizer that drops white space. Since that parts tokens, each distinct word is encoded once and remembered."""
+    """A tokenizer that drops white space. Since that parts tokens, each distinct word is encoded once and remembered.
+
+    A tokenizer that also ignores case and parts letters, digits and other signs (``PARTS``) gets words of plain
+    characters cut there first, so that "Word", "word," and "(word)" are encoded once between them.
+    """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
         mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.mark = mark[0] if len(mark) == 1 else -1
+        self.plain = None
+        if _parts_plain_words(json.loads(definition)):
+            # The same model; what the rest of the tokenizer does to a part of a plain word is done already.
+            self.plain = Tokenizer(self.tokenizer.model)
+            self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+            vocabulary = self.tokenizer.get_vocab()
+            self.last = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a part
+            self.last[[i for token, i in vocabulary.items() if token.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}  # place of each word in the two arrays below
-        self.ends, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+        self.known: dict[str, int] = {"": 0}  # place of each word or part in the two arrays below
+        self.ends, self.ids = np.zeros(2, np.int64), np.zeros(0, np.uint32)
 
-    def _learn(self, words: list[str]) -> None:
-        ends, ids = [self.ends], [self.ids]
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each word and all ids."""
+        sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
         for k in range(0, len(words), 100):
             lot = words[k:k + 100]
             # One text for many words costs less than a text for each; a mark between them shows where each one ends.
             found = np.array(self.tokenizer.encode_batch_fast([f" {MARK} ".join(lot)], add_special_tokens=False)[0].ids, np.uint32)
             marks = np.flatnonzero(found == self.mark)
             if len(marks) == len(lot) - 1:
-                sizes, found = np.diff(np.concatenate([[-1], marks, [len(found)]])) - 1, np.delete(found, marks)
+                size, found = np.diff(np.concatenate([[-1], marks, [len(found)]])) - 1, np.delete(found, marks)
             else:  # a word holds the mark, or the tokenizer has no id for it alone
                 each = self.tokenizer.encode(lot, is_pretokenized=True, add_special_tokens=False)
-                sizes, found = np.bincount(np.array(each.word_ids, np.int64), minlength=len(lot)), np.array(each.ids, np.uint32)
+                size, found = np.bincount(np.array(each.word_ids, np.int64), minlength=len(lot)), np.array(each.ids, np.uint32)
+            sizes.append(size)
             ids.append(found)
-            ends.append(ends[-1][-1] + np.cumsum(sizes))
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.ends, self.ids = np.concatenate(ends), np.concatenate(ids)
+        return np.concatenate(sizes), np.concatenate(ids)
+
+    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for parts of plain words, whose last ids show where they end."""
+        texts = [" ".join(parts[k:k + 100]) for k in range(0, len(parts), 100)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(self.plain.encode_batch_fast([t], add_special_tokens=False)[0].ids, np.uint32) for t in texts)])
+        stops = np.flatnonzero(self.last[ids])
+        return (np.diff(stops, prepend=-1), ids) if len(stops) == len(parts) else self._encode_words(parts)
+
+    def _learn(self, words: list[str]) -> None:
+        if not words:
+            return
+        plain = pc.match_substring_regex(pa.array(words), PLAIN).to_numpy(zero_copy_only=False) if self.plain else np.zeros(len(words), bool)
+        parts, others = list(compress(words, plain)), list(compress(words, ~plain))
+        (sizes, ids), (more_sizes, more_ids) = self._encode_parts(parts) if parts else self._encode_words([]), self._encode_words(others)
+        self.known.update(zip(parts + others, range(len(self.known), len(self.known) + len(words))))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate([sizes, more_sizes]))])
+        self.ids = np.concatenate([self.ids, ids, more_ids])
+
+    def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each word end, after a zero, and all ids."""
+        stops = np.arange(len(words) + 1)
+        if self.plain:
+            cut = pc.replace_substring_regex(pc.utf8_lower(words), PARTS, r" \1 ")  # an empty part has no ids
+            parts = pc.split_pattern(pc.if_else(pc.match_substring_regex(words, PLAIN), cut, words), " ")
+            stops, words = np.concatenate([[0], np.cumsum(pc.list_value_length(parts).to_numpy())]), parts.flatten()
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn([w for w in distinct if w not in self.known])
+        at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        sizes = self.ends[at + 1] - self.ends[at]
+        return np.concatenate([[0], np.cumsum(sizes)])[stops], _runs(self.ids, self.ends[at], sizes)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text and all ids end to end; each text ends with ``end_id``. Null is empty."""
@@ -246,11 +332,10 @@ class WordTokenizer:
         else:
             split = pc.utf8_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        self._learn([w for w in distinct if w not in self.known])
-        at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
-        sizes = self.ends[at + 1] - self.ends[at]
-        ids = self.ids[np.repeat(self.ends[at], sizes) + ranges(sizes)]
+        ends, ids = self._encode_distinct(words.dictionary)
+        at = words.indices.to_numpy()
+        sizes = np.diff(ends)[at]
+        ids = _runs(ids, ends[at], sizes)
         rows = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
         stops = np.concatenate([[0], np.cumsum(sizes)])[rows]
         return np.diff(stops) + 1, np.insert(ids, stops[1:], end_id)
