@@ -8,7 +8,7 @@ the first two get follows from how often they were right so far in the block, gi
 
 The coder works on all blocks of a file side by side in arrays: a step codes one id of every block.
 
-Layout, all numbers little-endian: the magic ``IDRC1``, a line of JSON (ids and their shares, blocks, documents), the
+Layout, all numbers little-endian: the magic ``IDRC2``, a line of JSON (ids and their shares, blocks, documents), the
 blocks' table (ids, checksum, 16-bit words), the document table (doc_id, ids), the words of all blocks.
 """
 
@@ -20,7 +20,7 @@ import re
 import uuid
 import zlib
 from functools import lru_cache
-from itertools import compress
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ from sandflow.llm.batches import sliced
 from sandflow.session import run_dir, ship_package, target_partitions
 from sandflow.sources.files import filesystem_for, qualified
 
-MAGIC = b"IDRC1\n"
+MAGIC = b"IDRC2\n"
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 MARK = SEPARATORS[-1]
 BLOCK = 1024  # ids
@@ -44,17 +44,19 @@ WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 PLAIN = "^[!-&(-;=-~À-ÖØ-öø-ÿ]+$"
 PARTS = r"([0-9]|[!-/:-@\[-`{-~]+)"
 _SLOTS = 256  # contexts remembered by each block and order
-_ORDER0_BITS, _SHARES = 20, 64  # order 0 has this total; predictions get up to 62 of 64 shares
-_UNIT = np.int32(1 << _ORDER0_BITS)
-_I, _U = np.int32, np.uint64
+_GAP = 16  # between blocks in memory: at distances of a power of two they would push each other out of the cache
+_UNITS = 1 << 20  # the total of order 0
+_FULL, _SMALL = 2.0**48, 2.0**32  # a range begins full and is widened by a word once it is small
+_LEAST, _MOST, _PACE = 1 / 128, 31 / 32, 1 / 16  # bounds of the share that a prediction gets, and how fast it changes
+_TRUST = np.array([_LEAST, 0.2, 0.4, 0.7])  # shares at first: nothing remembered, then by confidence
 
 
 def _shares(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids and how much of the total of ``2 ** _ORDER0_BITS`` each has, at least 1."""
+    """The distinct ids and how much of the total of ``_UNITS`` each has, at least 1."""
     counts = np.bincount(ids)
     kinds = np.flatnonzero(counts)
     counts = counts[kinds]
-    total = 1 << _ORDER0_BITS
+    total = _UNITS
     if len(kinds) > total // 2:
         raise ValueError("more distinct ids than a file can hold")
     widths = 1 + counts * (total - len(kinds)) // counts.sum()
@@ -68,117 +70,122 @@ def _pick(chosen: np.ndarray, x, y) -> np.ndarray:
 
 
 class _Blocks:
-    """What every block has learned so far: its remembered followers and how often each prediction was right.
+    """What every block has learned so far: its remembered followers, how far to trust them, and the width of its range.
 
-    Numbers are of 32 bits, which the coder's steps pass through faster; only the lowest bits of the products that choose a
-    slot count, so these may overflow.
+    Row 0 of the arrays is order 2 and row 1 is order 1. Widths are whole numbers below 2 ** 53 held as floats, which are exact
+    and need no conversion between the steps.
     """
 
-    def __init__(self, n: int):
-        self.followers = np.zeros((2, n * _SLOTS), np.int32)  # (symbol + 1) * 4 + confidence
-        # By both confidences: how often order 2 was right, order 1 was right, and either was asked.
-        self.right = [np.full(n * 16, start, np.float32) for start in (1, 1, 4)]
-        self.one = np.zeros(n, np.int32)
-        self.two = np.zeros(n, np.int32)
-        self.first, self.own = np.arange(n) * _SLOTS, np.arange(n) * 16
-
-    def predict(self, live: int):
-        """Symbols predicted by order 2 and 1 (-1: none) and the shares that they get, for the first blocks."""
-        one, two, first = self.one[:live], self.two[:live], self.first[:live]
-        self.at = (first + ((one * _I(40503) + two * _I(30011)) >> 3 & _SLOTS - 1), first + (one * _I(2654435761 - 2**32) >> 7 & _SLOTS - 1))
-        self.held = tuple(f[at] for f, at in zip(self.followers, self.at))
-        self.guessed = a, b = tuple((h >> 2) - 1 for h in self.held)
-        self.sure = tuple(h & 3 for h in self.held)
-        self.kind = self.own[:live] + (self.sure[0] * 4 + self.sure[1])
-        self.seen = [r[self.kind] for r in self.right]
-        scale = np.float32(_SHARES - 2) / self.seen[2]
-        b = _pick(a == b, _I(-1), b)
-        return a, b, (self.seen[0] * scale * (a >= 0)).astype(np.int32), (self.seen[1] * scale * (b >= 0)).astype(np.int32)
-
-    def learn(self, symbols: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-        live, new = len(symbols), (symbols + 1) * 4
-        for right, seen, more in zip(self.right, self.seen, (symbols == a, symbols == b, np.float32(1))):
-            right[self.kind] = seen + more
-        for followers, at, held, guess, sure in zip(self.followers, self.at, self.held, self.guessed, self.sure):
-            same = guess == symbols
-            followers[at] = _pick(same | (sure > 1), held + same * (_I(1) + (sure < 3)) - _I(1), new)
-        self.two[:live], self.one[:live] = self.one[:live], symbols + 1
-
-
-def encode_blocks(symbols: np.ndarray, lengths: np.ndarray, widths: np.ndarray) -> list[np.ndarray]:
-    """The 16-bit words of every block. ``symbols`` are places in the table of ids, blocks end to end, longest first."""
-    below = np.concatenate([[0], np.cumsum(widths)]).astype(np.int32)
+    def __init__(self, n: int, widths: np.ndarray):
+        # Symbols count from 1. Symbol 0 takes the whole range: it stands for ids that order 0 has no part in.
+        self.widths = np.concatenate([[_UNITS], widths]).astype(float)
+        self.below = np.concatenate([[0], np.cumsum(widths) - widths]).astype(float)
+        self.followers = np.zeros(2 * n * _SLOTS, np.int32)  # symbol * 4 + confidence
+        self.trust = np.tile(_TRUST, 2 * n)  # by confidence: the share that a prediction gets
+        self.first, self.own = np.arange(2 * n).reshape(2, n) * _SLOTS, np.arange(2 * n).reshape(2, n) * 4
+        self.context, self.span = np.zeros((2, n), np.int64), np.full(n, _FULL)
+
+    def predict(self, live: int) -> None:
+        """Look up the symbols predicted for the first blocks, and cut their shares from the ranges."""
+        self.at = (self.context[:, :live] >> 20 & _SLOTS - 1) + self.first[:, :live]
+        held = self.followers.take(self.at, mode="clip")
+        self.guess, self.sure = held >> 2, held & 3
+        self.kind = self.own[:, :live] + self.sure
+        self.share = self.trust.take(self.kind, mode="clip")
+        span = self.span[:live]
+        self.two = np.floor(span * self.share[0])
+        self.one = np.floor((span - self.two) * self.share[1])
+        self.both = self.two + self.one
+
+    def narrow(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the part of each symbol begins in its range and how wide it is; learns the symbols."""
+        live = len(symbols)
+        hit = self.guess == symbols
+        two, one = hit
+        miss = ~(two | one)
+        begin = self.both * miss + self.two * (one > two)
+        unit = np.floor(((self.span[:live] - self.both) * miss + self.two * two + self.one * one) * (1 / _UNITS))
+        symbol = symbols * miss
+        begin += unit * self.below.take(symbol, mode="clip")
+        self.trust[self.kind] = self.share + (hit * (_MOST - _LEAST) + (_LEAST - self.share)) * _PACE
+        self.followers[self.at] = symbols * 4 + np.minimum(self.sure * hit + 1, 3)
+        mixed = symbols * 2654435761
+        self.context[0, :live] = self.context[1, :live] * 5 + mixed
+        self.context[1, :live] = mixed
+        return begin, unit * self.widths.take(symbol, mode="clip")
+
+
+def _live(lengths: np.ndarray) -> list[int]:
+    """How many blocks have an id at each step."""
+    return np.searchsorted(-lengths, -np.arange(1, lengths.max(initial=0) + 1), "right").tolist()
+
+
+def encode_blocks(symbols: np.ndarray, lengths: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 16-bit words of all blocks end to end, and how many each has.
+
+    ``symbols`` are places in the table of ids, counted from 1, blocks end to end. All blocks but the last are equally long.
+    """
     n, steps = len(lengths), int(lengths.max(initial=0))
-    blocks, by_step = _Blocks(n), np.zeros((steps, n), np.int32)
-    by_step.T[np.arange(steps) < lengths[:, None]] = symbols
-    low, span, count = np.zeros(n, _U), np.full(n, 1 << 48, _U), np.zeros(n, np.int64)
-    every, words = np.arange(n), np.zeros((2 * steps + 4, n), np.uint32)  # a word may hold a carry for the one before it until the end
-    lives = np.searchsorted(-lengths, -np.arange(1, steps + 1), "right")
-    for own, live in zip(by_step, lives):
-        own = own[:live]
-        a, b, share_a, share_b = blocks.predict(live)
-        rest = _SHARES - share_a - share_b
-        is_a, is_b = (own == a) & (share_a > 0), (own == b) & (share_b > 0)
-        end_a, end_b = share_a * _UNIT, (share_a + share_b) * _UNIT
-        under = below[own]
-        begin = _pick(is_a, _I(0), _pick(is_b, end_a, end_b + under * rest))
-        width = _pick(is_a, end_a, _pick(is_b, end_b - end_a, (below[own + 1] - under) * rest))
-        part = span[:live] >> _U(_ORDER0_BITS + 6)
-        l, s = low[:live] + part * begin.astype(_U), part * width.astype(_U)
-        for _ in range(2):
-            small = s < _U(1 << 32)
-            if not small.any():
-                break
-            top, bits = l >> _U(32), small * _U(16)
-            words[count[:live], every[:live]] = top  # where the span is not small, a later word takes this place
-            l = l - (top << _U(32)) * small << bits
-            s <<= bits
-            count[:live] += small
-        low[:live], span[:live] = l, s
-        blocks.learn(own, a, b)
-    for _ in range(3):
-        words[count, every] = low >> _U(32)
-        low = (low & _U(0xFFFFFFFF)) << _U(16)
-        count += 1
-    for k in range(int(count.max(initial=1)) - 1, 0, -1):
-        words[k - 1] += words[k] >> 16
-    return [line[:c] for line, c in zip(np.ascontiguousarray(words.astype("<u2").T), count)]
+    by_block = np.zeros((n, steps + _GAP), np.int32)
+    by_block[:-1, :steps] = symbols[:(n - 1) * steps].reshape(n - 1, steps)
+    by_block[-1, :lengths[-1]] = symbols[(n - 1) * steps:]
+    blocks, low, row = _Blocks(n, widths), np.zeros(n), 0
+    words, sent = np.zeros((2 * steps + 2, n), np.uint32), np.zeros((2 * steps + 2, n), bool)
+    for own, live in zip(by_block.T, _live(lengths)):
+        blocks.predict(live)
+        begin, span = blocks.narrow(own[:live].astype(np.int64))
+        begin += low[:live]
+        small = span < _SMALL
+        top = np.floor(begin * (1 / _SMALL))  # may hold a carry for the word before it until the end
+        words[row, :live], sent[row, :live] = top, small
+        more = small * 65535.0 + 1
+        low[:live], blocks.span[:live] = (begin - top * (small * _SMALL)) * more, span * more
+        row += 1
+        if blocks.span[:live].min() < _SMALL:  # a rare id may need two words
+            few = np.flatnonzero(blocks.span[:live] < _SMALL)
+            top = np.floor(low[few] * (1 / _SMALL))
+            words[row, few], sent[row, few] = top, True
+            low[few] = (low[few] - top * _SMALL) * 65536
+            blocks.span[few] *= 65536
+            row += 1
+    low = np.ceil(low * (1 / 65536))  # two more words name a number in the range, whatever follows them
+    words[row], words[row + 1], sent[row:row + 2] = np.floor(low * (1 / 65536)), low % 65536, True
+    words, counts = words[:row + 2].T[sent[:row + 2].T], sent.sum(0)
+    while (carry := words >> 16).any():
+        words &= 65535
+        words[:-1] += carry[1:]
+    return words.astype("<u2"), counts
 
 
 def decode_blocks(words: np.ndarray, first: np.ndarray, lengths: np.ndarray, widths: np.ndarray) -> np.ndarray:
-    """The symbols of all blocks end to end; block i begins at ``words[first[i]]``. Blocks come longest first."""
-    below = np.concatenate([[0], np.cumsum(widths)]).astype(np.int32)
-    owner = np.repeat(np.arange(len(widths), dtype=np.int32), widths)  # symbol of each unit of order 0
+    """The symbols of all blocks end to end; block i begins at ``words[first[i]]``."""
+    owner = np.repeat(np.arange(1, len(widths) + 1, dtype=np.int32), widths)  # symbol of each unit of order 0
     n, steps = len(lengths), int(lengths.max(initial=0))
-    blocks, by_step = _Blocks(n), np.zeros((steps, n), np.int32)
+    blocks, by_block = _Blocks(n, widths), np.zeros((n, steps + _GAP), np.int32)
     words, at = np.concatenate([words, np.zeros(4, words.dtype)]), first.astype(np.int64)
-    code, span = (words[at].astype(_U) << _U(32)) | (words[at + 1].astype(_U) << _U(16)) | words[at + 2], np.full(n, 1 << 48, _U)
+    code = words[at] * _SMALL + words[at + 1] * 65536.0 + words[at + 2]
     at = at + 3
-    for out, live in zip(by_step, np.searchsorted(-lengths, -np.arange(1, steps + 1), "right")):
-        a, b, share_a, share_b = blocks.predict(live)
-        rest = _SHARES - share_a - share_b
-        part = span[:live] >> _U(_ORDER0_BITS + 6)
-        place = np.minimum(code[:live] // part, _U(_SHARES * _UNIT - 1)).astype(np.int32)
-        end_a, end_b = share_a * _UNIT, (share_a + share_b) * _UNIT
-        is_a, is_b = place < end_a, place < end_b
-        own = owner[np.maximum(place - end_b, 0) // rest]
-        under = below[own]
-        begin = _pick(is_a, _I(0), _pick(is_b, end_a, end_b + under * rest))
-        width = _pick(is_a, end_a, _pick(is_b, end_b - end_a, (below[own + 1] - under) * rest))
-        own = _pick(is_a, a, _pick(is_b, b, own))
-        c, s = code[:live] - part * begin.astype(_U), part * width.astype(_U)
-        for _ in range(2):
-            small = s < _U(1 << 32)
-            if not small.any():
-                break
-            bits = small * _U(16)
-            c = (c << bits) | words[np.minimum(at[:live], len(words) - 1)] * small
-            s <<= bits
+    with np.errstate(over="ignore"):  # the code of a damaged block may leave its range
+        for out, live in zip(by_block.T, _live(lengths)):
+            blocks.predict(live)
+            now, both = code[:live], blocks.both
+            unit = np.floor((blocks.span[:live] - both) * (1 / _UNITS))
+            place = np.minimum(np.maximum(now - both, 0) / unit, _UNITS - 1).astype(np.int64)
+            own = owner.take(place, mode="clip")
+            two, hit = now < blocks.two, now < both
+            own = _pick(hit, _pick(two, blocks.guess[0], blocks.guess[1]), own)
+            out[:live] = own
+            begin, span = blocks.narrow(own.astype(np.int64))
+            small = span < _SMALL
+            more = small * 65535.0 + 1
+            code[:live], blocks.span[:live] = (now - begin) * more + words.take(at[:live], mode="clip") * small, span * more
             at[:live] += small
-        code[:live], span[:live] = c, s
-        out[:live] = own
-        blocks.learn(own, a, b)
-    return by_step.T[np.arange(steps) < lengths[:, None]]
+            if blocks.span[:live].min() < _SMALL:
+                few = np.flatnonzero(blocks.span[:live] < _SMALL)
+                code[few] = code[few] * 65536 + words.take(at[few], mode="clip")
+                blocks.span[few] *= 65536
+                at[few] += 1
+    return by_block[:, :steps].reshape(-1)[:lengths.sum()]
 
 
 def _cut(counts: int) -> np.ndarray:
@@ -190,14 +197,15 @@ def pack(doc_ids: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> bytes:
     """One file with the ids of some documents, end to end in ``ids``."""
     kinds, widths = _shares(ids) if len(ids) else (np.zeros(0, np.int64), np.zeros(0, np.int64))
     lengths = _cut(len(ids))
-    place = np.zeros(kinds.max(initial=-1) + 1, np.int64)
-    place[kinds] = np.arange(len(kinds))
-    coded = encode_blocks(place[ids], lengths, widths) if len(ids) else []
+    place = np.zeros(kinds.max(initial=-1) + 1, np.int32)
+    place[kinds] = np.arange(1, len(kinds) + 1)
+    words, counts = encode_blocks(place[ids], lengths, widths) if len(ids) else (np.zeros(0, "<u2"), lengths)
     ends = np.cumsum(lengths)
-    sums = [zlib.crc32(ids[e - n:e].astype("<u4").tobytes()) for e, n in zip(ends, lengths)]
-    table = np.array([lengths, sums, [len(c) for c in coded]], "<u4").T if coded else np.zeros((0, 3), "<u4")
+    raw = ids.astype("<u4")
+    sums = np.array([zlib.crc32(raw[e - n:e]) for e, n in zip(ends, lengths)], "<u4")
+    table = np.array([lengths, sums, counts], "<u4").T
     head = json.dumps({"ids": kinds.tolist(), "widths": widths.tolist(), "blocks": len(table), "documents": len(doc_ids)}).encode()
-    return b"".join([MAGIC, head, b"\n", table.tobytes(), np.array([doc_ids, sizes], "<i8").tobytes(), *(c.tobytes() for c in coded)])
+    return b"".join([MAGIC, head, b"\n", table.tobytes(), np.array([doc_ids, sizes], "<i8").tobytes(), words.tobytes()])
 
 
 def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -210,10 +218,10 @@ def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     at = end + 1 + 12 * head["blocks"]
     doc_ids, sizes = np.frombuffer(data, "<i8", 2 * head["documents"], at).reshape(2, -1)
     words = np.frombuffer(data, "<u2", int(table[:, 2].sum()), at + 16 * head["documents"])
-    symbols = decode_blocks(words, np.cumsum(table[:, 2]) - table[:, 2], table[:, 0], np.array(head["widths"], np.int64)) if len(table) else np.zeros(0, np.int64)
-    ids = np.array(head["ids"], np.int64)[symbols]
+    symbols = decode_blocks(words, np.cumsum(table[:, 2]) - table[:, 2], table[:, 0], np.array(head["widths"], np.int64)) if len(table) else np.zeros(0, np.int32)
+    ids = np.array([0, *head["ids"]], "<u4")[symbols]
     for k, (stop, n, total) in enumerate(zip(np.cumsum(table[:, 0]), table[:, 0], table[:, 1])):
-        if zlib.crc32(ids[stop - n:stop].astype("<u4").tobytes()) != total:
+        if zlib.crc32(ids[stop - n:stop]) != total:
             raise ValueError(f"block {k} is damaged")
     return doc_ids, sizes, ids
 
@@ -298,15 +306,19 @@ class WordTokenizer:
         stops = np.flatnonzero(self.last[ids])
         return (np.diff(stops, prepend=-1), ids) if len(stops) == len(parts) else self._encode_words(parts)
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """Remember new words; returns their places."""
         if not words:
-            return
+            return np.zeros(0, np.int64)
         plain = pc.match_substring_regex(pa.array(words), PLAIN).to_numpy(zero_copy_only=False) if self.plain else np.zeros(len(words), bool)
         parts, others = list(compress(words, plain)), list(compress(words, ~plain))
         (sizes, ids), (more_sizes, more_ids) = self._encode_parts(parts) if parts else self._encode_words([]), self._encode_words(others)
-        self.known.update(zip(parts + others, range(len(self.known), len(self.known) + len(words))))
+        first, places = len(self.known), np.empty(len(words), np.int64)
+        self.known.update(zip(parts + others, range(first, first + len(words))))
+        places[plain], places[~plain] = np.arange(first, first + len(parts)), np.arange(first + len(parts), first + len(words))
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate([sizes, more_sizes]))])
         self.ids = np.concatenate([self.ids, ids, more_ids])
+        return places
 
     def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of each word end, after a zero, and all ids."""
@@ -317,8 +329,10 @@ class WordTokenizer:
             stops, words = np.concatenate([[0], np.cumsum(pc.list_value_length(parts).to_numpy())]), parts.flatten()
         words = words.dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn([w for w in distinct if w not in self.known])
-        at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        at = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = at < 0
+        at[new] = self._learn(list(compress(distinct, new)))
+        at = at[words.indices.to_numpy()]
         sizes = self.ends[at + 1] - self.ends[at]
         return np.concatenate([[0], np.cumsum(sizes)])[stops], _runs(self.ids, self.ends[at], sizes)
 
@@ -411,8 +425,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             for name, start in zip(batch["name"].to_pylist(), batch["start"].to_pylist()):
                 with store.open_input_stream(f"{root}/{name}") as f:
                     doc_ids, sizes, ids = unpack(f.read())
-                ends, raw = np.cumsum(sizes), ids.astype("<u4")
-                sums = [zlib.crc32(raw[e - n:e].tobytes()) for e, n in zip(ends, sizes)]
+                ends = np.cumsum(sizes)
+                sums = [zlib.crc32(ids[e - n:e]) for e, n in zip(ends, sizes)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc_ids, mask=doc_ids == -(2**63)), pa.array(start + ends - sizes), pa.array(sizes), pa.array(sums, pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"])

@@ -243,6 +243,32 @@ def test_range_coder_gives_ids_back():
         token_files.unpack(data[:-900] + bytes([data[-900] ^ 255]) + data[-899:])
 
 
+@needs_tokenizers
+def test_each_distinct_word_is_looked_up_once():
+    asked = []
+
+    class Watched(dict):
+        def get(self, word, default=None):
+            asked.append(word)
+            return super().get(word, default)
+
+        def __contains__(self, word):
+            asked.append(word)
+            return super().__contains__(word)
+
+        def __getitem__(self, word):
+            asked.append(word)
+            return super().__getitem__(word)
+
+    with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8") as f:
+        tokenizer = token_files.WordTokenizer(f.read())
+    tokenizer.known = Watched(tokenizer.known)
+    first = tokenizer.encode(pa.array(["one two three", "two 三 one"]), 1)
+    assert sorted(asked) == sorted(["one", "two", "three", "三"])
+    again = tokenizer.encode(pa.array(["one two three", "two 三 one"]), 1)
+    assert len(asked) == 8 and all((a == b).all() for a, b in zip(first, again))
+
+
 @needs_tokenizers
 def test_token_files_hold_the_tokenizers_ids(spark, scratch):
     from tokenizers import Tokenizer
