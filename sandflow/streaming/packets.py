stream_packet_flows: read each batch once and put its flows together once

Symptom: every micro-batch read its arrived packets four times and aggregated the metered packets into flows four times.
Evidence: on 1.9 million packets 19,859,117 rows were read and 775 MB shuffled; the clocks, the count of large conversations, metering and the waiting packets each scanned the source, and a self-join found each conversation's last flow.
Fix: the batch's packets and its flows stay on the executors' disks until the batch is written, and a window over each conversation's few flows replaces the self-join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2738 -> 1770 s, shuffle 9.86 -> 8.32 GB, spill 0.00 -> 0.00 GB, read 9.32 -> 5.36 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 8056 -> 7846 s, shuffle 58.03 -> 49.95 GB, spill 0.26 -> 0.54 GB, read 47.27 -> 31.92 GB, longest task 49 -> 45 s, peak JVM execution memory of a task 1846 -> 1846 MB; with hot keys, at 1 GB of input CPU 2622 -> 2400 s, shuffle 10.54 -> 8.41 GB, spill 0.00 -> 0.00 GB, read 9.17 -> 5.35 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -20,7 +20,7 @@ end of a capture, ``expire_open_flows`` emits what is still open.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -74,10 +74,11 @@ def _conversation() -> list:
 
 
 def meter_step(packets: DataFrame, limit: DataFrame | None, inactive_s: int, active_s: int):
-    """Meter ``packets``; split flows into final ones and the packets still carried.
+    """Meter ``packets`` into flows, marked ``final`` or not, and find the packets still carried.
 
     ``limit`` holds the settled boundary per sample (``bound``); None settles everything. Also returns the metered
-    packets, which both results read several times; they stay on the executors' disks until the caller unpersists them.
+    packets. These and the flows are read several times; both stay on the executors' disks until the caller unpersists
+    them.
     """
     if limit is not None:
         with_bound = packets.join(limit, SAMPLE_KEY, "left")
@@ -90,37 +91,39 @@ def meter_step(packets: DataFrame, limit: DataFrame | None, inactive_s: int, act
     flows = metering.packet_flows(metered).select(*FLOW_OUTPUT, *_conversation())
     flows = flows.withColumn("_t0", ntz_to_epoch_micros("time_first"))
     flows = flows.withColumn("_t1", ntz_to_epoch_micros("time_last"))
+    # Flows of one conversation begin at least ``inactive_s`` or ``active_s`` apart, so few of them meet here.
     conv = [*SAMPLE_KEY, "_p", "_a", "_b"]
-    last = flows.groupBy(*conv).agg(F.max_by("flow_id", F.struct("_t0", "flow_id")).alias("_last"))
-    flows = flows.join(last, conv)
+    last = F.max(F.struct("_t0", "flow_id")).over(Window.partitionBy(*conv))
+    flows = flows.dropna(subset=[*SAMPLE_KEY, "_p"]).withColumn("_last", last["flow_id"])
     if limit is not None:
         flows = flows.join(limit, SAMPLE_KEY, "left")
         final = (F.col("flow_id") != F.col("_last")) | (F.col("bound") - F.col("_t1") >= inactive_s * 1_000_000) | (
             F.col("bound") - F.col("_t0") >= active_s * 1_000_000)
     else:
         final = F.lit(True)
-    flows = flows.withColumn("_final", final)
-    done = flows.where("_final").select(*FLOW_OUTPUT)
-    open_ids = flows.where(~F.col("_final")).select(*SAMPLE_KEY, "flow_id")
+    flows = flows.select(*FLOW_OUTPUT, final.alias("final")).persist(StorageLevel.DISK_ONLY)
+    open_ids = flows.where(~F.col("final")).select(*SAMPLE_KEY, "flow_id")
     carried = metered.join(open_ids, [*SAMPLE_KEY, "flow_id"], "left_semi").select(*PACKET_COLUMNS)
-    return done, carried.unionByName(waiting), metered
+    return flows, carried.unionByName(waiting), metered
 
 
 def _metering_writer(out: str, disorder_s: int, inactive_s: int, active_s: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         carried, clocks = _state(spark, out, batch_id)
-        arrived = batch.select(*PACKET_COLUMNS)
-        seen = arrived.groupBy(*SAMPLE_KEY).agg(F.max("ts_us").alias("clock"))
+        # Read for the clocks, for metering and for what waits. Carried packets never move a clock: it has seen them.
+        packets = carried.unionByName(batch.select(*PACKET_COLUMNS)).persist(StorageLevel.DISK_ONLY)
+        seen = packets.groupBy(*SAMPLE_KEY).agg(F.max("ts_us").alias("clock"))
         clocks = clocks.unionByName(seen).groupBy(*SAMPLE_KEY).agg(F.max("clock").alias("clock"))
         base = f"{out}/state/batch_id={batch_id}"
         clocks.write.mode("overwrite").parquet(f"{base}/clocks")
         clocks = spark.read.schema(CLOCK_SCHEMA).parquet(f"{base}/clocks")
         limit = clocks.select(*SAMPLE_KEY, (F.col("clock") - disorder_s * 1_000_000).alias("bound"))
-        done, still, metered = meter_step(carried.unionByName(arrived), limit, inactive_s, active_s)
-        done.write.mode("overwrite").parquet(f"{out}/flows/batch_id={batch_id}")
+        flows, still, metered = meter_step(packets, limit, inactive_s, active_s)
+        flows.where("final").select(*FLOW_OUTPUT).write.mode("overwrite").parquet(f"{out}/flows/batch_id={batch_id}")
         still.write.mode("overwrite").parquet(f"{base}/packets")
-        metered.unpersist()
+        for kept in (flows, metered, packets):
+            kept.unpersist()
         spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").json(f"{base}/_COMPLETE")
 
     return write
@@ -139,8 +142,9 @@ def expire_open_flows(spark: SparkSession, out: str, inactive_s: int = metering.
                       active_s: int = metering.ACTIVE_S) -> None:
     """End of capture: emit every flow still open, as its timeouts would at capture end."""
     carried, _ = _state(spark, out, 1 << 62)
-    done, _, metered = meter_step(carried, None, inactive_s, active_s)
-    done.write.mode("overwrite").parquet(f"{out}/expired")
+    flows, _, metered = meter_step(carried, None, inactive_s, active_s)
+    flows.select(*FLOW_OUTPUT).write.mode("overwrite").parquet(f"{out}/expired")
+    flows.unpersist()
     metered.unpersist()
 
 
