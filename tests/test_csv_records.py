@@ -57,6 +57,20 @@ def test_flow_tree_keeps_odd_names_and_values(spark, scratch):
     assert sorted(map(repr, dataset.load_csv(spark, f"{scratch}/dataset.csv").collect())) == sorted(map(repr, flows.collect()))
 
 
+def test_rows_that_share_a_seq_are_written_in_the_order_of_their_content(spark, scratch):
+    """Also repeated rows, missing values and packets; an empty name comes before a missing one, though both are empty cells."""
+    def flow(seq, name, sent, packets):
+        return ("f", "a.csv", seq, "10.127.1.5", "198.18.0.9", 1, 53, 17, None, None, name, 1, sent, 7, 1, 1, 0, 0, packets)
+
+    ordered = [flow(1, "z", 1, None), flow(2, "", 9, None), flow(2, "a", 8, None), flow(2, "a", 8, [(None, 9, 1, 0)]), flow(2, "a", 8, [(None, 9, 1, 0)]),
+               flow(2, "a", 8, [(None, 10, 1, 0)]), flow(2, None, 7, None), flow(2, None, None, None), flow(10, "a", 1, None)]
+    for seed in range(3):
+        rows = random.Random(seed).sample(ordered, len(ordered))
+        flow_tree.write_flow_tree(spark.createDataFrame(rows, FLOW_SCHEMA), f"{scratch}/{seed}").collect()
+        back = flow_tree.read_flow_tree(spark, f"{scratch}/{seed}").orderBy("seq").collect()
+        assert [(r.dns_name, r.bytes, r.packet_stats and r.packet_stats[0].length) for r in back] == [(r[10] or None, r[12], r[18] and r[18][0][1]) for r in ordered]
+
+
 def test_headers_differ_between_files(spark, scratch):
     os.makedirs(f"{scratch}/t/fam/deeper")
     for name, text in {"a.csv": "uint16 DST_PORT,string DNS_NAME\r\n53,x\r\n\r\n54,\r\n", "b.csv": "DNS_NAME, ipaddr   SRC_IP\r\ny,10.0.0.1\n", "c.csv": "", "d.csv": "time TIME_FIRST\n",

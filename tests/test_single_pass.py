@@ -81,6 +81,13 @@ def test_only_lines_reach_the_writer_of_flow_files(spark, small_tables, tmp_path
     assert "_line" in given and "_order" not in given
 
 
+def test_flows_are_shuffled_once_for_their_files_and_not_as_text(spark, small_tables, tmp_path):
+    flows = inputs.flows(spark, small_tables)
+    steps = plan(flow_tree.write_flow_tree(flows, str(tmp_path))).splitlines()
+    moved = next(i for i, step in enumerate(steps) if "RepartitionByExpression" in step)
+    assert any("to_csv" in step for step in steps[:moved]) and not any("to_csv" in step or "struct(" in step for step in steps[moved:])
+
+
 def test_streamed_packets_are_metered_once(spark, small_tables):
     done, _, metered = packet_streams.meter_step(inputs.packets(spark, small_tables), None, metering.INACTIVE_S, metering.ACTIVE_S)
     assert metered.storageLevel.useDisk and "MapInArrow" not in done._jdf.queryExecution().withCachedData().toString().split("InMemoryRelation")[0]
